@@ -74,3 +74,16 @@ def url_from_image(link, base_url) -> tuple:
     reason = F.when(link.isNull(), F.lit("no_image")).when(F.instr(file, "-") == 0, F.lit("no_dash"))
     url = F.when(reason.isNull(), F.concat(_col(base_url), F.lit("/"), slug, F.lit("/"), code, F.lit(".html")))
     return url, reason
+
+
+def fill_template(template, **values) -> Column:
+    """``template`` with each ``{key}`` replaced by its value, as text.
+
+    Values are substituted byte for byte: no trimming, case change or
+    encoding.
+    """
+    out = _col(template)
+    for key, value in values.items():
+        value = value if isinstance(value, Column) else F.lit(value)
+        out = F.replace(out, F.lit("{" + key + "}"), value.cast("string"))
+    return out

@@ -1,7 +1,8 @@
 """Read fields from well-formed XML fragments with Spark's XPath functions.
 
-Every field of a fragment is packed into one ``xpath_string`` call, so the
-fragment is parsed once however many fields are read.  A field is a path
+The fields of a fragment are packed into as few ``xpath_string`` calls as the
+XPath compiler accepts, so a fragment is parsed a few times at most however
+many fields are read.  A field is a path
 relative to the fragment's root element; ``/*//`` keeps the root itself from
 matching.  For each field we read whether the element exists and its text
 (``normalize-space``, i.e. entities decoded, white-space runs collapsed,
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 # Field separator inside the packed XPath result.  XML cannot carry U+0001, so
 # it never occurs in fragment text.
 SEP = "\x01"
+# Estimated operator budget of one packed XPath call (the compiler allows 100).
+MAX_WEIGHT = 90
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,39 @@ def _parts(f: Field) -> list:
     return parts
 
 
+def _weight(piece: str) -> int:
+    # A generous count of the operators the XPath compiler sees in ``piece``.
+    return sum(piece.count(ch) for ch in "/[(@,=") + 3
+
+
+def _packed_calls(xml_col: Column, pieces: list) -> list:
+    """Evaluate ``pieces`` with as few ``xpath_string`` calls as the compiler allows.
+
+    The JDK's secure XPath compiler refuses expressions with more than 100
+    operators, so pieces are packed greedily into calls whose estimated
+    weight stays below that limit.  Returns one column per piece.
+    """
+    calls, current, weight = [], [], 0
+    for piece in pieces:
+        w = _weight(piece)
+        if current and weight + w > MAX_WEIGHT:
+            calls.append(current)
+            current, weight = [], 0
+        current.append(piece)
+        weight += w
+    if current:
+        calls.append(current)
+    out = []
+    for call in calls:
+        parts = call if len(call) > 1 else call + ['""']
+        expr = "concat(" + f', "{SEP}", '.join(_quote(p) for p in parts) + ")"
+        packed = F.split(F.xpath_string(xml_col, F.lit(expr)), SEP)
+        out.extend(packed[i] for i in range(len(call)))
+    return out
+
+
 def read_fields(xml: Column | str, fields: list) -> dict:
-    """Column expressions for each field, from one packed XPath call.
+    """Column expressions for each field, from as few XPath calls as possible.
 
     Returns ``{name: value}`` plus ``{name + '?': present}`` for non-count
     fields; values already apply defaults and group fallbacks.
@@ -69,21 +103,18 @@ def read_fields(xml: Column | str, fields: list) -> dict:
     for f in fields:
         index[f.name] = len(pieces)
         pieces.extend(_parts(f))
-    if len(pieces) == 1:
-        pieces.append('""')
-    expr = "concat(" + f', "{SEP}", '.join(_quote(p) for p in pieces) + ")"
-    packed = F.split(F.xpath_string(xml_col, F.lit(expr)), SEP)
+    packed = _packed_calls(xml_col, pieces)
     raw = {}
     for f in fields:
         i = index[f.name]
         if f.count:
-            raw[f.name] = (None, packed.getItem(i).cast("int"))
+            raw[f.name] = (None, packed[i].cast("int"))
             continue
-        present = packed.getItem(i) == "true"
+        present = packed[i] == "true"
         if f.attr is None:
-            value = packed.getItem(i + 1)
+            value = packed[i + 1]
         else:
-            value = F.when(packed.getItem(i + 1) == "true", packed.getItem(i + 2))
+            value = F.when(packed[i + 1] == "true", packed[i + 2])
         raw[f.name] = (present, value)
     groups = {}
     for f in fields:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.urls import url_from_image
+from offerlake.functions.urls import fill_template, url_from_image
 
 SEARCH_SCHEMA = "struct<total:string, hits:array<string>>"
 TREE_SCHEMA = "array<struct<id:string, name:string, path:string>>"
@@ -29,7 +29,7 @@ def parse_category_tree(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     base URL followed by the node's path.  A body that is not a JSON array
     gives no rows.
     """
-    menus = api_pages(payloads, "menu").dropDuplicates(["payload_id"])
+    menus = api_pages(payloads, "menu").select("payload_id", "run_id", "source", "fetched_at", "body")
     is_array = F.regexp_like(F.col("body"), F.lit(r"^\s*\["))
     nodes = menus.filter(is_array).select(
         "payload_id", "run_id", "source", "fetched_at", F.posexplode(F.from_json("body", TREE_SCHEMA)).alias("position", "node")
@@ -43,7 +43,7 @@ def parse_category_tree(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         F.col("node.id").alias("category_id"),
         F.array_join(F.array(F.col("node.name")), " > ").alias("category"),
         F.concat(F.col("base_url"), F.col("node.path")).alias("url"),
-    )
+    ).dropDuplicates(["payload_id", "position"])
 
 
 def dedupe_categories(categories: DataFrame) -> DataFrame:
@@ -89,13 +89,6 @@ def kept_tree_categories(payloads: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 # -- search pages ------------------------------------------------------------------
-def _placeholder(template, **values):
-    out = template
-    for key, value in values.items():
-        out = F.replace(out, F.lit("{" + key + "}"), value.cast("string"))
-    return out
-
-
 def plan_offset_pages(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Every search URL of each API category, from its first page's ``total``.
 
@@ -130,7 +123,7 @@ def plan_offset_pages(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         "category_id",
         (F.col("offset") / F.col("page_size") + 1).cast("int").alias("page_no"),
         F.col("offset").cast("int").alias("offset"),
-        _placeholder(
+        fill_template(
             F.col("url_template"), category=F.col("category_id"), start=F.col("offset"), size=F.col("page_size")
         ).alias("url"),
     )
@@ -162,7 +155,7 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     ``prices: null`` or with a text field that is not a string keeps its row
     with a ``reject_reason`` and a NULL URL.
     """
-    pages = api_pages(payloads, "listing").dropDuplicates(["payload_id"])
+    pages = api_pages(payloads, "listing")
     hits = pages.select(
         "payload_id",
         "run_id",
@@ -176,14 +169,20 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     )
     base = F.broadcast(sources.select("source", "base_url"))
     m = F.from_json("hit", TEXT_MAP)
-    has = lambda k: F.coalesce(F.map_contains_key(m, F.lit(k)), F.lit(False))
+
+    def has(k):
+        return F.coalesce(F.map_contains_key(m, F.lit(k)), F.lit(False))
+
     prices = F.from_json(m["prices"], TEXT_MAP)
     link = F.from_json(m["image"], TEXT_MAP)["link"]
     url, link_reason = url_from_image(link, F.col("base_url"))
 
     with_types = hits.join(base, "source", "left").withColumn("v", F.expr("try_parse_json(hit)"))
     t_brand, t_name, t_id = _type_of("v", "brand"), _type_of("v", "productName"), _type_of("v", "productId")
-    text_ok = lambda t: t.isNull() | t.isin("STRING", "VOID")
+
+    def text_ok(t):
+        return t.isNull() | t.isin("STRING", "VOID")
+
     id_ok = t_id.isNull() | t_id.isin("STRING", "VOID") | t_id.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     reason = (
         F.when(m.isNull(), F.lit("not_object"))
@@ -193,7 +192,11 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         .when(has("prices") & m["prices"].isNull(), F.lit("prices_null"))
         .when(~id_ok, F.lit("code_not_text"))
     )
-    price_of = lambda k: F.when(F.coalesce(F.map_contains_key(prices, F.lit(k)), F.lit(False)), prices[k]).otherwise(F.lit("0"))
+
+    def price_of(k):
+        present = F.coalesce(F.map_contains_key(prices, F.lit(k)), F.lit(False))
+        return F.when(present, prices[k]).otherwise(F.lit("0"))
+
     return with_types.select(
         "payload_id",
         "tile_pos",
@@ -213,4 +216,4 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         F.when(has("productId"), m["productId"]).otherwise(F.lit("No SKU")).alias("code"),
         reason.alias("reject_reason"),
         F.col("tile_pos").cast("int").alias("tile_pos_int"),
-    ).drop("tile_pos").withColumnRenamed("tile_pos_int", "tile_pos")
+    ).drop("tile_pos").withColumnRenamed("tile_pos_int", "tile_pos").dropDuplicates(["payload_id", "tile_pos"])

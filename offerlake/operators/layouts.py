@@ -20,7 +20,7 @@ from offerlake.functions.prices import (
 )
 from offerlake.functions.urls import NO_SKU, sku_from_query, sku_from_slug, sku_from_suffix, strip_url_query
 from offerlake.functions.xml import Field, read_fields, text_of
-from offerlake.operators.tiles import page_rows, split_tiles, tile_rows
+from offerlake.operators.tiles import PAGE_ROW, page_rows, split_tiles, tile_rows
 from offerlake.schemas import RAW_FIELDS
 
 HTML_LAYOUTS = ("grid", "tiered", "positional", "simple", "collection", "landing")
@@ -459,3 +459,52 @@ def resolve_links(payloads: DataFrame) -> DataFrame:
     return links.select(
         "payload_id", F.col("tile_pos").alias("link_pos"), f["raw"].alias("href"), f["url"].alias("url")
     ).dropDuplicates(["payload_id", "link_pos"])
+
+
+# -- one pass per layout -------------------------------------------------------------
+PAGE_INFO = ["payload_id", "run_id", "source", "layout", "category", "page_no", "url", "status", "fetched_at", "n_tiles", "has_next"]
+
+
+def scan_listings(payloads: DataFrame, layout: str, scope: str = "page") -> DataFrame:
+    """Parse every status-200 listing page of ``layout`` once.
+
+    Returns page rows (``tile_pos = -1``, with ``n_tiles`` and ``has_next``)
+    and tile rows (raw offer fields) in one DataFrame, so that page selection
+    and field reading share a single parse of each page.  Exact copies of a
+    capture appear once per delivery; callers drop them after selection.
+    """
+    split = split_layout(payloads, layout)
+    tiles = tile_rows(split)
+    readers = dict(FIELD_READERS, positional=lambda t: positional_fields(t, scope))
+    offers = readers[layout](tiles).select(
+        "*", F.lit(None).cast("int").alias("n_tiles"), F.lit(None).cast("boolean").alias("has_next")
+    )
+    pages = page_rows(split).select(
+        *[c for c in offers.columns if c not in RAW_FIELDS and c not in ("n_tiles", "has_next")],
+        *[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS],
+        "n_tiles",
+        has_next_signal(layout).alias("has_next"),
+    )
+    return offers.unionByName(pages)
+
+
+def page_info_of(scanned: DataFrame) -> DataFrame:
+    """One metadata row per parsed page (``url`` is the page URL)."""
+    return scanned.filter(F.col("tile_pos") == PAGE_ROW).select(
+        "payload_id",
+        "run_id",
+        "source",
+        "layout",
+        "category",
+        "page_no",
+        F.col("page_url").alias("url"),
+        F.lit(200).alias("status"),
+        "fetched_at",
+        "n_tiles",
+        "has_next",
+    )
+
+
+def tiles_of(scanned: DataFrame) -> DataFrame:
+    """Raw offers of the parsed tiles, with their page context."""
+    return scanned.filter(F.col("tile_pos") >= 0).drop("n_tiles", "has_next")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
 
 from offerlake.functions.html_split import SplitSpec, split_page
+from offerlake.session import ship_package
 
 # tile_pos of the row that describes the page itself.
 PAGE_ROW = -1
@@ -65,6 +66,7 @@ def split_tiles(pages: DataFrame, spec: SplitSpec, body: str = "body", url: str
     the body is carried through.  Filter and project ``pages`` before calling:
     nothing is pushed through the Python step.
     """
+    ship_package(pages.sparkSession)
     keep = [c for c in pages.columns if c != body]
     schema = StructType([f for f in pages.schema.fields if f.name != body] + TILE_FIELDS)
     return pages.mapInArrow(_splitter(spec, body, url, keep), schema)

@@ -1,20 +1,25 @@
-"""Session helpers: a configured local session and the shared work folder."""
+"""Session helpers: a configured session, code shipping and the shared work folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+_shipped: set = set()
+
 
 def build_session(master: str = "local[*]", app: str = "offerlake", shuffle_partitions: int = 8) -> SparkSession:
     """A session configured the way the jobs expect.
 
     Pages are large rows, so Arrow batches handed to Python are kept small.
+    Adaptive execution coalesces small shuffles and splits skewed join keys.
     """
-    return (
+    spark = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -25,24 +30,51 @@ def build_session(master: str = "local[*]", app: str = "offerlake", shuffle_part
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .getOrCreate()
     )
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Jobs that run Python on executors (the HTML splitter) call this.  When
+    the package is already installed on the cluster it costs one small zip
+    per application; ``addPyFile`` distributes it like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    folder = tempfile.mkdtemp(prefix="offerlake-code-")
+    archive = os.path.join(folder, "offerlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(_PACKAGE_DIR):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(_PACKAGE_DIR))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _shipped.add(key)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode, a fresh folder is
+    The cluster's setting is always used when present.  Only when it is
+    absent and Spark runs in local mode (tests, a laptop) is a fresh folder
     made and registered; on a cluster the setting is required, because a
     machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="offerlake-")
+    root = tempfile.mkdtemp(prefix="offerlake-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -54,3 +86,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one expensive pass (parsing pages) feeds two branches of a
+    plan.  A reliable checkpoint survives the loss of executors and cuts the
+    lineage; a machine-local checkpoint would not.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
