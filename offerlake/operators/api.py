@@ -129,15 +129,19 @@ def plan_offset_pages(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def plan_api_frontier(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """Kept tree categories times their planned offsets, per run."""
+def plan_api_frontier(payloads: DataFrame, sources: DataFrame, with_source: bool = False) -> DataFrame:
+    """Kept tree categories times their planned offsets, per run.
+
+    A kept category matches the plan rows whose category equals its name; a
+    category without a first page or with a zero total plans nothing.
+    """
     kept = kept_tree_categories(payloads, sources).select(
-        "run_id", "category_id", F.col("category").alias("name")
-    )
-    plan = plan_offset_pages(payloads, sources).select("run_id", "category", "offset", "url")
-    return kept.join(plan, (kept.run_id == plan.run_id) & (kept.name == plan.category), "inner").select(
-        kept.run_id, kept.category_id, plan.category, plan.offset, plan.url
+        F.col("run_id").alias("_run"), "category_id", F.col("category").alias("_name")
     )
+    plan = plan_offset_pages(payloads, sources).select("run_id", "source", "category", "offset", "url")
+    joined = kept.join(plan, (kept["_run"] == plan["run_id"]) & (kept["_name"] == plan["category"]), "inner")
+    cols = ["run_id", "category_id", "category", "offset", "url"]
+    return joined.select(*cols, "source") if with_source else joined.select(*cols)
 
 
 # -- hits --------------------------------------------------------------------------
@@ -215,5 +219,6 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         F.lit("0").alias("price_benef"),
         F.when(has("productId"), m["productId"]).otherwise(F.lit("No SKU")).alias("code"),
         reason.alias("reject_reason"),
+        link.alias("image_link"),
         F.col("tile_pos").cast("int").alias("tile_pos_int"),
     ).drop("tile_pos").withColumnRenamed("tile_pos_int", "tile_pos").dropDuplicates(["payload_id", "tile_pos"])

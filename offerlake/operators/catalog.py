@@ -92,11 +92,8 @@ def assign_ids(new: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = new.withColumn("_bucket", bucket)
     counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-        .crossJoin(next_id(catalog))
-        .select("_bucket", (F.col("_offset") + F.col("start")).alias("_base"))
-    )
+    start = next_id(catalog).scalar()
+    offsets = counts.select("_bucket", (F.coalesce(F.sum("_n").over(running), F.lit(0)) + start).alias("_base"))
     in_bucket = Window.partitionBy("_bucket").orderBy(*ORDER)
     numbered = rows.withColumn("_rn", F.row_number().over(in_bucket))
     return numbered.join(F.broadcast(offsets), "_bucket").withColumn(

@@ -45,7 +45,7 @@ def category_token(url: Column, template: Column) -> Column:
             "[^&#]*",
         ),
     )
-    return F.regexp_extract(url, pattern, 1)
+    return F.call_function("regexp_extract", url, pattern, F.lit(1))
 
 
 def plan_next_page(page_info: DataFrame, sources: DataFrame) -> DataFrame:

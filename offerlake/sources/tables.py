@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlake.schemas import TABLE_SCHEMAS
 
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def read_in_file_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As :func:`read_table`, plus ``_order``: each row's place in the files.
+
+    ``_order`` is ``(file path, row index)`` from Parquet's metadata, so
+    "the first row in file order" stays well defined however Spark splits
+    and schedules the files.
+    """
+    df = read_table(spark, folder, name)
+    return df.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_order"))
+
+
 class Tables:
     """Lazy access to the stored tables of one folder."""
 
