@@ -25,7 +25,8 @@ def api_pages(payloads: DataFrame, kind: str) -> DataFrame:
 def parse_category_tree(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per top-level category of each stored tree (children ignored).
 
-    The breadcrumb has one segment, the node's name; the URL is the source's
+    The breadcrumb has one segment (subcategories are not followed), so it
+    is the node's name; the URL is the source's
     base URL followed by the node's path.  A body that is not a JSON array
     gives no rows.
     """
@@ -41,7 +42,7 @@ def parse_category_tree(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("position").cast("int").alias("position"),
         F.col("node.id").alias("category_id"),
-        F.array_join(F.array(F.col("node.name")), " > ").alias("category"),
+        F.col("node.name").alias("category"),
         F.concat(F.col("base_url"), F.col("node.path")).alias("url"),
     ).dropDuplicates(["payload_id", "position"])
 
@@ -222,3 +223,37 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
         link.alias("image_link"),
         F.col("tile_pos").cast("int").alias("tile_pos_int"),
     ).drop("tile_pos").withColumnRenamed("tile_pos_int", "tile_pos").dropDuplicates(["payload_id", "tile_pos"])
+
+
+# Reference SQL (DuckDB) for the top-level categories of stored trees.
+PARSE_CATEGORY_TREE_SQL = """
+WITH m AS (
+  SELECT DISTINCT payload_id, run_id, source, body FROM payloads
+  WHERE status = 200 AND layout = 'api' AND kind = 'menu'
+    AND json_valid(body) AND json_type(body) = 'ARRAY'),
+n AS (SELECT payload_id, run_id, source, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM m)
+SELECT n.payload_id, n.run_id, CAST(n.i AS INTEGER) AS position,
+       json_extract_string(n.body, '$[' || n.i || '].id') AS category_id,
+       json_extract_string(n.body, '$[' || n.i || '].name') AS category,
+       s.base_url || json_extract_string(n.body, '$[' || n.i || '].path') AS url
+FROM n JOIN sources s USING (source)
+"""
+
+# Reference SQL for the search pages planned from each category's first response.
+PLAN_OFFSET_PAGES_SQL = """
+WITH first AS (
+  SELECT run_id, source, category, url, body,
+         row_number() OVER (PARTITION BY run_id, source, category ORDER BY fetched_at, payload_id) AS rn
+  FROM (SELECT DISTINCT * FROM payloads)
+  WHERE status = 200 AND layout = 'api' AND kind = 'listing' AND page_no = 1),
+t AS (
+  SELECT f.run_id, f.category, regexp_extract(f.url, '[?&]category=([^&#]*)', 1) AS category_id,
+         TRY_CAST(json_extract_string(f.body, '$.total') AS BIGINT) AS total,
+         s.url_template, s.page_size
+  FROM first f JOIN sources s USING (source) WHERE f.rn = 1),
+o AS (SELECT *, unnest(range(0, total, page_size)) AS off FROM t WHERE total > 0)
+SELECT run_id, category, CAST(off // page_size + 1 AS INTEGER) AS page_no, CAST(off AS INTEGER) AS "offset",
+       replace(replace(replace(url_template, '{category}', category_id), '{start}', CAST(off AS VARCHAR)),
+               '{size}', CAST(page_size AS VARCHAR)) AS url
+FROM o
+"""

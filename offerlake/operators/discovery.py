@@ -93,3 +93,46 @@ def classify_fetches(payloads: DataFrame, retries: int = MAX_ATTEMPTS - 1) -> Da
     return per_request.select(
         "run_id", "url", F.col("attempts").cast("long").alias("attempts"), F.col("l.status").alias("last_status"), state.alias("state")
     )
+
+
+# Reference SQL (DuckDB) for the first-page URLs of the seeds.
+SEED_CATEGORIES_SQL = """
+SELECT s.source, s.position, s.category, src.layout,
+       replace(replace(replace(replace(src.url_template,
+         '{category}', s.category), '{start}', '0'), '{page}', '1'),
+         '{size}', CAST(src.page_size AS VARCHAR)) AS url
+FROM seeds s JOIN sources src USING (source)
+"""
+
+# Reference SQL for the state of each request after its latest attempt.
+CLASSIFY_FETCHES_SQL = """
+WITH p AS (SELECT DISTINCT payload_id, run_id, url, status, attempt, fetched_at FROM payloads),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, url
+                               ORDER BY attempt DESC, fetched_at DESC, payload_id DESC) AS rn
+  FROM p),
+c AS (SELECT run_id, url, count(DISTINCT payload_id) AS attempts FROM p GROUP BY run_id, url)
+SELECT r.run_id, r.url, CAST(c.attempts AS BIGINT) AS attempts, r.status AS last_status,
+       CASE WHEN r.status = 200 THEN 'ok'
+            WHEN r.status IN (500, 502, 503, 504, 408) AND r.attempt < 4 THEN 'retry'
+            ELSE 'failed' END AS state
+FROM ranked r JOIN c ON c.run_id = r.run_id AND c.url = r.url
+WHERE r.rn = 1
+"""
+
+# Reference SQL for planned requests kept by host and by what the run already requested.
+FILTER_FRONTIER_SQL = """
+WITH f AS (SELECT *, row_number() OVER () AS file_order FROM frontier),
+j AS (
+  SELECT f.*, lower(src.allowed_domain) AS dom,
+         lower(regexp_extract(f.url, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?([^:/?#]*)', 1)) AS host
+  FROM f LEFT JOIN sources src USING (source)),
+passing AS (
+  SELECT * FROM j
+  WHERE dont_filter
+     OR ((host = dom OR host LIKE '%.' || dom)
+         AND NOT EXISTS (SELECT 1 FROM payloads p WHERE p.run_id = j.run_id AND p.url = j.url)))
+SELECT run_id, source, layout, category, page_no, url, dont_filter
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id, url, dont_filter ORDER BY file_order) AS rn FROM passing)
+WHERE rn = 1
+"""
