@@ -57,6 +57,20 @@ def _splitter(spec: SplitSpec, body_col: str, url_col: str, keep: list):
     return run
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the Python step at least one partition per core.
+
+    Large inputs already arrive in many file splits and are left alone (a
+    shuffle of page bodies would cost more than it saves).  A small input
+    read as a few row groups would otherwise parse on a few cores, so it is
+    spread round-robin over the cluster's default parallelism.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def split_tiles(pages: DataFrame, spec: SplitSpec, body: str = "body", url: str = "url") -> DataFrame:
     """One row per tile (``tile_pos`` from 0, document order) and one page row.
 
@@ -69,7 +83,7 @@ def split_tiles(pages: DataFrame, spec: SplitSpec, body: str = "body", url: str
     ship_package(pages.sparkSession)
     keep = [c for c in pages.columns if c != body]
     schema = StructType([f for f in pages.schema.fields if f.name != body] + TILE_FIELDS)
-    return pages.mapInArrow(_splitter(spec, body, url, keep), schema)
+    return spread(pages).mapInArrow(_splitter(spec, body, url, keep), schema)
 
 
 def page_rows(split: DataFrame) -> DataFrame:
