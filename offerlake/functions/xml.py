@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # it never occurs in fragment text.
 SEP = "\x01"
 # Estimated operator budget of one packed XPath call (the compiler allows 100).
-MAX_WEIGHT = 90
+MAX_WEIGHT = 140
 
 
 @dataclass(frozen=True)

@@ -465,27 +465,40 @@ def resolve_links(payloads: DataFrame) -> DataFrame:
 PAGE_INFO = ["payload_id", "run_id", "source", "layout", "category", "page_no", "url", "status", "fetched_at", "n_tiles", "has_next"]
 
 
-def scan_listings(payloads: DataFrame, layout: str, scope: str = "page") -> DataFrame:
+def scan_listings(payloads: DataFrame, layout: str) -> DataFrame:
     """Parse every status-200 listing page of ``layout`` once.
 
     Returns page rows (``tile_pos = -1``, with ``n_tiles`` and ``has_next``)
-    and tile rows (raw offer fields) in one DataFrame, so that page selection
-    and field reading share a single parse of each page.  Exact copies of a
-    capture appear once per delivery; callers drop them after selection.
+    and tile rows (the tile's XML and the page fragments it may fall back
+    to) in one DataFrame, so that page selection and field reading share a
+    single parse of each page, and fields are read only for the tiles of the
+    pages that are kept.  Exact copies of a capture appear once per
+    delivery; callers drop them after selection.
     """
     split = split_layout(payloads, layout)
-    tiles = tile_rows(split)
-    readers = dict(FIELD_READERS, positional=lambda t: positional_fields(t, scope))
-    offers = readers[layout](tiles).select(
-        "*", F.lit(None).cast("int").alias("n_tiles"), F.lit(None).cast("boolean").alias("has_next")
-    )
-    pages = page_rows(split).select(
-        *[c for c in offers.columns if c not in RAW_FIELDS and c not in ("n_tiles", "has_next")],
-        *[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS],
+    is_page = F.col("tile_pos") == PAGE_ROW
+    return split.select(
+        "payload_id",
+        "tile_pos",
+        "run_id",
+        "source",
+        "layout",
+        "category",
+        "page_no",
+        "page_url",
+        "fetched_at",
+        "xml",
+        F.when(~is_page, F.col("fragments")).alias("fragments"),
         "n_tiles",
-        has_next_signal(layout).alias("has_next"),
+        F.when(is_page, has_next_signal(layout)).alias("has_next"),
     )
-    return offers.unionByName(pages)
+
+
+def read_tiles(tiles: DataFrame, layout: str, scope: str = "page") -> DataFrame:
+    """Raw offer fields of tiles of one layout (from :func:`scan_listings`)."""
+    if layout == "positional":
+        return positional_fields(tiles, scope)
+    return FIELD_READERS[layout](tiles)
 
 
 def page_info_of(scanned: DataFrame) -> DataFrame:
@@ -506,5 +519,5 @@ def page_info_of(scanned: DataFrame) -> DataFrame:
 
 
 def tiles_of(scanned: DataFrame) -> DataFrame:
-    """Raw offers of the parsed tiles, with their page context."""
+    """The parsed tiles (XML and fallback fragments) with their page context."""
     return scanned.filter(F.col("tile_pos") >= 0).drop("n_tiles", "has_next")

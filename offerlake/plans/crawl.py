@@ -29,6 +29,12 @@ def _usable_tiles(scanned: DataFrame) -> DataFrame:
     return layouts.tiles_of(scanned).join(usable, "payload_id", "left_semi").dropDuplicates(["payload_id", "tile_pos"])
 
 
+def _layout_raw(payloads: DataFrame, layout: str, scope: str = "page") -> DataFrame:
+    """Raw offers of the usable pages of one layout: parse once, select, then read."""
+    tiles = _usable_tiles(materialize(layouts.scan_listings(payloads, layout)))
+    return layouts.read_tiles(tiles, layout, scope).select(*RAW_COLUMNS)
+
+
 def _latest_menu_links(payloads: DataFrame, layout: str) -> DataFrame:
     """Links of each run's latest status-200 menu of ``layout``."""
     menus = payloads.filter((F.col("status") == 200) & (F.col("kind") == "menu") & (F.col("layout") == layout))
@@ -53,20 +59,20 @@ def api_raw(payloads: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def grid_raw(payloads: DataFrame) -> DataFrame:
-    return _usable_tiles(materialize(layouts.scan_listings(payloads, "grid"))).select(*RAW_COLUMNS)
+    return _layout_raw(payloads, "grid")
 
 
 def tiered_raw(payloads: DataFrame) -> DataFrame:
-    return _usable_tiles(materialize(layouts.scan_listings(payloads, "tiered"))).select(*RAW_COLUMNS)
+    return _layout_raw(payloads, "tiered")
 
 
 def positional_raw(payloads: DataFrame, scope: str = "page") -> DataFrame:
-    return _usable_tiles(materialize(layouts.scan_listings(payloads, "positional", scope))).select(*RAW_COLUMNS)
+    return _layout_raw(payloads, "positional", scope)
 
 
 def simple_raw(payloads: DataFrame) -> DataFrame:
     """Tiles of categories linked from each run's latest home page."""
-    tiles = _usable_tiles(materialize(layouts.scan_listings(payloads, "simple")))
+    tiles = _layout_raw(payloads, "simple")
     links = _latest_menu_links(payloads, "simple").select("run_id", F.col("name").alias("_linked")).distinct()
     return tiles.join(
         links, (tiles["run_id"] == links["run_id"]) & (tiles["category"] == links["_linked"]), "left_semi"
@@ -78,7 +84,12 @@ def collection_landing_raw(payloads: DataFrame) -> DataFrame:
     scanned = materialize(
         layouts.scan_listings(payloads, "collection").unionByName(layouts.scan_listings(payloads, "landing"))
     )
-    tiles = _usable_tiles(scanned).select(*RAW_COLUMNS)
+    usable = _usable_tiles(scanned)
+    tiles = (
+        layouts.read_tiles(usable.filter(F.col("layout") == "collection"), "collection")
+        .select(*RAW_COLUMNS)
+        .unionByName(layouts.read_tiles(usable.filter(F.col("layout") == "landing"), "landing").select(*RAW_COLUMNS))
+    )
     return enrich_from_details(tiles, layouts.extract_details(payloads)).select(*RAW_COLUMNS)
 
 
