@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.text import WHITESPACE
 from offerlake.functions.urls import fill_template, url_from_image
 
 SEARCH_SCHEMA = "struct<total:string, hits:array<string>>"
@@ -257,3 +258,185 @@ SELECT run_id, category, CAST(off // page_size + 1 AS INTEGER) AS page_no, CAST(
                '{size}', CAST(page_size AS VARCHAR)) AS url
 FROM o
 """
+
+
+# Reference SQL (DuckDB) for categories kept by the greedy two-key dedupe:
+# a recursive fold over each menu's positions, carrying the kept URLs and ids.
+DEDUPE_CATEGORIES_SQL = (
+    "WITH RECURSIVE tree AS ("
+    + PARSE_CATEGORY_TREE_SQL
+    + """),
+fold AS (
+  SELECT payload_id, position, [url] AS urls, [category_id] AS ids, true AS kept
+  FROM tree WHERE position = 0
+  UNION ALL
+  SELECT t.payload_id, t.position,
+         CASE WHEN NOT (coalesce(t.url IS NOT NULL AND list_contains(f.urls, t.url), false)
+                     OR coalesce(t.category_id IS NOT NULL AND list_contains(f.ids, t.category_id), false))
+              THEN list_append(f.urls, t.url) ELSE f.urls END,
+         CASE WHEN NOT (coalesce(t.url IS NOT NULL AND list_contains(f.urls, t.url), false)
+                     OR coalesce(t.category_id IS NOT NULL AND list_contains(f.ids, t.category_id), false))
+              THEN list_append(f.ids, t.category_id) ELSE f.ids END,
+         NOT (coalesce(t.url IS NOT NULL AND list_contains(f.urls, t.url), false)
+              OR coalesce(t.category_id IS NOT NULL AND list_contains(f.ids, t.category_id), false))
+  FROM fold f JOIN tree t ON t.payload_id = f.payload_id AND t.position = f.position + 1)
+SELECT t.payload_id, t.run_id, t.position, t.category_id, t.category, t.url
+FROM tree t JOIN fold f ON f.payload_id = t.payload_id AND f.position = t.position
+WHERE f.kept
+"""
+)
+
+# Reference SQL for one raw offer per hit of stored search responses.  Keys
+# that are absent take their default; explicit nulls stay NULL.
+API_HITS_SQL = """
+WITH p AS (
+  SELECT DISTINCT payload_id, run_id, source, category, fetched_at, body FROM payloads
+  WHERE status = 200 AND layout = 'api' AND kind = 'listing'
+    AND json_valid(body) AND json_type(body, '$.hits') = 'ARRAY'),
+h AS (SELECT *, unnest(range(CAST(json_array_length(body, '$.hits') AS BIGINT))) AS i FROM p),
+x AS (
+  SELECT h.payload_id, h.run_id, h.source, h.category, h.fetched_at, CAST(h.i AS INTEGER) AS tile_pos,
+         json_extract(h.body, '$.hits[' || h.i || ']') AS hit, s.base_url
+  FROM h JOIN sources s USING (source)),
+f AS (
+  SELECT *, json_extract_string(hit, '$.image.link') AS image_link,
+         regexp_extract(json_extract_string(hit, '$.image.link'), '[^/]*$') AS file
+  FROM x),
+r AS (
+  SELECT *,
+    CASE WHEN json_type(hit) <> 'OBJECT' THEN 'not_object'
+         WHEN image_link IS NULL THEN 'no_image'
+         WHEN strpos(file, '-') = 0 THEN 'no_dash'
+         WHEN json_exists(hit, '$.brand') AND json_type(hit, '$.brand') NOT IN ('VARCHAR', 'NULL') THEN 'brand_not_text'
+         WHEN json_exists(hit, '$.productName') AND json_type(hit, '$.productName') NOT IN ('VARCHAR', 'NULL') THEN 'name_not_text'
+         WHEN json_exists(hit, '$.prices') AND json_type(hit, '$.prices') = 'NULL' THEN 'prices_null'
+         WHEN json_exists(hit, '$.productId')
+              AND json_type(hit, '$.productId') NOT IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN 'code_not_text'
+    END AS reject_reason,
+    substr(file, strpos(file, '-') + 1) AS rest
+  FROM f)
+SELECT payload_id, tile_pos, run_id, source, category, fetched_at, image_link,
+  CASE WHEN json_exists(hit, '$.brand') THEN json_extract_string(hit, '$.brand') ELSE 'Unknown Brand' END AS brand,
+  CASE WHEN reject_reason IS NULL THEN
+    base_url || '/' || CASE WHEN strpos(rest, '.jpg') > 0 THEN substr(rest, 1, strpos(rest, '.jpg') - 1) ELSE rest END
+    || '/' || split_part(file, '-', 1) || '.html' END AS url,
+  CASE WHEN json_exists(hit, '$.productName') THEN json_extract_string(hit, '$.productName')
+       ELSE 'Unknown Product Name' END AS name,
+  CASE WHEN json_exists(hit, '$.prices."price-list-cl"') THEN json_extract_string(hit, '$.prices."price-list-cl"')
+       ELSE '0' END AS price,
+  CASE WHEN json_exists(hit, '$.prices."price-sale-cl"') THEN json_extract_string(hit, '$.prices."price-sale-cl"')
+       ELSE '0' END AS price_sale,
+  '0' AS price_benef,
+  CASE WHEN json_exists(hit, '$.productId') THEN json_extract_string(hit, '$.productId') ELSE 'No SKU' END AS code,
+  reject_reason
+FROM r
+"""
+
+# Reference SQL for the hits as extracted (the raw offer columns).
+EXTRACT_API_OFFERS_SQL = (
+    "SELECT payload_id, tile_pos, brand, url, name, price, price_sale, price_benef, code, reject_reason FROM ("
+    + API_HITS_SQL
+    + ")"
+)
+
+# The characters stripped from both ends of text fields, as an SQL literal.
+_WS = "'" + WHITESPACE + "'"
+
+# Reference SQL for the offers of the JSON storefront as the history receives
+# them: latest tree per run, kept categories, latest capture per search URL,
+# readable hits, then the field cleaning rules (with the capture time kept
+# for arrival order).
+API_OFFERS_SQL = (
+    "WITH kept AS ("
+    + DEDUPE_CATEGORIES_SQL
+    + """),
+latest_menu AS (
+  SELECT run_id, payload_id FROM (
+    SELECT run_id, payload_id,
+           row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads WHERE status = 200 AND layout = 'api' AND kind = 'menu')
+  WHERE rn = 1),
+kept_names AS (
+  SELECT DISTINCT k.run_id, k.category FROM kept k JOIN latest_menu m USING (run_id, payload_id)),
+counted AS (
+  SELECT payload_id FROM (
+    SELECT payload_id, run_id, category,
+           row_number() OVER (PARTITION BY run_id, url ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM (SELECT DISTINCT payload_id, run_id, url, category, fetched_at FROM payloads
+          WHERE status = 200 AND layout = 'api' AND kind = 'listing')) l
+  WHERE rn = 1 AND EXISTS (SELECT 1 FROM kept_names k WHERE k.run_id = l.run_id AND k.category = l.category)),
+hits AS ("""
+    + API_HITS_SQL
+    + """)
+SELECT payload_id, tile_pos,
+  nullif(substr(trim(replace(nullif(name, ''), ',', '.'), WS), 1, 255), '') AS name,
+  nullif(substr(nullif(url, ''), 1, 255), '') AS url,
+  nullif(substr(trim(nullif(category, ''), WS), 1, 255), '') AS category,
+  PRICE(price) AS price, PRICE(price_sale) AS price_sale, PRICE(price_benef) AS price_benef,
+  nullif(substr(trim(nullif(brand, ''), WS), 1, 255), '') AS brand,
+  nullif(substr(trim(nullif(code, ''), WS), 1, 255), '') AS code,
+  date_trunc('second', fetched_at) AS timestamp,
+  nullif(substr(trim(nullif(source, ''), WS), 1, 255), '') AS spider_name,
+  fetched_at
+FROM hits
+WHERE reject_reason IS NULL AND payload_id IN (SELECT payload_id FROM counted)
+"""
+)
+
+_PRICE = (
+    "CASE WHEN {x} IS NULL THEN NULL "
+    "WHEN ltrim(regexp_replace({x}, '[^0-9]', '', 'g'), '0') = '' THEN CAST(0 AS DECIMAL(38,0)) "
+    "WHEN length(ltrim(regexp_replace({x}, '[^0-9]', '', 'g'), '0')) > 38 "
+    "THEN CAST('99999999999999999999999999999999999999' AS DECIMAL(38,0)) "
+    "ELSE CAST(ltrim(regexp_replace({x}, '[^0-9]', '', 'g'), '0') AS DECIMAL(38,0)) END"
+)
+for _c in ("price_sale", "price_benef", "price"):
+    API_OFFERS_SQL = API_OFFERS_SQL.replace(f"PRICE({_c})", _PRICE.format(x=_c))
+API_OFFERS_SQL = API_OFFERS_SQL.replace("WS)", _WS + ")")
+
+# Reference SQL for the offers of the JSON storefront, in the job's columns.
+CRAWL_API_SOURCE_SQL = (
+    "SELECT payload_id, tile_pos, name, url, category, price, price_sale, price_benef, brand, code, "
+    "timestamp, spider_name FROM (" + API_OFFERS_SQL + ")"
+)
+
+# Reference SQL for what an empty catalog would hold after the API responses:
+# valid offers, the earliest per URL, prices narrowed to decimal(10,2).
+API_CATALOG_SQL = (
+    "WITH o AS ("
+    + API_OFFERS_SQL
+    + """),
+v AS (
+  SELECT * FROM o
+  WHERE name IS NOT NULL AND url IS NOT NULL AND category IS NOT NULL AND brand IS NOT NULL
+    AND timestamp IS NOT NULL AND spider_name IS NOT NULL
+    AND coalesce(price <= 99999999.99, true) AND coalesce(price_sale <= 99999999.99, true)
+    AND coalesce(price_benef <= 99999999.99, true)),
+w AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, payload_id, tile_pos) AS rn FROM v)
+SELECT url, name, category, brand, code,
+       CAST(price AS DECIMAL(10,2)) AS price, CAST(price_sale AS DECIMAL(10,2)) AS price_sale,
+       CAST(price_benef AS DECIMAL(10,2)) AS price_benef, timestamp, spider_name
+FROM w WHERE rn = 1
+"""
+)
+
+# Reference SQL for the search pages an API run needs: categories kept from
+# each run's latest tree, times the offsets planned from their first page.
+PLAN_API_FRONTIER_SQL = (
+    "WITH kept AS ("
+    + DEDUPE_CATEGORIES_SQL
+    + """),
+latest_menu AS (
+  SELECT run_id, payload_id FROM (
+    SELECT run_id, payload_id,
+           row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads WHERE status = 200 AND layout = 'api' AND kind = 'menu')
+  WHERE rn = 1),
+plan AS ("""
+    + PLAN_OFFSET_PAGES_SQL
+    + """)
+SELECT k.run_id, k.category_id, p.category, p."offset", p.url
+FROM kept k JOIN latest_menu m ON m.run_id = k.run_id AND m.payload_id = k.payload_id
+JOIN plan p ON p.run_id = k.run_id AND p.category = k.category
+"""
+)

@@ -57,7 +57,11 @@ def plan_next_page(page_info: DataFrame, sources: DataFrame) -> DataFrame:
     ``?page=N+1``; tiered and simple, the template at page ``N+1``.
     """
     src = F.broadcast(sources.select("source", "url_template", "page_size"))
-    pages = page_info.filter(F.col("layout").isin(*CHAINED) & (F.col("n_tiles") > 0)).join(src, "source", "left")
+    pages = (
+        page_info.filter(F.col("layout").isin(*CHAINED) & (F.col("n_tiles") > 0))
+        .dropDuplicates(["payload_id"])
+        .join(src, "source", "left")
+    )
     token = category_token(F.col("url"), F.col("url_template"))
     token = F.when(token != "", token).otherwise(F.col("category"))
     n = F.col("page_no")
