@@ -66,6 +66,27 @@ def _weight(piece: str) -> int:
     return sum(piece.count(ch) for ch in "/[(@,=") + 3
 
 
+def _pack(pieces: list) -> list:
+    """Group ``pieces`` into calls whose estimated weight the compiler accepts."""
+    calls, current, weight = [], [], 0
+    for piece in pieces:
+        w = _weight(piece)
+        if current and weight + w > MAX_WEIGHT:
+            calls.append(current)
+            current, weight = [], 0
+        current.append(piece)
+        weight += w
+    if current:
+        calls.append(current)
+    return calls
+
+
+def _call(xml_col: Column, call: list) -> Column:
+    parts = call if len(call) > 1 else call + ['""']
+    expr = "concat(" + f', "{SEP}", '.join(_quote(p) for p in parts) + ")"
+    return F.split(F.xpath_string(xml_col, F.lit(expr)), SEP)
+
+
 def _packed_calls(xml_col: Column, pieces: list) -> list:
     """Evaluate ``pieces`` with as few ``xpath_string`` calls as the compiler allows.
 
@@ -92,18 +113,42 @@ def _packed_calls(xml_col: Column, pieces: list) -> list:
     return out
 
 
-def read_fields(xml: Column | str, fields: list) -> dict:
+def _from_arrays(arrays: list, pieces: list) -> list:
+    out = []
+    for name, call in zip(arrays, _pack(pieces)):
+        out.extend(F.col(name).getItem(i) for i in range(len(call)))
+    return out
+
+
+def with_xpath_arrays(df: DataFrame, xml: str, fields: list, prefix: str = "_xp") -> tuple:
+    """Evaluate the packed XPath calls of ``fields`` once per row, as columns.
+
+    Returns ``(df, names)``: ``df`` with one array column per call, and the
+    column names to pass to :func:`read_fields` as ``arrays``.  Spark does
+    not share an expensive expression between the branches of a ``CASE``, so
+    reading values from these columns keeps each fragment parse to one per
+    call.
+    """
+    pieces = [p for f in fields for p in _parts(f)]
+    calls = _pack(pieces)
+    names = [f"{prefix}{i}" for i in range(len(calls))]
+    return df.withColumns({n: _call(F.col(xml), c) for n, c in zip(names, calls)}), names
+
+
+def read_fields(xml: Column | str, fields: list, arrays: list | None = None) -> dict:
     """Column expressions for each field, from as few XPath calls as possible.
 
     Returns ``{name: value}`` plus ``{name + '?': present}`` for non-count
-    fields; values already apply defaults and group fallbacks.
+    fields; values already apply defaults and group fallbacks.  With
+    ``arrays`` (from :func:`with_xpath_arrays`) the values come from those
+    precomputed columns.
     """
     xml_col = F.col(xml) if isinstance(xml, str) else xml
     pieces, index = [], {}
     for f in fields:
         index[f.name] = len(pieces)
         pieces.extend(_parts(f))
-    packed = _packed_calls(xml_col, pieces)
+    packed = _packed_calls(xml_col, pieces) if arrays is None else _from_arrays(arrays, pieces)
     raw = {}
     for f in fields:
         i = index[f.name]

@@ -19,7 +19,7 @@ from offerlake.functions.prices import (
     resolve_tiered_prices,
 )
 from offerlake.functions.urls import NO_SKU, sku_from_query, sku_from_slug, sku_from_suffix, strip_url_query
-from offerlake.functions.xml import Field, read_fields, text_of
+from offerlake.functions.xml import Field, read_fields, text_of, with_xpath_arrays
 from offerlake.operators.tiles import PAGE_ROW, page_rows, split_tiles, tile_rows
 from offerlake.schemas import RAW_FIELDS
 
@@ -117,14 +117,22 @@ def split_layout(payloads: DataFrame, layout: str) -> DataFrame:
 
 # -- tile fields -------------------------------------------------------------------
 def _raw(df: DataFrame, values: dict) -> DataFrame:
-    context = [c for c in df.columns if c not in ("xml", "n_tiles", "fragments") and c not in values]
+    context = [
+        c for c in df.columns if c not in ("xml", "n_tiles", "fragments") and not c.startswith("_xp") and c not in values
+    ]
     return df.select(*context, *[values[k].alias(k) for k in RAW_FIELDS])
 
 
+def _read(tiles: DataFrame, fields: list, xml: str = "xml", prefix: str = "_xp") -> tuple:
+    """Read ``fields`` of every tile, each packed XPath call evaluated once per row."""
+    df, arrays = with_xpath_arrays(tiles, xml, fields, prefix)
+    return df, read_fields(xml, fields, arrays=arrays)
+
+
 def grid_fields(tiles: DataFrame) -> DataFrame:
     link = '/*//a[@class="link"]'
-    f = read_fields(
-        "xml",
+    tiles, f = _read(
+        tiles,
         [
             Field("brand", '/*//div[@class="product-tile-brand"]//span', default="No brand"),
             Field("url", link, attr="href", default="No URL", group="link"),
@@ -157,35 +165,41 @@ TIERED_TIERS = {
 }
 
 
-def tiered_tiers(xml: str = "xml") -> dict:
+TIERED_BRAND = TIERED_INFO + '//span[contains(@class,"product-name truncate")]'
+TIERED_NAME = TIERED_INFO + '//span[contains(@class,"product-info")]'
+
+
+TIERED_FIELDS = [
+    Field("brand", TIERED_BRAND, default="No brand"),
+    Field("href", "/*//a", attr="href", group="link"),
+    Field("name", TIERED_NAME, group="link"),
+    *[Field(k, p) for k, p in TIERED_TIERS.items()],
+]
+
+
+def tiered_tiers(xml: str = "xml", reads: dict | None = None) -> dict:
     """``(present, text)`` of the four price tiers of a tiered tile."""
-    f = read_fields(xml, [Field(k, p) for k, p in TIERED_TIERS.items()])
+    f = reads if reads is not None else read_fields(xml, [Field(k, p) for k, p in TIERED_TIERS.items()])
     return {k: (f[k + "?"], f[k]) for k in TIERED_TIERS}
 
 
-def tiered_link(xml: str = "xml") -> dict:
-    f = read_fields(
-        xml,
-        [
-            Field("href", "/*//a", attr="href", group="link"),
-            Field("name", TIERED_INFO + '//span[contains(@class,"product-info")]', group="link"),
-        ],
-    )
+def tiered_link(xml: str = "xml", reads: dict | None = None) -> dict:
+    f = reads
+    if f is None:
+        f = read_fields(xml, [Field("href", "/*//a", attr="href", group="link"), Field("name", TIERED_NAME, group="link")])
     return {"ok": f["href?"] & f["name?"], "href": f["href"], "name": f["name"]}
 
 
 def tiered_fields(tiles: DataFrame) -> DataFrame:
-    brand = read_fields(
-        "xml", [Field("brand", TIERED_INFO + '//span[contains(@class,"product-name truncate")]', default="No brand")]
-    )["brand"]
-    link = tiered_link()
-    t = tiered_tiers()
+    tiles, reads = _read(tiles, TIERED_FIELDS)
+    link = tiered_link(reads=reads)
+    t = tiered_tiers(reads=reads)
     price, price_sale, price_benef = resolve_tiered_prices(t["benefit"], t["secondary"], t["sale"], t["original"])
     ok = link["ok"]
     return _raw(
         tiles,
         {
-            "brand": brand,
+            "brand": reads["brand"],
             "url": F.when(ok, strip_url_query(link["href"])).otherwise(F.lit("No URL")),
             "name": F.when(ok, link["name"]).otherwise(F.lit("No name")),
             "price": price,
@@ -196,20 +210,24 @@ def tiered_fields(tiles: DataFrame) -> DataFrame:
     )
 
 
-def positional_reads(xml: str = "xml") -> dict:
-    f = read_fields(
-        xml,
-        [
-            Field("url", "/*//a", attr="href", default="No URL"),
-            Field("name", "/*//article//div[12]//span", default="No name"),
-            Field("price", '/*//article//div[14]//span[contains(@class,"sellingPriceValue")]', default="0"),
-            Field("price_sale", '/*//article//div[14]//span[contains(@class,"listPriceValue")]', default="0"),
-        ],
-    )
+POSITIONAL_FIELDS = [
+    Field("url", "/*//a", attr="href", default="No URL"),
+    Field("name", "/*//article//div[12]//span", default="No name"),
+    Field("price", '/*//article//div[14]//span[contains(@class,"sellingPriceValue")]', default="0"),
+    Field("price_sale", '/*//article//div[14]//span[contains(@class,"listPriceValue")]', default="0"),
+]
+
+
+def positional_reads(xml: str = "xml", reads: dict | None = None) -> dict:
+    f = dict(reads) if reads is not None else read_fields(xml, POSITIONAL_FIELDS)
     f["code"] = F.when(f["url?"], sku_from_slug(f["url"])).otherwise(F.lit(NO_SKU))
     return f
 
 
+OOS_PAGE = Field("oos", "/*//span")
+OOS_TILE = Field("oos", '(/*//div[contains(@class,"priceWithoutStock")])[1]//span')
+
+
 def out_of_stock(scope: str = "page") -> tuple:
     """``(present, text)`` of the out-of-stock price a tile falls back to.
 
@@ -217,18 +235,25 @@ def out_of_stock(scope: str = "page") -> tuple:
     (the same for every tile of the page).  ``tile``: the tile's own.
     """
     if scope == "page":
-        frag = F.col("fragments").getItem("oos")
-        f = read_fields(frag, [Field("oos", "/*//span")])
+        f = read_fields(F.col("fragments").getItem("oos"), [OOS_PAGE])
     elif scope == "tile":
-        f = read_fields("xml", [Field("oos", '(/*//div[contains(@class,"priceWithoutStock")])[1]//span')])
+        f = read_fields("xml", [OOS_TILE])
     else:
         raise ValueError(scope)
     return f["oos?"], f["oos"]
 
 
 def positional_fields(tiles: DataFrame, scope: str = "page") -> DataFrame:
-    f = positional_reads()
-    price, price_sale, code = fill_out_of_stock_price(f["price"], f["price_sale"], f["code"], out_of_stock(scope))
+    if scope not in ("page", "tile"):
+        raise ValueError(scope)
+    tiles, reads = _read(tiles, POSITIONAL_FIELDS)
+    f = positional_reads(reads=reads)
+    if scope == "page":
+        tiles = tiles.withColumn("_xpo_xml", F.col("fragments").getItem("oos"))
+        tiles, o = _read(tiles, [OOS_PAGE], xml="_xpo_xml", prefix="_xpo")
+    else:
+        tiles, o = _read(tiles, [OOS_TILE], prefix="_xpo")
+    price, price_sale, code = fill_out_of_stock_price(f["price"], f["price_sale"], f["code"], (o["oos?"], o["oos"]))
     return _raw(
         tiles,
         {
@@ -244,8 +269,8 @@ def positional_fields(tiles: DataFrame, scope: str = "page") -> DataFrame:
 
 
 def simple_fields(tiles: DataFrame) -> DataFrame:
-    f = read_fields(
-        "xml",
+    tiles, f = _read(
+        tiles,
         [
             Field("url", "/*//a", attr="href", default="No URL"),
             Field("name", '/*//p[contains(@class,"nombre")]', default="No name"),
@@ -284,15 +309,17 @@ def collection_spans(xml: str = "xml") -> dict:
 
 def collection_fields(tiles: DataFrame) -> DataFrame:
     link = '/*//h5[contains(@class,"product-name")]//a'
-    f = read_fields(
-        "xml",
+    tiles, f = _read(
+        tiles,
         [
             Field("url", link, attr="href", default="No URL", group="link"),
             Field("name", link, default="No name", group="link"),
+            Field("n", COLLECTION_SPANS, count=True),
+            Field("first", COLLECTION_SPANS, nth=1),
+            Field("second", COLLECTION_SPANS, nth=2),
         ],
     )
-    s = collection_spans()
-    price, price_sale = resolve_span_prices(s["n"], s["first"], s["second"])
+    price, price_sale = resolve_span_prices(f["n"], f["first"], f["second"])
     return _raw(
         tiles,
         {
@@ -307,27 +334,27 @@ def collection_fields(tiles: DataFrame) -> DataFrame:
     )
 
 
+LANDING_COMPARE = '/*//span[contains(@class,"product-compare-price")]'
+LANDING_CURRENT = '/*//span[contains(@class,"product-price")]'
+
+
 def landing_pair(xml: str = "xml") -> tuple:
-    f = read_fields(
-        xml,
-        [
-            Field("c", '/*//span[contains(@class,"product-compare-price")]'),
-            Field("k", '/*//span[contains(@class,"product-price")]'),
-        ],
-    )
+    f = read_fields(xml, [Field("c", LANDING_COMPARE), Field("k", LANDING_CURRENT)])
     return (f["c?"], f["c"]), (f["k?"], f["k"])
 
 
 def landing_fields(tiles: DataFrame) -> DataFrame:
     link = '/*//a[contains(@class,"product-title")]'
-    f = read_fields(
-        "xml",
+    tiles, f = _read(
+        tiles,
         [
             Field("url", link, attr="href", default="No URL", group="link"),
             Field("name", link, default="No name", group="link"),
+            Field("c", LANDING_COMPARE),
+            Field("k", LANDING_CURRENT),
         ],
     )
-    compare_at, current = landing_pair()
+    compare_at, current = (f["c?"], f["c"]), (f["k?"], f["k"])
     price, price_sale = resolve_pair_prices(compare_at, current)
     return _raw(
         tiles,

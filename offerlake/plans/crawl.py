@@ -24,15 +24,24 @@ RAW_COLUMNS = CONTEXT + RAW_FIELDS
 
 
 def _usable_tiles(scanned: DataFrame) -> DataFrame:
-    """Tiles of the pages the crawl would have read, one row per tile."""
+    """Tiles of the pages the crawl would have read.
+
+    A capture delivered twice still yields its tiles twice here; copies are
+    dropped after the fields are read, so that shuffle carries short raw
+    fields rather than tile markup.
+    """
     usable = usable_listing_pages(layouts.page_info_of(scanned)).select("payload_id")
-    return layouts.tiles_of(scanned).join(usable, "payload_id", "left_semi").dropDuplicates(["payload_id", "tile_pos"])
+    return layouts.tiles_of(scanned).join(usable, "payload_id", "left_semi")
+
+
+def _once(raw: DataFrame) -> DataFrame:
+    return raw.dropDuplicates(["payload_id", "tile_pos"])
 
 
 def _layout_raw(payloads: DataFrame, layout: str, scope: str = "page") -> DataFrame:
     """Raw offers of the usable pages of one layout: parse once, select, then read."""
     tiles = _usable_tiles(materialize(layouts.scan_listings(payloads, layout)))
-    return layouts.read_tiles(tiles, layout, scope).select(*RAW_COLUMNS)
+    return _once(layouts.read_tiles(tiles, layout, scope).select(*RAW_COLUMNS))
 
 
 def _latest_menu_links(payloads: DataFrame, layout: str) -> DataFrame:
@@ -85,7 +94,7 @@ def collection_landing_raw(payloads: DataFrame) -> DataFrame:
         layouts.scan_listings(payloads, "collection").unionByName(layouts.scan_listings(payloads, "landing"))
     )
     usable = _usable_tiles(scanned)
-    tiles = (
+    tiles = _once(
         layouts.read_tiles(usable.filter(F.col("layout") == "collection"), "collection")
         .select(*RAW_COLUMNS)
         .unionByName(layouts.read_tiles(usable.filter(F.col("layout") == "landing"), "landing").select(*RAW_COLUMNS))
