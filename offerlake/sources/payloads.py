@@ -39,8 +39,7 @@ def read_loose_bodies(spark: SparkSession, files: str, manifest: DataFrame) -> D
     except ``body``.  Each file is read whole, byte for byte.
     """
     bodies = (
-        spark.read.option("wholetext", True)
-        .text(files)
+        spark.read.text(files, wholetext=True)
         .select(
             F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
             F.col("value").alias("body"),
