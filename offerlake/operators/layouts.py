@@ -437,43 +437,12 @@ def page_summaries(split: DataFrame, layout: str) -> DataFrame:
 # -- details and menus -------------------------------------------------------------
 def extract_details(payloads: DataFrame) -> DataFrame:
     """Brand and price text of each status-200 product detail page."""
-    pages = html_pages(payloads, ("collection", "landing"), kind="detail")
-    split = page_rows(split_tiles(pages, DETAIL_SPEC, url="page_url"))
-    frag = F.col("fragments")
-    return split.select(
-        "payload_id",
-        "run_id",
-        F.col("page_url").alias("url"),
-        text_of(frag.getItem("brand"), "/*").alias("brand"),
-        text_of(frag.getItem("price"), "/*").alias("detail_price"),
-        "fetched_at",
-    ).dropDuplicates(["payload_id"])
+    return details_of(scan_html(payloads, ["detail:collection", "detail:landing"]))
 
 
 def extract_menu_links(payloads: DataFrame) -> DataFrame:
-    """Category links of stored home pages, in document order per page.
-
-    ``simple`` names a link by its text; ``collection`` by the part of its
-    URL after the last ``/``.
-    """
-    out = None
-    for layout, spec in MENU_SPECS.items():
-        pages = html_pages(payloads, layout, kind="menu")
-        links = tile_rows(split_tiles(pages, spec, url="page_url"))
-        f = read_fields("xml", [Field("text", "/*"), Field("href", "/*", attr="href")])
-        name = f["text"] if layout == "simple" else F.substring_index(f["href"], "/", -1)
-        part = links.select(
-            "payload_id",
-            "run_id",
-            "source",
-            "layout",
-            F.col("tile_pos").alias("link_pos"),
-            name.alias("name"),
-            f["href"].alias("url"),
-            "fetched_at",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.dropDuplicates(["payload_id", "link_pos"])
+    """Category links of stored home pages, in document order per page."""
+    return menu_links_of(scan_html(payloads, ["menu:simple", "menu:collection"]))
 
 
 def resolve_links(payloads: DataFrame) -> DataFrame:
@@ -488,39 +457,81 @@ def resolve_links(payloads: DataFrame) -> DataFrame:
     ).dropDuplicates(["payload_id", "link_pos"])
 
 
-# -- one pass per layout -------------------------------------------------------------
-PAGE_INFO = ["payload_id", "run_id", "source", "layout", "category", "page_no", "url", "status", "fetched_at", "n_tiles", "has_next"]
+# -- one pass over every HTML capture --------------------------------------------------
+# Split spec of each kind of HTML capture, keyed by "<kind>:<layout>".
+SPEC_KEYS = {
+    **{f"listing:{layout}": spec for layout, spec in SPECS.items()},
+    "detail:collection": DETAIL_SPEC,
+    "detail:landing": DETAIL_SPEC,
+    "menu:simple": MENU_SPECS["simple"],
+    "menu:collection": MENU_SPECS["collection"],
+}
 
 
-def scan_listings(payloads: DataFrame, layout: str) -> DataFrame:
-    """Parse every status-200 listing page of ``layout`` once.
-
-    Returns page rows (``tile_pos = -1``, with ``n_tiles`` and ``has_next``)
-    and tile rows (the tile's XML and the page fragments it may fall back
-    to) in one DataFrame, so that page selection and field reading share a
-    single parse of each page, and fields are read only for the tiles of the
-    pages that are kept.  Exact copies of a capture appear once per
-    delivery; callers drop them after selection.
+def _has_next_any() -> Column:
+    out = None
+    for layout in SPECS:
+        cond = F.col("layout") == layout
+        out = F.when(cond, has_next_signal(layout)) if out is None else out.when(cond, has_next_signal(layout))
+    return out
+
+
+def scan_html(payloads: DataFrame, keys=None) -> DataFrame:
+    """Parse the status-200 HTML captures of the given kinds once, in one pass.
+
+    ``keys`` are ``"<kind>:<layout>"`` values of :data:`SPEC_KEYS` (all by
+    default).  Listing pages yield page rows (``tile_pos = -1`` with
+    ``n_tiles`` and ``has_next``) and tile rows (XML, plus the page fragment a
+    positional tile falls back to); detail pages yield a page row with their
+    brand and price fragments; home pages yield one row per menu link.
+    Reading every kind in one pass reads the page bodies once, however many
+    jobs use them.  Exact copies of a capture appear once per delivery.
     """
-    split = split_layout(payloads, layout)
+    keys = list(SPEC_KEYS) if keys is None else list(keys)
+    key = F.concat(F.col("kind"), F.lit(":"), F.col("layout"))
+    pages = (
+        payloads.filter(F.col("status") == 200)
+        .filter(key.isin(*keys))
+        .select(
+            "payload_id",
+            "run_id",
+            "source",
+            "layout",
+            "kind",
+            "category",
+            "page_no",
+            F.col("url").alias("page_url"),
+            "fetched_at",
+            key.alias("_key"),
+            "body",
+        )
+    )
+    split = split_tiles(pages, {k: SPEC_KEYS[k] for k in keys}, url="page_url", key="_key")
     is_page = F.col("tile_pos") == PAGE_ROW
+    keep_fragments = (~is_page & (F.col("layout") == "positional")) | (is_page & (F.col("kind") == "detail"))
     return split.select(
         "payload_id",
         "tile_pos",
         "run_id",
         "source",
         "layout",
+        "kind",
         "category",
         "page_no",
         "page_url",
         "fetched_at",
         "xml",
-        F.when(~is_page, F.col("fragments")).alias("fragments"),
+        F.when(keep_fragments, F.col("fragments")).alias("fragments"),
         "n_tiles",
-        F.when(is_page, has_next_signal(layout)).alias("has_next"),
+        F.when(is_page & (F.col("kind") == "listing"), _has_next_any()).alias("has_next"),
     )
 
 
+def scan_listings(payloads: DataFrame, layout: str) -> DataFrame:
+    """:func:`scan_html` for the listing pages of one layout."""
+    return scan_html(payloads, [f"listing:{layout}"])
+
+
 def read_tiles(tiles: DataFrame, layout: str, scope: str = "page") -> DataFrame:
     """Raw offer fields of tiles of one layout (from :func:`scan_listings`)."""
     if layout == "positional":
@@ -529,8 +540,8 @@ def read_tiles(tiles: DataFrame, layout: str, scope: str = "page") -> DataFrame:
 
 
 def page_info_of(scanned: DataFrame) -> DataFrame:
-    """One metadata row per parsed page (``url`` is the page URL)."""
-    return scanned.filter(F.col("tile_pos") == PAGE_ROW).select(
+    """One metadata row per parsed listing page (``url`` is the page URL)."""
+    return scanned.filter((F.col("tile_pos") == PAGE_ROW) & (F.col("kind") == "listing")).select(
         "payload_id",
         "run_id",
         "source",
@@ -545,6 +556,47 @@ def page_info_of(scanned: DataFrame) -> DataFrame:
     )
 
 
-def tiles_of(scanned: DataFrame) -> DataFrame:
-    """The parsed tiles (XML and fallback fragments) with their page context."""
-    return scanned.filter(F.col("tile_pos") >= 0).drop("n_tiles", "has_next")
+def tiles_of(scanned: DataFrame, layout: str | None = None) -> DataFrame:
+    """The parsed listing tiles (XML and fallback fragments) with their page context."""
+    tiles = scanned.filter((F.col("tile_pos") >= 0) & (F.col("kind") == "listing"))
+    if layout is not None:
+        tiles = tiles.filter(F.col("layout") == layout)
+    return tiles.drop("n_tiles", "has_next", "kind")
+
+
+def details_of(scanned: DataFrame) -> DataFrame:
+    """Brand and price text of each parsed detail page (copies once)."""
+    frag = F.col("fragments")
+    return (
+        scanned.filter((F.col("tile_pos") == PAGE_ROW) & (F.col("kind") == "detail"))
+        .select(
+            "payload_id",
+            "run_id",
+            F.col("page_url").alias("url"),
+            text_of(frag.getItem("brand"), "/*").alias("brand"),
+            text_of(frag.getItem("price"), "/*").alias("detail_price"),
+            "fetched_at",
+        )
+        .dropDuplicates(["payload_id"])
+    )
+
+
+def menu_links_of(scanned: DataFrame) -> DataFrame:
+    """Category links of the parsed home pages, in document order per page.
+
+    ``simple`` names a link by its text; ``collection`` by the part of its
+    URL after the last ``/``.
+    """
+    links = scanned.filter((F.col("tile_pos") >= 0) & (F.col("kind") == "menu"))
+    f = read_fields("xml", [Field("text", "/*"), Field("href", "/*", attr="href")])
+    name = F.when(F.col("layout") == "simple", f["text"]).otherwise(F.substring_index(f["href"], "/", -1))
+    return links.select(
+        "payload_id",
+        "run_id",
+        "source",
+        "layout",
+        F.col("tile_pos").alias("link_pos"),
+        name.alias("name"),
+        f["href"].alias("url"),
+        "fetched_at",
+    ).dropDuplicates(["payload_id", "link_pos"])

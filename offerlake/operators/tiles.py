@@ -20,7 +20,7 @@ TILE_FIELDS = [
 ]
 
 
-def _splitter(spec: SplitSpec, body_col: str, url_col: str, keep: list):
+def _splitter(specs, body_col: str, url_col: str, keep: list, key_col: str | None):
     def run(batches):
         import pyarrow as pa
 
@@ -30,8 +30,10 @@ def _splitter(spec: SplitSpec, body_col: str, url_col: str, keep: list):
         for batch in batches:
             bodies = batch.column(body_col).to_pylist()
             urls = batch.column(url_col).to_pylist()
+            keys = batch.column(key_col).to_pylist() if key_col else [None] * len(bodies)
             take, pos, xmls, counts, frags = [], [], [], [], []
-            for i, (body, url) in enumerate(zip(bodies, urls)):
+            for i, (body, url, key) in enumerate(zip(bodies, urls, keys)):
+                spec = specs[key] if key_col else specs
                 tiles, fr = split(body, url, spec)
                 take.append(i)
                 pos.append(PAGE_ROW)
@@ -71,9 +73,15 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def split_tiles(pages: DataFrame, spec: SplitSpec, body: str = "body", url: str = "url") -> DataFrame:
+def split_tiles(
+    pages: DataFrame, spec, body: str = "body", url: str = "url", key: str | None = None
+) -> DataFrame:
     """One row per tile (``tile_pos`` from 0, document order) and one page row.
 
+    ``spec`` is one :class:`SplitSpec`, or, with ``key``, a dict from the
+    values of column ``key`` to specs, so pages of several kinds and layouts
+    share a single pass (and a single read of the page bodies).
+
     The page row has ``tile_pos = -1``, the number of tiles in ``n_tiles`` and
     the page fragments in ``fragments``, so an empty page stays visible.
     Tile rows carry the tile's XML in ``xml``.  Every other input column except
@@ -83,7 +91,7 @@ def split_tiles(pages: DataFrame, spec: SplitSpec, body: str = "body", url: str
     ship_package(pages.sparkSession)
     keep = [c for c in pages.columns if c != body]
     schema = StructType([f for f in pages.schema.fields if f.name != body] + TILE_FIELDS)
-    return spread(pages).mapInArrow(_splitter(spec, body, url, keep), schema)
+    return spread(pages).mapInArrow(_splitter(spec, body, url, keep, key), schema)
 
 
 def page_rows(split: DataFrame) -> DataFrame:

@@ -23,32 +23,51 @@ CONTEXT = ["payload_id", "tile_pos", "run_id", "source", "layout", "category", "
 RAW_COLUMNS = CONTEXT + RAW_FIELDS
 
 
-def _usable_tiles(scanned: DataFrame) -> DataFrame:
-    """Tiles of the pages the crawl would have read.
+# Captures each job parses, as "<kind>:<layout>" keys of the HTML scan.
+JOB_KEYS = {
+    "grid": ["listing:grid"],
+    "tiered": ["listing:tiered"],
+    "positional": ["listing:positional"],
+    "simple": ["listing:simple", "menu:simple"],
+    "collection": ["listing:collection", "listing:landing", "detail:collection", "detail:landing"],
+}
 
-    A capture delivered twice still yields its tiles twice here; copies are
-    dropped after the fields are read, so that shuffle carries short raw
-    fields rather than tile markup.
+
+def scan(payloads: DataFrame, keys=None) -> DataFrame:
+    """Parse the HTML captures once and checkpoint the result.
+
+    Page selection, tile reading, detail pages and menu links all read this
+    one result, so every page body is read and parsed once per job.
     """
-    usable = usable_listing_pages(layouts.page_info_of(scanned)).select("payload_id")
-    return layouts.tiles_of(scanned).join(usable, "payload_id", "left_semi")
+    return materialize(layouts.scan_html(payloads, keys))
+
+
+def _usable_ids(scanned: DataFrame) -> DataFrame:
+    return usable_listing_pages(layouts.page_info_of(scanned)).select("payload_id")
 
 
 def _once(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["payload_id", "tile_pos"])
 
 
-def _layout_raw(payloads: DataFrame, layout: str, scope: str = "page") -> DataFrame:
-    """Raw offers of the usable pages of one layout: parse once, select, then read."""
-    tiles = _usable_tiles(materialize(layouts.scan_listings(payloads, layout)))
+def _layout_raw(scanned: DataFrame, layout: str, scope: str = "page", usable: DataFrame | None = None) -> DataFrame:
+    """Raw offers of the usable pages of one layout.
+
+    Tiles of pages the crawl would not have read are dropped before their
+    fields are read.  A capture delivered twice yields its tiles twice until
+    after the fields are read, so the copy-removing shuffle carries short raw
+    fields rather than tile markup.
+    """
+    usable = _usable_ids(scanned) if usable is None else usable
+    tiles = layouts.tiles_of(scanned, layout).join(usable, "payload_id", "left_semi")
     return _once(layouts.read_tiles(tiles, layout, scope).select(*RAW_COLUMNS))
 
 
-def _latest_menu_links(payloads: DataFrame, layout: str) -> DataFrame:
+def _latest_menu_links(payloads: DataFrame, scanned: DataFrame, layout: str) -> DataFrame:
     """Links of each run's latest status-200 menu of ``layout``."""
     menus = payloads.filter((F.col("status") == 200) & (F.col("kind") == "menu") & (F.col("layout") == layout))
     latest = latest_per_request(menus.select("run_id", "payload_id", "fetched_at"), ["run_id"])
-    links = layouts.extract_menu_links(payloads).filter(F.col("layout") == layout)
+    links = layouts.menu_links_of(scanned).filter(F.col("layout") == layout)
     return links.join(latest.select("run_id", "payload_id"), ["run_id", "payload_id"], "left_semi")
 
 
@@ -67,39 +86,43 @@ def api_raw(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     return hits.join(counted.select("payload_id"), "payload_id", "left_semi").select(*RAW_COLUMNS)
 
 
-def grid_raw(payloads: DataFrame) -> DataFrame:
-    return _layout_raw(payloads, "grid")
+def grid_raw(payloads: DataFrame, scanned: DataFrame | None = None, usable: DataFrame | None = None) -> DataFrame:
+    scanned = scan(payloads, JOB_KEYS["grid"]) if scanned is None else scanned
+    return _layout_raw(scanned, "grid", usable=usable)
 
 
-def tiered_raw(payloads: DataFrame) -> DataFrame:
-    return _layout_raw(payloads, "tiered")
+def tiered_raw(payloads: DataFrame, scanned: DataFrame | None = None, usable: DataFrame | None = None) -> DataFrame:
+    scanned = scan(payloads, JOB_KEYS["tiered"]) if scanned is None else scanned
+    return _layout_raw(scanned, "tiered", usable=usable)
 
 
-def positional_raw(payloads: DataFrame, scope: str = "page") -> DataFrame:
-    return _layout_raw(payloads, "positional", scope)
+def positional_raw(
+    payloads: DataFrame, scope: str = "page", scanned: DataFrame | None = None, usable: DataFrame | None = None
+) -> DataFrame:
+    scanned = scan(payloads, JOB_KEYS["positional"]) if scanned is None else scanned
+    return _layout_raw(scanned, "positional", scope, usable=usable)
 
 
-def simple_raw(payloads: DataFrame) -> DataFrame:
+def simple_raw(payloads: DataFrame, scanned: DataFrame | None = None, usable: DataFrame | None = None) -> DataFrame:
     """Tiles of categories linked from each run's latest home page."""
-    tiles = _layout_raw(payloads, "simple")
-    links = _latest_menu_links(payloads, "simple").select("run_id", F.col("name").alias("_linked")).distinct()
+    scanned = scan(payloads, JOB_KEYS["simple"]) if scanned is None else scanned
+    tiles = _layout_raw(scanned, "simple", usable=usable)
+    links = _latest_menu_links(payloads, scanned, "simple").select("run_id", F.col("name").alias("_linked")).distinct()
     return tiles.join(
         links, (tiles["run_id"] == links["run_id"]) & (tiles["category"] == links["_linked"]), "left_semi"
     ).select(*RAW_COLUMNS)
 
 
-def collection_landing_raw(payloads: DataFrame) -> DataFrame:
+def collection_landing_raw(
+    payloads: DataFrame, scanned: DataFrame | None = None, usable: DataFrame | None = None
+) -> DataFrame:
     """Collection and landing tiles joined to the same run's detail pages."""
-    scanned = materialize(
-        layouts.scan_listings(payloads, "collection").unionByName(layouts.scan_listings(payloads, "landing"))
-    )
-    usable = _usable_tiles(scanned)
-    tiles = _once(
-        layouts.read_tiles(usable.filter(F.col("layout") == "collection"), "collection")
-        .select(*RAW_COLUMNS)
-        .unionByName(layouts.read_tiles(usable.filter(F.col("layout") == "landing"), "landing").select(*RAW_COLUMNS))
+    scanned = scan(payloads, JOB_KEYS["collection"]) if scanned is None else scanned
+    usable = _usable_ids(scanned) if usable is None else usable
+    tiles = _layout_raw(scanned, "collection", usable=usable).unionByName(
+        _layout_raw(scanned, "landing", usable=usable)
     )
-    return enrich_from_details(tiles, layouts.extract_details(payloads)).select(*RAW_COLUMNS)
+    return enrich_from_details(tiles, layouts.details_of(scanned)).select(*RAW_COLUMNS)
 
 
 def _normalized(raw: DataFrame, keep: tuple) -> DataFrame:
@@ -136,14 +159,20 @@ def crawl_collection_landing_source(payloads: DataFrame, keep: tuple = ()) -> Da
 
 
 def union_sources(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """Raw offers of every layout with their page context, duplicates kept."""
+    """Raw offers of every layout with their page context, duplicates kept.
+
+    All HTML captures are parsed in one pass and page selection runs once
+    over every layout's pages.
+    """
+    scanned = scan(payloads)
+    usable = materialize(_usable_ids(scanned))
     parts = [
         api_raw(payloads, sources),
-        grid_raw(payloads),
-        tiered_raw(payloads),
-        positional_raw(payloads),
-        simple_raw(payloads),
-        collection_landing_raw(payloads),
+        grid_raw(payloads, scanned, usable),
+        tiered_raw(payloads, scanned, usable),
+        positional_raw(payloads, "page", scanned, usable),
+        simple_raw(payloads, scanned, usable),
+        collection_landing_raw(payloads, scanned, usable),
     ]
     out = parts[0]
     for part in parts[1:]:
