@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.schemas import CATALOG, CATALOG_PRICE, OFFER_COLUMNS, PRICE_COLUMNS
+from offerlake.schemas import CATALOG, CATALOG_PRICE, PRICE_COLUMNS
 
 # Largest price the catalog's decimal(10,2) columns hold.
 MAX_CATALOG_PRICE = 99_999_999.99
@@ -122,10 +122,6 @@ def append_rows(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     return assign_ids(new_offers(first, catalog), catalog)
 
 
-def offer_columns(df: DataFrame) -> DataFrame:
-    return df.select(*OFFER_COLUMNS)
-
-
 def audit_load(offers: DataFrame, catalog: DataFrame, by: tuple = ("run_id", "spider_name")) -> DataFrame:
     """Reconciles a load: offers = rejected + duplicates + already stored + inserted.
 

@@ -416,24 +416,6 @@ def has_next_signal(layout: str) -> Column:
     return F.lit(False)
 
 
-def page_summaries(split: DataFrame, layout: str) -> DataFrame:
-    """One row per page: context, ``n_tiles`` and ``has_next``."""
-    pages = page_rows(split)
-    return pages.select(
-        "payload_id",
-        "run_id",
-        "source",
-        "layout",
-        "category",
-        "page_no",
-        "page_url",
-        "fetched_at",
-        "n_tiles",
-        (F.col("n_tiles") > 0).alias("non_empty"),
-        has_next_signal(layout).alias("has_next"),
-    )
-
-
 # -- details and menus -------------------------------------------------------------
 def extract_details(payloads: DataFrame) -> DataFrame:
     """Brand and price text of each status-200 product detail page."""

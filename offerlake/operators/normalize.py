@@ -68,8 +68,3 @@ def normalize_offers(raw: DataFrame, rules: dict | None = None, keep: tuple = ()
         "fetched_at",
         *keep,
     )
-
-
-def with_order(offers: DataFrame) -> DataFrame:
-    """Adds ``ord``, the arrival order ``(fetched_at, payload_id, tile_pos)``."""
-    return offers.withColumn("ord", F.struct("fetched_at", "payload_id", "tile_pos"))

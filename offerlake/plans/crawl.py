@@ -125,13 +125,9 @@ def collection_landing_raw(
     return enrich_from_details(tiles, layouts.details_of(scanned)).select(*RAW_COLUMNS)
 
 
-def _normalized(raw: DataFrame, keep: tuple) -> DataFrame:
-    return normalize_offers(raw, keep=keep)
-
-
 def offers_of(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Normalized offer columns (plus ``fetched_at`` and ``keep``)."""
-    return _normalized(raw, keep).select(*OFFER_COLUMNS, "fetched_at", *keep)
+    return normalize_offers(raw, keep=keep).select(*OFFER_COLUMNS, "fetched_at", *keep)
 
 
 def crawl_api_source(payloads: DataFrame, sources: DataFrame, keep: tuple = ()) -> DataFrame:

@@ -23,7 +23,8 @@ from offerlake.functions.urls import (
     strip_url_query as strip_query_col,
     url_from_image as url_from_image_col,
 )
-from offerlake.functions.xml import Field, read_fields
+from offerlake.functions.xml import Field
+from offerlake.functions.xml import select_fields as read_tile_fields
 from offerlake.operators import api, catalog, discovery, layouts, paging, runs
 from offerlake.operators.enrich import enrich_from_details as enrich
 from offerlake.operators.normalize import normalize_offers as normalize
@@ -82,14 +83,14 @@ def select_fields(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for lay in layouts.HTML_LAYOUTS:
         tiles = tile_rows(layouts.split_layout(p, lay))
-        f = read_fields(
-            "xml",
+        read = read_tile_fields(
+            tiles,
             [
                 Field("url", "/*//a", attr="href", default="No URL", group="link"),
                 Field("name", "/*//a", default="No name", group="link"),
             ],
         )
-        part = tiles.select("payload_id", "tile_pos", "layout", f["url"].alias("url"), f["name"].alias("name"))
+        part = read.select("payload_id", "tile_pos", "layout", "url", "name")
         out = part if out is None else out.unionByName(part)
     return out.dropDuplicates(TILE_KEY)
 
