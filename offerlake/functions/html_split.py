@@ -220,7 +220,7 @@ def resolve_url(href: str | None, base: str | None) -> str | None:
     """Resolve a link target the way a browser serializes ``element.href``.
 
     Leading and trailing C0 controls and spaces are removed, tabs and newlines
-    dropped, the reference resolved against the page URL, the host lowercased
+    dropped, the link resolved against the page URL, the host lowercased
     and unsafe characters percent-encoded as UTF-8.
     """
     if href is None:

@@ -226,7 +226,7 @@ def extract_api_offers(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     ).drop("tile_pos").withColumnRenamed("tile_pos_int", "tile_pos").dropDuplicates(["payload_id", "tile_pos"])
 
 
-# Reference SQL (DuckDB) for the top-level categories of stored trees.
+# Expected-result SQL (DuckDB) for the top-level categories of stored trees.
 PARSE_CATEGORY_TREE_SQL = """
 WITH m AS (
   SELECT DISTINCT payload_id, run_id, source, body FROM payloads
@@ -240,7 +240,7 @@ SELECT n.payload_id, n.run_id, CAST(n.i AS INTEGER) AS position,
 FROM n JOIN sources s USING (source)
 """
 
-# Reference SQL for the search pages planned from each category's first response.
+# Expected-result SQL for the search pages planned from each category's first response.
 PLAN_OFFSET_PAGES_SQL = """
 WITH first AS (
   SELECT run_id, source, category, url, body,
@@ -260,7 +260,7 @@ FROM o
 """
 
 
-# Reference SQL (DuckDB) for categories kept by the greedy two-key dedupe:
+# Expected-result SQL (DuckDB) for categories kept by the greedy two-key dedupe:
 # a recursive fold over each menu's positions, carrying the kept URLs and ids.
 DEDUPE_CATEGORIES_SQL = (
     "WITH RECURSIVE tree AS ("
@@ -286,7 +286,7 @@ WHERE f.kept
 """
 )
 
-# Reference SQL for one raw offer per hit of stored search responses.  Keys
+# Expected-result SQL for one raw offer per hit of stored search responses.  Keys
 # that are absent take their default; explicit nulls stay NULL.
 API_HITS_SQL = """
 WITH p AS (
@@ -332,7 +332,7 @@ SELECT payload_id, tile_pos, run_id, source, category, fetched_at, image_link,
 FROM r
 """
 
-# Reference SQL for the hits as extracted (the raw offer columns).
+# Expected-result SQL for the hits as extracted (the raw offer columns).
 EXTRACT_API_OFFERS_SQL = (
     "SELECT payload_id, tile_pos, brand, url, name, price, price_sale, price_benef, code, reject_reason FROM ("
     + API_HITS_SQL
@@ -342,7 +342,7 @@ EXTRACT_API_OFFERS_SQL = (
 # The characters stripped from both ends of text fields, as an SQL literal.
 _WS = "'" + WHITESPACE + "'"
 
-# Reference SQL for the offers of the JSON storefront as the history receives
+# Expected-result SQL for the offers of the JSON storefront as the history receives
 # them: latest tree per run, kept categories, latest capture per search URL,
 # readable hits, then the field cleaning rules (with the capture time kept
 # for arrival order).
@@ -394,13 +394,13 @@ for _c in ("price_sale", "price_benef", "price"):
     API_OFFERS_SQL = API_OFFERS_SQL.replace(f"PRICE({_c})", _PRICE.format(x=_c))
 API_OFFERS_SQL = API_OFFERS_SQL.replace("WS)", _WS + ")")
 
-# Reference SQL for the offers of the JSON storefront, in the job's columns.
+# Expected-result SQL for the offers of the JSON storefront, in the job's columns.
 CRAWL_API_SOURCE_SQL = (
     "SELECT payload_id, tile_pos, name, url, category, price, price_sale, price_benef, brand, code, "
     "timestamp, spider_name FROM (" + API_OFFERS_SQL + ")"
 )
 
-# Reference SQL for what an empty catalog would hold after the API responses:
+# Expected-result SQL for what an empty catalog would hold after the API responses:
 # valid offers, the earliest per URL, prices narrowed to decimal(10,2).
 API_CATALOG_SQL = (
     "WITH o AS ("
@@ -420,7 +420,7 @@ FROM w WHERE rn = 1
 """
 )
 
-# Reference SQL for the search pages an API run needs: categories kept from
+# Expected-result SQL for the search pages an API run needs: categories kept from
 # each run's latest tree, times the offsets planned from their first page.
 PLAN_API_FRONTIER_SQL = (
     "WITH kept AS ("

@@ -95,7 +95,7 @@ def classify_fetches(payloads: DataFrame, retries: int = MAX_ATTEMPTS - 1) -> Da
     )
 
 
-# Reference SQL (DuckDB) for the first-page URLs of the seeds.
+# Expected-result SQL (DuckDB) for the first-page URLs of the seeds.
 SEED_CATEGORIES_SQL = """
 SELECT s.source, s.position, s.category, src.layout,
        replace(replace(replace(replace(src.url_template,
@@ -104,7 +104,7 @@ SELECT s.source, s.position, s.category, src.layout,
 FROM seeds s JOIN sources src USING (source)
 """
 
-# Reference SQL for the state of each request after its latest attempt.
+# Expected-result SQL for the state of each request after its latest attempt.
 CLASSIFY_FETCHES_SQL = """
 WITH p AS (SELECT DISTINCT payload_id, run_id, url, status, attempt, fetched_at FROM payloads),
 ranked AS (
@@ -120,7 +120,7 @@ FROM ranked r JOIN c ON c.run_id = r.run_id AND c.url = r.url
 WHERE r.rn = 1
 """
 
-# Reference SQL for planned requests kept by host and by what the run already requested.
+# Expected-result SQL for planned requests kept by host and by what the run already requested.
 FILTER_FRONTIER_SQL = """
 WITH f AS (SELECT *, row_number() OVER () AS file_order FROM frontier),
 j AS (

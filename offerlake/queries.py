@@ -463,10 +463,10 @@ def crawl_collection_landing_source(spark: SparkSession, folder: str) -> DataFra
     return crawl.crawl_collection_landing_source(_t(spark, folder).payloads).select(*OFFER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for reading stored captures: one row per capture.
+# Expected-result SQL (DuckDB) for reading stored captures: one row per capture.
 SCAN_PAYLOADS_SQL = "SELECT DISTINCT * FROM payloads"
 
-# Reference SQL for offer times in whole seconds.
+# Expected-result SQL for offer times in whole seconds.
 NORMALIZE_TIMESTAMP_SQL = (
     "SELECT DISTINCT payload_id, date_trunc('second', fetched_at) AS timestamp FROM payloads"
 )
