@@ -11,6 +11,9 @@ from offerlake.session import ship_package
 
 # tile_pos of the row that describes the page itself.
 PAGE_ROW = -1
+# Pages handled per output batch, whatever the session's Arrow batch size,
+# so the memory a Python worker holds stays bounded by a few dozen pages.
+PAGES_PER_BATCH = 64
 
 TILE_FIELDS = [
     StructField("tile_pos", IntegerType(), True),
@@ -21,40 +24,44 @@ TILE_FIELDS = [
 
 
 def _splitter(specs, body_col: str, url_col: str, keep: list, key_col: str | None):
+    def split_slice(batch, pa, split, map_type):
+        bodies = batch.column(body_col).to_pylist()
+        urls = batch.column(url_col).to_pylist()
+        keys = batch.column(key_col).to_pylist() if key_col else [None] * len(bodies)
+        take, pos, xmls, counts, frags = [], [], [], [], []
+        for i, (body, url, key) in enumerate(zip(bodies, urls, keys)):
+            spec = specs[key] if key_col else specs
+            tiles, fr = split(body, url, spec)
+            take.append(i)
+            pos.append(PAGE_ROW)
+            xmls.append(None)
+            counts.append(len(tiles))
+            frags.append(list(fr.items()))
+            shared = [(k, fr[k]) for k in spec.tile_fragments if k in fr] or None
+            for t, xml in enumerate(tiles):
+                take.append(i)
+                pos.append(t)
+                xmls.append(xml)
+                counts.append(None)
+                frags.append(shared)
+        context = batch.select(keep).take(pa.array(take, type=pa.int64()))
+        arrays = list(context.columns) + [
+            pa.array(pos, type=pa.int32()),
+            pa.array(xmls, type=pa.string()),
+            pa.array(counts, type=pa.int32()),
+            pa.array(frags, type=map_type),
+        ]
+        return pa.RecordBatch.from_arrays(arrays, names=keep + ["tile_pos", "xml", "n_tiles", "fragments"])
+
     def run(batches):
         import pyarrow as pa
 
         from offerlake.functions.html_split import split_page as split
 
         map_type = pa.map_(pa.string(), pa.string())
-        for batch in batches:
-            bodies = batch.column(body_col).to_pylist()
-            urls = batch.column(url_col).to_pylist()
-            keys = batch.column(key_col).to_pylist() if key_col else [None] * len(bodies)
-            take, pos, xmls, counts, frags = [], [], [], [], []
-            for i, (body, url, key) in enumerate(zip(bodies, urls, keys)):
-                spec = specs[key] if key_col else specs
-                tiles, fr = split(body, url, spec)
-                take.append(i)
-                pos.append(PAGE_ROW)
-                xmls.append(None)
-                counts.append(len(tiles))
-                frags.append(list(fr.items()))
-                shared = [(k, fr[k]) for k in spec.tile_fragments if k in fr] or None
-                for t, xml in enumerate(tiles):
-                    take.append(i)
-                    pos.append(t)
-                    xmls.append(xml)
-                    counts.append(None)
-                    frags.append(shared)
-            context = batch.select(keep).take(pa.array(take, type=pa.int64()))
-            arrays = list(context.columns) + [
-                pa.array(pos, type=pa.int32()),
-                pa.array(xmls, type=pa.string()),
-                pa.array(counts, type=pa.int32()),
-                pa.array(frags, type=map_type),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["tile_pos", "xml", "n_tiles", "fragments"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, PAGES_PER_BATCH):
+                yield split_slice(whole.slice(start, PAGES_PER_BATCH), pa, split, map_type)
 
     return run
 

@@ -145,3 +145,11 @@ def test_resolve_url_like_a_browser():
     assert resolve_url("  /a b\t#f ", BASE) == "https://shop.example/a%20b#f"
     assert resolve_url("//cdn.example/x", BASE) == "https://cdn.example/x"
     assert resolve_url("HTTP://UPPER.example/P", BASE) == "http://upper.example/P"
+
+
+def test_many_pages_per_partition_are_all_split(spark):
+    n = 700
+    rows = [{"payload_id": i, "layout": "grid", "body": page(GRID_TILE, GRID_TILE)} for i in range(n)]
+    got = layouts.extract_layout_offers(payload_rows(spark, rows), "grid")
+    assert got.count() == 2 * n
+    assert got.select("payload_id").distinct().count() == n
