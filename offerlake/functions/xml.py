@@ -16,9 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.text import WHITESPACE
+
 # Field separator inside the packed XPath result.  XML cannot carry U+0001, so
 # it never occurs in fragment text.
 SEP = "\x01"
+# Runs of Unicode white space (XPath's normalize-space only knows four
+# characters; rendered text also folds no-break and other spaces).
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
+
 # Estimated operator budget of one packed XPath call (the compiler allows 100).
 MAX_WEIGHT = 140
 
@@ -157,7 +163,7 @@ def read_fields(xml: Column | str, fields: list, arrays: list | None = None) ->
             continue
         present = packed[i] == "true"
         if f.attr is None:
-            value = packed[i + 1]
+            value = rendered_text(packed[i + 1])
         else:
             value = F.when(packed[i + 1] == "true", packed[i + 2])
         raw[f.name] = (present, value)
@@ -181,6 +187,11 @@ def read_fields(xml: Column | str, fields: list, arrays: list | None = None) ->
     return out
 
 
+def rendered_text(c: Column) -> Column:
+    """Text as a page renders it: white-space runs become one space, ends trimmed."""
+    return F.btrim(F.regexp_replace(c, _WS_CLASS, " "), F.lit(" "))
+
+
 def select_fields(tiles: DataFrame, fields: list, xml: str = "xml", keep_presence: bool = False) -> DataFrame:
     """Add one column per field read from the ``xml`` fragment column."""
     cols = read_fields(xml, fields)
