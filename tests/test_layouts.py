@@ -153,3 +153,12 @@ def test_many_pages_per_partition_are_all_split(spark):
     got = layouts.extract_layout_offers(payload_rows(spark, rows), "grid")
     assert got.count() == 2 * n
     assert got.select("payload_id").distinct().count() == n
+
+
+def test_text_folds_unicode_white_space_like_rendered_text(spark):
+    tile = (
+        '<div class="product-wrap mb-25"><a href="/x"></a><p class="nombre">\xa0Gel  frío\t</p>'
+        '<p class="laboratorio">\n Acme\xa0Labs </p><p class="precio">&nbsp;$1.000</p></div>'
+    )
+    got = raw(spark, "simple", page(tile))
+    assert got == [("Acme Labs", "https://shop.example/x", "Gel frío", "$1.000", "0", "0", "No SKU")]
