@@ -123,6 +123,48 @@ def landing(url, tile):
     return (None, u, n, price, sale, "0", "No SKU")
 
 
+def child_divs(article):
+    """Inner markup of the top-level div children of an article."""
+    out, depth, start = [], 0, None
+    for m in re.finditer(r"<(/?)div\b[^>]*>", article):
+        if not m.group(1):
+            if depth == 0:
+                start = m.end()
+            depth += 1
+        else:
+            depth -= 1
+            if depth == 0 and start is not None:
+                out.append(article[start : m.start()])
+    return out
+
+
+def positional(url, tile, page_stock):
+    href = first(r'<a href="([^"]*)"', tile)
+    u = urljoin(url, html.unescape(href)) if href is not None else "No URL"
+    divs = child_divs(first(r"<article>(.*)</article>", tile) or "")
+    name_div = divs[11] if len(divs) > 11 else None
+    price_div = divs[13] if len(divs) > 13 else ""
+    name = first(r"<span[^>]*>(.*?)</span>", name_div) if name_div is not None else None
+    selling = first(r'<span class="[^"]*sellingPriceValue[^"]*">(.*?)</span>', price_div)
+    listed = first(r'<span class="[^"]*listPriceValue[^"]*">(.*?)</span>', price_div)
+    price = text(selling) if selling is not None else "0"
+    sale = text(listed) if listed is not None else "0"
+    code = "No SKU"
+    if href is not None:
+        pieces = u.split("/")
+        token = pieces[-2].rsplit("-", 1)[-1] if len(pieces) >= 2 else ""
+        code = token if re.fullmatch(r"[0-9]+", token) else "No SKU"
+    if price == "0" and sale == "0":
+        code, price = "No SKU", page_stock if page_stock is not None else "0"
+    return ("vitafar", u, text(name) if name is not None else "No name", price, sale, "0", code)
+
+
+def stock_price(body):
+    block = first(r'<div class="[^"]*priceWithoutStock[^"]*">(.*?)</div>', body)
+    span = first(r"<span[^>]*>(.*?)</span>", block) if block is not None else None
+    return text(span) if span is not None else None
+
+
 CASES = [
     ("grid", '<div class="product-tile h-100"', grid),
     ("tiered", '<div class="product clickable"', tiered),
@@ -132,6 +174,22 @@ CASES = [
 ]
 
 
+def test_positional_matches_plain_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    expected = {}
+    for pid, url, body in pages(folder, "positional"):
+        stock = stock_price(body)
+        for i, tile in enumerate(body.split('product-summary"')[1:]):
+            expected[(pid, i)] = positional(url, tile.split("</section>")[0], stock)
+    got = {
+        (r.payload_id, r.tile_pos): (r.brand, r.url, r.name, r.price, r.price_sale, r.price_benef, r.code)
+        for r in q.extract_positional_offers(spark, folder).collect()
+    }
+    assert len(expected) > 100
+    wrong = [(k, expected[k], got.get(k)) for k in expected if expected[k] != got.get(k)]
+    assert not wrong and len(got) == len(expected), wrong[:3]
+
+
 @pytest.mark.parametrize("layout,marker,reader", CASES, ids=[c[0] for c in CASES])
 def test_extraction_matches_plain_python(spark, data_dir, layout, marker, reader):
     folder = f"{data_dir}/sf0.01"
