@@ -88,7 +88,9 @@ class SplitSpec:
     ``fragments`` maps a name to ``(path, level)``; level 0 emits the first
     matching element, level 1 its parent.  Fragments named in ``tile_fragments``
     are copied to every tile row as well (they must stay small).
-    ``whole_page`` adds the full page as fragment ``page``.
+    ``whole_page`` adds the full page as fragment ``page``.  ``attrs``, when
+    given, names the only attributes written to the fragments (the ones the
+    fields read), which keeps the fragments small.
     """
 
     tile: Path | None
@@ -96,6 +98,7 @@ class SplitSpec:
     tile_fragments: tuple = ()
     whole_page: bool = False
     keep_raw_href: bool = False
+    attrs: frozenset | None = None
 
 
 class _Node:
@@ -280,8 +283,11 @@ def _xml_tag(tag: str) -> str:
     return cleaned if _XML_NAME.match(cleaned) else "x" + cleaned
 
 
-def to_xml(node: _Node, base_url: str | None, keep_raw_href: bool = False) -> str:
-    """Serialize an element subtree as well-formed XML (iteratively)."""
+def to_xml(node: _Node, base_url: str | None, keep_raw_href: bool = False, attrs: frozenset | None = None) -> str:
+    """Serialize an element subtree as well-formed XML (iteratively).
+
+    With ``attrs``, only those attributes are written.
+    """
     out = []
     stack = [(node, False)]
     while stack:
@@ -295,7 +301,7 @@ def to_xml(node: _Node, base_url: str | None, keep_raw_href: bool = False) -> st
             continue
         parts = ["<", tag]
         for k, v in item.attrs.items():
-            if not _XML_NAME.match(k):
+            if not _XML_NAME.match(k) or (attrs is not None and k not in attrs):
                 continue
             if k == "href" and item.tag == "a":
                 if keep_raw_href:
@@ -366,7 +372,7 @@ def split_page(html: str | None, page_url: str | None, spec: SplitSpec):
     tiles = []
     offset = 0
     if spec.tile is not None:
-        tiles = [to_xml(n, page_url, spec.keep_raw_href) for n in matches[0]]
+        tiles = [to_xml(n, page_url, spec.keep_raw_href, spec.attrs) for n in matches[0]]
         offset = 1
     frags = {}
     for i, name in enumerate(names):
@@ -378,9 +384,9 @@ def split_page(html: str | None, page_url: str | None, spec: SplitSpec):
         for _ in range(level):
             if node.parent is not None and node.parent.parent is not None:
                 node = node.parent
-        frags[name] = to_xml(node, page_url, spec.keep_raw_href)
+        frags[name] = to_xml(node, page_url, spec.keep_raw_href, spec.attrs)
     if spec.whole_page:
         wrapper = _Node("page", {}, None)
         wrapper.children = root.children
-        frags["page"] = to_xml(wrapper, page_url, spec.keep_raw_href)
+        frags["page"] = to_xml(wrapper, page_url, spec.keep_raw_href, spec.attrs)
     return tiles, frags

@@ -31,30 +31,39 @@ def S(tag, cls=None, exact=False, first=False, needs=None):
 
 
 # -- split specs -------------------------------------------------------------------
+# The only attributes the field paths below read; others are left out of the
+# fragments to keep them small.
+FIELD_ATTRS = frozenset(("class", "href", "content"))
+
 SPECS = {
     "grid": SplitSpec(
+        attrs=FIELD_ATTRS,
         tile=Path.of(S("div", "product-tile"), S("div", "product-tile h-100")),
         fragments={"more": (Path.of(S("button", "more")), 0)},
     ),
     "tiered": SplitSpec(
+        attrs=FIELD_ATTRS,
         tile=Path.of(S("div", "product clickable")),
         fragments={"pager": (Path.of(S("nav", "paginator"), S("ul"), S("li", "active")), 1)},
     ),
     "positional": SplitSpec(
+        attrs=FIELD_ATTRS,
         tile=Path.of(S("section", "product-summary")),
         fragments={"oos": (Path.of(S("div", "priceWithoutStock")), 0)},
         tile_fragments=("oos",),
     ),
     "simple": SplitSpec(
+        attrs=FIELD_ATTRS,
         tile=Path.of(S("div", "product-wrap mb-25", exact=True)),
         fragments={"pager": (Path.of(S("li", "page-item active")), 1)},
     ),
-    "collection": SplitSpec(tile=Path.of(S("div", "product-grid-item"))),
-    "landing": SplitSpec(tile=Path.of(S("div", "item-content", exact=True))),
+    "collection": SplitSpec(attrs=FIELD_ATTRS, tile=Path.of(S("div", "product-grid-item"))),
+    "landing": SplitSpec(attrs=FIELD_ATTRS, tile=Path.of(S("div", "item-content", exact=True))),
 }
 
 MENU_SPECS = {
     "simple": SplitSpec(
+        attrs=FIELD_ATTRS,
         tile=Path.of(
             S("div", "container pt-40 pb-40", exact=True),
             S("div", "row", exact=True),
@@ -63,6 +72,7 @@ MENU_SPECS = {
         )
     ),
     "collection": SplitSpec(
+        attrs=FIELD_ATTRS,
         tile=Path.of(
             S("ul", "nav main-nav", exact=True),
             S("li", "dropdown", exact=True, first=True),
@@ -74,6 +84,7 @@ MENU_SPECS = {
 }
 
 DETAIL_SPEC = SplitSpec(
+    attrs=FIELD_ATTRS,
     tile=None,
     fragments={
         "brand": (
