@@ -204,3 +204,41 @@ def test_extraction_matches_plain_python(spark, data_dir, layout, marker, reader
     assert len(expected) > 100
     wrong = [(k, expected[k], got.get(k)) for k in expected if expected[k] != got.get(k)]
     assert not wrong and len(got) == len(expected), wrong[:3]
+
+
+def test_details_match_plain_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    sql = (
+        f"SELECT DISTINCT payload_id, url, body FROM read_parquet('{folder}/payloads.parquet') "
+        "WHERE kind = 'detail' AND status = 200"
+    )
+    expected = {}
+    for pid, url, body in duckdb.connect().sql(sql).fetchall():
+        wrapper = first(r'<div class="product-availability-wrapper"><ul class="list-unstyled">(.*?)</ul>', body or "")
+        brand = first(r"<a[^>]*>(.*?)</a>", wrapper) if wrapper is not None else None
+        price = first(r'<div class="product-price"><div class="detail-price">(.*?)</div>', body or "")
+        expected[pid] = (url, None if brand is None else text(brand), None if price is None else text(price))
+    got = {r.payload_id: (r.url, r.brand, r.detail_price) for r in q.extract_details(spark, folder).collect()}
+    assert len(expected) > 100
+    assert got == expected
+
+
+def test_collection_menu_links_match_plain_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    sql = (
+        f"SELECT DISTINCT payload_id, url, body FROM read_parquet('{folder}/payloads.parquet') "
+        "WHERE kind = 'menu' AND layout = 'collection' AND status = 200"
+    )
+    expected = {}
+    for pid, url, body in duckdb.connect().sql(sql).fetchall():
+        menu = first(r'<ul class="nav main-nav"><li class="dropdown">.*?<ul class="dropdown-menu">(.*?)</ul>', body)
+        items = re.findall(r'<li class="dropdown dropdown-submenu"><a class="dropdown-link" href="([^"]*)"', menu or "")
+        for i, href in enumerate(items):
+            link = urljoin(url, html.unescape(href))
+            expected[(pid, i)] = (link.rsplit("/", 1)[-1], link)
+    got = {
+        (r.payload_id, r.link_pos): (r.name, r.url)
+        for r in q.extract_menu_links(spark, folder).filter("source = 'farmacentro'").collect()
+    }
+    assert expected
+    assert got == expected
