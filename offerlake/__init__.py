@@ -8,4 +8,4 @@ publishes them to a daily CSV history and an insert-only catalog keyed by URL.
 It never fetches pages itself.
 """
 
-__all__ = ["schemas"]
+__all__ = ["functions", "operators", "plans", "queries", "schemas", "session", "sinks", "sources", "streaming"]
