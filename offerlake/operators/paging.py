@@ -87,8 +87,13 @@ def plan_next_page(page_info: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def chain_pages(page_info: DataFrame) -> DataFrame:
-    """Status-200 listing pages of the paged layouts, latest per page number."""
-    pages = page_info.filter(F.col("layout").isin(*CHAINED) & (F.col("status") == 200))
+    """Status-200 listing pages of the paged layouts, latest per page number.
+
+    A page without a number belongs to no numbered chain and is left out.
+    """
+    pages = page_info.filter(
+        F.col("layout").isin(*CHAINED) & (F.col("status") == 200) & F.col("page_no").isNotNull()
+    )
     return latest_per_request(pages, ["run_id", "source", "category", "page_no"])
 
 
@@ -120,7 +125,9 @@ def final_snapshot(page_info: DataFrame) -> DataFrame:
     In page order, the first snapshot whose URL equals its predecessor's; if
     there is none, the one with the highest page number.
     """
-    pages = page_info.filter((F.col("layout") == "positional") & (F.col("status") == 200))
+    pages = page_info.filter(
+        (F.col("layout") == "positional") & (F.col("status") == 200) & F.col("page_no").isNotNull()
+    )
     latest = latest_per_request(pages, ["run_id", "category", "page_no"])
     w = Window.partitionBy("run_id", "category").orderBy("page_no")
     marked = latest.select(
