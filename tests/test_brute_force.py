@@ -190,12 +190,13 @@ def test_positional_matches_plain_python(spark, data_dir):
     assert not wrong and len(got) == len(expected), wrong[:3]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("layout,marker,reader", CASES, ids=[c[0] for c in CASES])
-def test_extraction_matches_plain_python(spark, data_dir, layout, marker, reader):
-    folder = f"{data_dir}/sf0.01"
+def test_extraction_matches_plain_python(spark, data_dir, scale, layout, marker, reader):
+    folder = f"{data_dir}/{scale}"
     expected = {}
     for pid, url, body in pages(folder, layout):
-        for i, tile in enumerate(body.split(marker)[1:]):
+        for i, tile in enumerate((body or "").split(marker)[1:]):
             expected[(pid, i)] = reader(url, tile)
     got = {
         (r.payload_id, r.tile_pos): (r.brand, r.url, r.name, r.price, r.price_sale, r.price_benef, r.code)
