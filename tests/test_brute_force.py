@@ -243,3 +243,38 @@ def test_collection_menu_links_match_plain_python(spark, data_dir):
     }
     assert expected
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_detail_join_matches_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    details = con.sql(
+        f"SELECT DISTINCT payload_id, run_id, url, fetched_at, body FROM read_parquet('{folder}/payloads.parquet') "
+        "WHERE kind = 'detail' AND status = 200"
+    ).fetchall()
+    latest = {}
+    for pid, run, url, fetched_at, body in sorted(details, key=lambda r: (r[3], r[0])):
+        wrapper = first(r'<div class="product-availability-wrapper"><ul class="list-unstyled">(.*?)</ul>', body or "")
+        brand = first(r"<a[^>]*>(.*?)</a>", wrapper) if wrapper is not None else None
+        price = first(r'<div class="product-price"><div class="detail-price">(.*?)</div>', body or "")
+        latest[(run, url)] = (None if brand is None else text(brand), None if price is None else text(price))
+    runs = dict(con.sql(f"SELECT DISTINCT payload_id, run_id FROM read_parquet('{folder}/payloads.parquet')").fetchall())
+    expected = {}
+    for layout, marker, reader in CASES:
+        if layout not in ("collection", "landing"):
+            continue
+        for pid, url, body in pages(folder, layout):
+            for i, tile in enumerate((body or "").split(marker)[1:]):
+                _, u, name, price, sale, benef, code = reader(url, tile)
+                detail = latest.get((runs[pid], u))
+                brand = detail[0] if detail and detail[0] is not None else "No brand"
+                if sale == "No sale price" or "Sin Stock" in sale:
+                    price = detail[1] if detail and detail[1] is not None else "No price"
+                expected[(pid, i)] = (brand, u, name, price, sale, benef, code)
+    got = {
+        (r.payload_id, r.tile_pos): (r.brand, r.url, r.name, r.price, r.price_sale, r.price_benef, r.code)
+        for r in q.enrich_from_details(spark, folder).collect()
+    }
+    assert len(expected) > 100
+    assert got == expected

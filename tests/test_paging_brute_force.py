@@ -103,3 +103,27 @@ def test_page_chains_and_successors_match_plain_python(spark, data_dir, scale):
     got = {r.payload_id: (r.has_next, r.next_url) for r in q.plan_next_page(spark, folder).collect()}
     assert len(expected) > 10
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_final_snapshot_matches_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    rows = duckdb.connect().sql(
+        f"SELECT DISTINCT payload_id, run_id, category, page_no, url, fetched_at "
+        f"FROM read_parquet('{folder}/payloads.parquet') "
+        "WHERE layout = 'positional' AND kind = 'listing' AND status = 200 AND page_no IS NOT NULL"
+    ).fetchall()
+    latest = {}
+    for r in sorted(rows, key=lambda r: (r[5], r[0])):
+        latest[(r[1], r[2], r[3])] = r
+    groups = defaultdict(list)
+    for (run, category, _), r in latest.items():
+        groups[(run, category)].append(r)
+    expected = set()
+    for (run, category), snapshots in groups.items():
+        snapshots.sort(key=lambda r: r[3])
+        repeats = [b for a, b in zip(snapshots, snapshots[1:]) if a[4] is not None and b[4] == a[4]]
+        pick = repeats[0] if repeats else snapshots[-1]
+        expected.add((pick[0], run, category, pick[3]))
+    got = {(r.payload_id, r.run_id, r.category, r.page_no) for r in q.final_snapshot(spark, folder).collect()}
+    assert expected and got == expected
