@@ -5,6 +5,7 @@ the regular markup of the stored test pages; the chain rules are applied with
 ordinary loops.
 """
 
+import html
 import re
 from collections import defaultdict
 
@@ -127,3 +128,79 @@ def test_final_snapshot_matches_plain_python(spark, data_dir, scale):
         expected.add((pick[0], run, category, pick[3]))
     got = {(r.payload_id, r.run_id, r.category, r.page_no) for r in q.final_snapshot(spark, folder).collect()}
     assert expected and got == expected
+
+
+def latest_of(pages, key):
+    out = {}
+    for p in pages:
+        k = key(p)
+        if k not in out or (p["fetched_at"], p["pid"]) > (out[k]["fetched_at"], out[k]["pid"]):
+            out[k] = p
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pages_that_yield_offers_match_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    markers = dict(MARKERS, positional='product-summary"', landing='<div class="item-content"')
+    rows = con.sql(
+        f"SELECT DISTINCT payload_id, run_id, source, layout, category, page_no, url, fetched_at, body "
+        f"FROM read_parquet('{folder}/payloads.parquet') WHERE kind = 'listing' AND status = 200 AND layout <> 'api'"
+    ).fetchall()
+    pages = [
+        {
+            "pid": pid, "run": run, "source": source, "layout": layout, "category": category, "page_no": page_no,
+            "url": url, "fetched_at": fetched_at, "n": (body or "").count(markers[layout]),
+            "next": has_next(layout, body or "") if layout in MARKERS else None,
+        }
+        for pid, run, source, layout, category, page_no, url, fetched_at, body in rows
+    ]
+    per_request = latest_of(pages, lambda p: (p["run"], p["source"], p["category"], p["page_no"], p["url"])).values()
+    usable = {p["pid"] for p in per_request if p["layout"] == "landing"}
+    chained = latest_of(
+        [p for p in per_request if p["layout"] in MARKERS and p["page_no"] is not None],
+        lambda p: (p["run"], p["source"], p["category"], p["page_no"]),
+    )
+    chains = defaultdict(dict)
+    for (run, source, category, page_no), p in chained.items():
+        chains[(run, source, category)][page_no] = p
+    for chain in chains.values():
+        no = 1
+        while no in chain and chain[no]["n"] > 0:
+            usable.add(chain[no]["pid"])
+            if chain[no]["layout"] != "collection" and not chain[no]["next"]:
+                break
+            no += 1
+    snapshots = latest_of(
+        [p for p in per_request if p["layout"] == "positional" and p["page_no"] is not None],
+        lambda p: (p["run"], p["category"], p["page_no"]),
+    )
+    groups = defaultdict(list)
+    for (run, category, _), p in snapshots.items():
+        groups[(run, category)].append(p)
+    for group in groups.values():
+        group.sort(key=lambda p: p["page_no"])
+        repeats = [b for a, b in zip(group, group[1:]) if a["url"] is not None and b["url"] == a["url"]]
+        usable.add((repeats[0] if repeats else group[-1])["pid"])
+    menus = con.sql(
+        f"SELECT DISTINCT payload_id, run_id, fetched_at, body FROM read_parquet('{folder}/payloads.parquet') "
+        "WHERE kind = 'menu' AND layout = 'simple' AND status = 200"
+    ).fetchall()
+    last_menu = {}
+    for pid, run, fetched_at, body in sorted(menus, key=lambda m: (m[2], m[0])):
+        last_menu[run] = body or ""
+    linked = {
+        run: {" ".join(html.unescape(re.sub(r"<[^>]+>", "", t)).split()) for t in re.findall(r'titulos-categoria[^"]*" href="[^"]*">(.*?)</a>', body, re.S)}
+        for run, body in last_menu.items()
+    }
+    by_pid = {p["pid"]: p for p in pages}
+    expected = {
+        pid
+        for pid in usable
+        if by_pid[pid]["n"] > 0
+        and (by_pid[pid]["layout"] != "simple" or by_pid[pid]["category"] in linked.get(by_pid[pid]["run"], set()))
+    }
+    got = {r.payload_id for r in q.union_sources(spark, folder).filter("layout <> 'api'").select("payload_id").distinct().collect()}
+    assert len(expected) > 50
+    assert got == expected
