@@ -440,3 +440,28 @@ FROM kept k JOIN latest_menu m ON m.run_id = k.run_id AND m.payload_id = k.paylo
 JOIN plan p ON p.run_id = k.run_id AND p.category = k.category
 """
 )
+
+# Expected-result SQL for product URLs built from image links, one row per hit.
+URL_FROM_IMAGE_SQL = """
+WITH p AS (
+  SELECT DISTINCT payload_id, source, body FROM payloads
+  WHERE status = 200 AND layout = 'api' AND kind = 'listing'
+    AND json_valid(body) AND json_type(body, '$.hits') = 'ARRAY'),
+h AS (SELECT *, unnest(range(CAST(json_array_length(body, '$.hits') AS BIGINT))) AS i FROM p),
+f AS (
+  SELECT h.payload_id, CAST(h.i AS INTEGER) AS tile_pos, s.base_url,
+         json_extract_string(h.body, '$.hits[' || h.i || '].image.link') AS image_link
+  FROM h JOIN sources s USING (source)),
+g AS (
+  SELECT *, regexp_extract(image_link, '[^/]*$') AS file FROM f),
+r AS (
+  SELECT *, substr(file, strpos(file, '-') + 1) AS rest,
+         CASE WHEN image_link IS NULL THEN 'no_image' WHEN strpos(file, '-') = 0 THEN 'no_dash' END AS reject_reason
+  FROM g)
+SELECT payload_id, tile_pos, image_link,
+  CASE WHEN reject_reason IS NULL THEN
+    base_url || '/' || CASE WHEN strpos(rest, '.jpg') > 0 THEN substr(rest, 1, strpos(rest, '.jpg') - 1) ELSE rest END
+    || '/' || split_part(file, '-', 1) || '.html' END AS url,
+  reject_reason
+FROM r
+"""

@@ -71,3 +71,25 @@ def test_append_matches_plain_python(spark, data_dir, scale):
     got = {r.id: tuple(r[c] for c in cols) for r in q.assign_ids(spark, folder).collect()}
     assert len(expected) > 100
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reject_report_matches_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    offers = [normalized(r) for r in q.union_sources(spark, folder).collect()]
+    expected = {}
+    for o in offers:
+        row = expected.setdefault(o["spider_name"], [0] * 7)
+        too_large = any(p is not None and p > Decimal("99999999.99") for p in (o["price"], o["price_sale"], o["price_benef"]))
+        row[0] += 1
+        row[1] += not valid(o)
+        row[2] += o["name"] is None
+        row[3] += o["url"] is None
+        row[4] += o["category"] is None
+        row[5] += o["brand"] is None
+        row[6] += too_large
+    got = {
+        r.spider_name: [r.offers, r.rejected, r.null_name, r.null_url, r.null_category, r.null_brand, r.price_too_large]
+        for r in q.reject_report(spark, folder).collect()
+    }
+    assert got == expected
