@@ -96,6 +96,7 @@ def select_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_api_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every hit of stored API search pages; unreadable hits keep a reason."""
     t = _t(spark, folder)
     return api.extract_api_offers(t.payloads, t.sources).select(*RAW_OUT, "reject_reason")
 
@@ -105,30 +106,37 @@ def _layout_offers(spark: SparkSession, folder: str, layout: str) -> DataFrame:
 
 
 def extract_grid_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every tile of stored grid listing pages."""
     return _layout_offers(spark, folder, "grid")
 
 
 def extract_tiered_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every tile of stored tiered listing pages, with three price tiers."""
     return _layout_offers(spark, folder, "tiered")
 
 
 def extract_positional_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every tile of stored load-more snapshots, read by div position."""
     return _layout_offers(spark, folder, "positional")
 
 
 def extract_simple_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every tile of stored simple listing pages."""
     return _layout_offers(spark, folder, "simple")
 
 
 def extract_collection_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every tile of stored collection pages, priced by span count."""
     return _layout_offers(spark, folder, "collection")
 
 
 def extract_landing_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of every tile of stored landing pages, priced by compare-at and current price."""
     return _layout_offers(spark, folder, "landing")
 
 
 def extract_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand and price text of every stored product detail page."""
     return layouts.extract_details(_t(spark, folder).payloads)
 
 
@@ -143,6 +151,7 @@ def enrich_from_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link of stored HTML listing and menu pages, made absolute as a browser reports it."""
     return layouts.resolve_links(_t(spark, folder).payloads)
 
 
@@ -152,6 +161,7 @@ def _tiles(spark: SparkSession, folder: str, layout: str) -> DataFrame:
 
 
 def resolve_tiered_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """List, sale and store-card prices of every tiered tile from its price tiers."""
     tiles = _tiles(spark, folder, "tiered")
     t = layouts.tiered_tiers()
     price, sale, benef = price_rules.resolve_tiered_prices(t["benefit"], t["secondary"], t["sale"], t["original"])
@@ -159,6 +169,7 @@ def resolve_tiered_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_span_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """List and sale prices of every collection tile from the number of price spans."""
     tiles = _tiles(spark, folder, "collection")
     s = layouts.collection_spans()
     price, sale = price_rules.resolve_span_prices(s["n"], s["first"], s["second"])
@@ -166,6 +177,7 @@ def resolve_span_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_pair_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """List and sale prices of every landing tile from its compare-at and current price."""
     tiles = _tiles(spark, folder, "landing")
     compare_at, current = layouts.landing_pair()
     price, sale = price_rules.resolve_pair_prices(compare_at, current)
@@ -173,6 +185,7 @@ def resolve_pair_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_out_of_stock_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-stock fallback price and SKU reset of unpriced positional tiles."""
     tiles = _tiles(spark, folder, "positional")
     f = layouts.positional_reads()
     price, sale, code = price_rules.fill_out_of_stock_price(f["price"], f["price_sale"], f["code"], layouts.out_of_stock("page"))
@@ -180,11 +193,13 @@ def fill_out_of_stock_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_from_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid SKUs: the digits before a final .html of the product URL."""
     offers = layouts.extract_layout_offers(_t(spark, folder).payloads, "grid")
     return offers.select(*TILE_KEY, "url", sku_suffix_col(F.col("url")).alias("code"))
 
 
 def sku_from_slug(spark: SparkSession, folder: str) -> DataFrame:
+    """Positional SKUs: the numeric last dash token of the URL's second-to-last segment."""
     tiles = _tiles(spark, folder, "positional")
     f = layouts.positional_reads()
     url = F.when(f["url?"], f["url"])
@@ -198,14 +213,17 @@ def _tiered_hrefs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_from_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiered SKUs: the first non-blank default_sku query value, decoded."""
     return _tiered_hrefs(spark, folder).select(*TILE_KEY, "href", sku_query_col(F.col("href")).alias("code"))
 
 
 def strip_url_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiered product URLs without their query, fragment kept."""
     return _tiered_hrefs(spark, folder).select(*TILE_KEY, "href", strip_query_col(F.col("href")).alias("url"))
 
 
 def url_from_image(spark: SparkSession, folder: str) -> DataFrame:
+    """API product URLs built from each hit's image file name."""
     t = _t(spark, folder)
     hits = api.extract_api_offers(t.payloads, t.sources)
     base = F.broadcast(t.sources.select("source", "base_url"))
@@ -215,6 +233,7 @@ def url_from_image(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- normalization -----------------------------------------------------------------
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers of all six storefront jobs with their page context, duplicates kept."""
     t = _t(spark, folder)
     return crawl.union_sources(t.payloads, t.sources)
 
@@ -224,55 +243,66 @@ def _union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The three prices of every raw offer as whole numbers (digits only)."""
     u = _union(spark, folder)
     return u.select(*TILE_KEY, *[text.parse_price(F.col(c)).alias(c) for c in ("price", "price_sale", "price_benef")])
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand, code and category of every raw offer, stripped and clipped."""
     u = _union(spark, folder)
     return u.select(*TILE_KEY, *[text.clean_text(F.col(c)).alias(c) for c in ("brand", "code", "category")])
 
 
 def clean_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names of every raw offer: stripped, commas as periods, clipped."""
     return _union(spark, folder).select(*TILE_KEY, text.clean_name(F.col("name")).alias("name"))
 
 
 def clip_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Product URLs of every raw offer clipped to 255 characters, nothing else changed."""
     return _union(spark, folder).select(*TILE_KEY, text.clip_url(F.col("url")).alias("url"))
 
 
 def first_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Text fields of every raw offer with blank values turned into NULL."""
     u = _union(spark, folder)
     return u.select(*TILE_KEY, *[text.first_non_empty(F.col(c)).alias(c) for c in ("brand", "url", "name", "code")])
 
 
 def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer time of every capture: its capture time in whole seconds."""
     p = _t(spark, folder).payloads.select("payload_id", "fetched_at").dropDuplicates(["payload_id"])
     return p.select("payload_id", text.normalize_timestamp(F.col("fetched_at")).alias("timestamp"))
 
 
 def normalize_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, cleaned offers of all storefront jobs, one per raw offer."""
     return normalize(_union(spark, folder)).select(*OFFER_COLUMNS)
 
 
 # -- catalog -----------------------------------------------------------------------
 def validate_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the catalog would accept each offer, and why not."""
     return catalog.validate_offers(_offers(spark, folder)).select(
         *TILE_KEY, "url", "spider_name", "valid", "reject_reason"
     )
 
 
 def first_per_url(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest valid offer of each product URL."""
     return catalog.first_per_url(catalog.valid_offers(_offers(spark, folder, ()))).select(*OFFER_COLUMNS)
 
 
 def new_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """First offers per URL whose URL the stored catalog does not hold."""
     stored = _t(spark, folder).stored_offers
     first = catalog.first_per_url(catalog.valid_offers(_offers(spark, folder, ())))
     return catalog.new_offers(first, stored).select(*OFFER_COLUMNS)
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """New catalog rows numbered densely after the largest stored id, in arrival order."""
     stored = _t(spark, folder).stored_offers
     return catalog.to_catalog_rows(catalog.append_rows(_offers(spark, folder, ()), stored))
 
@@ -297,6 +327,7 @@ def api_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and source: offers, rejected, repeated, already stored and inserted."""
     return load.load_audit(_offers(spark, folder), _t(spark, folder).stored_offers).select(
         "run_id", "spider_name", "offers", "rejected", "duplicates", "already_stored", "inserted"
     )
@@ -312,6 +343,7 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog loaded run by run (resumable); rows inserted by each run."""
     t = _t(spark, folder)
     path = f"{new_work_dir(spark, 'incremental')}/catalog"
     rows = load.incremental_load(_offers(spark, folder), t.stored_offers, path)
@@ -331,6 +363,7 @@ def write_daily_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """History first, then the catalog; rows each sink received per source and day."""
     t = _t(spark, folder)
     work = new_work_dir(spark, "publish")
     catalog_store.create_catalog(t.stored_offers, f"{work}/catalog")
@@ -345,6 +378,7 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The run report written as one CSV per day, read back."""
     path = f"{new_work_dir(spark, 'run_summary')}/report"
     write_run_report(runs.run_report(_t(spark, folder).run_events), path)
     return read_run_report(spark, path)
@@ -352,11 +386,13 @@ def write_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- discovery and paging ------------------------------------------------------------
 def seed_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """First-page URLs of the fixed category seeds."""
     t = _t(spark, folder)
     return discovery.seed_categories(t.seeds, t.sources)
 
 
 def parse_category_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level categories of every stored category tree."""
     t = _t(spark, folder)
     return api.parse_category_tree(t.payloads, t.sources).select(
         "payload_id", "run_id", "position", "category_id", "category", "url"
@@ -364,6 +400,7 @@ def parse_category_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Tree categories kept by the greedy URL-or-id dedupe, per menu."""
     t = _t(spark, folder)
     return api.dedupe_categories(api.parse_category_tree(t.payloads, t.sources)).select(
         "payload_id", "run_id", "position", "category_id", "category", "url"
@@ -371,12 +408,14 @@ def dedupe_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_menu_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Category links of stored home pages."""
     return layouts.extract_menu_links(_t(spark, folder).payloads).select(
         "payload_id", "run_id", "source", "link_pos", "name", "url"
     )
 
 
 def route_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu categories of the mixed storefront routed to collection or landing."""
     links = layouts.extract_menu_links(_t(spark, folder).payloads).filter(F.col("layout") == "collection")
     return discovery.route_layout(links.drop("layout")).select(
         "payload_id", "run_id", "source", "link_pos", "name", "url", "layout"
@@ -384,11 +423,13 @@ def route_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_offset_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search page URL of each API category, from its first response's total."""
     t = _t(spark, folder)
     return api.plan_offset_pages(t.payloads, t.sources).select("run_id", "category", "page_no", "offset", "url")
 
 
 def plan_api_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Search pages each API run needs: kept categories times their offsets."""
     t = _t(spark, folder)
     return api.plan_api_frontier(t.payloads, t.sources)
 
@@ -398,68 +439,83 @@ def _page_info(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_next_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each non-empty listing page has a successor, and its URL."""
     return paging.plan_next_page(_page_info(spark, folder), _t(spark, folder).sources)
 
 
 def trim_page_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages kept up to the first stop of each category's chain."""
     return paging.trim_page_chain(_page_info(spark, folder))
 
 
 def final_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The load-more snapshot each run read for each category."""
     return paging.final_snapshot(_page_info(spark, folder))
 
 
 def usable_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing captures whose tiles become offers, across all layouts."""
     return paging.usable_listing_pages(frontier.listing_page_info(_t(spark, folder).payloads))
 
 
 def filter_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned requests on allowed hosts that the run had not requested yet."""
     t = _t(spark, folder)
     planned = read_in_file_order(spark, folder, "frontier")
     return discovery.filter_frontier(planned, t.payloads, t.sources)
 
 
 def classify_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """ok, retry or failed per request, from its latest attempt."""
     return discovery.classify_fetches(_t(spark, folder).payloads)
 
 
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages each run still needs and has no usable capture of."""
     t = _t(spark, folder)
     return frontier.missing_pages(t.payloads, t.seeds, t.sources)
 
 
 # -- run report --------------------------------------------------------------------
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Elapsed seconds and error time per run and source."""
     return runs.run_summary(_t(spark, folder).run_events)
 
 
 def run_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Wall-clock seconds, sources started and sources failed per run."""
     return runs.run_total(_t(spark, folder).run_events)
 
 
 # -- per-source jobs ---------------------------------------------------------------
 def crawl_api_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of the JSON storefront as the history receives them."""
     t = _t(spark, folder)
     return crawl.crawl_api_source(t.payloads, t.sources).select(*OFFER_COLUMNS)
 
 
 def crawl_grid_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of the grid storefront as the history receives them."""
     return crawl.crawl_grid_source(_t(spark, folder).payloads).select(*OFFER_COLUMNS)
 
 
 def crawl_tiered_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of the tiered-price storefront as the history receives them."""
     return crawl.crawl_tiered_source(_t(spark, folder).payloads).select(*OFFER_COLUMNS)
 
 
 def crawl_positional_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of the load-more storefront as the history receives them."""
     return crawl.crawl_positional_source(_t(spark, folder).payloads).select(*OFFER_COLUMNS)
 
 
 def crawl_simple_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of the menu-discovered storefront as the history receives them."""
     return crawl.crawl_simple_source(_t(spark, folder).payloads).select(*OFFER_COLUMNS)
 
 
 def crawl_collection_landing_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of the menu-routed storefront, enriched from detail pages."""
     return crawl.crawl_collection_landing_source(_t(spark, folder).payloads).select(*OFFER_COLUMNS)
 
 
