@@ -20,7 +20,7 @@ from offerlake.functions.prices import (
 )
 from offerlake.functions.urls import NO_SKU, sku_from_query, sku_from_slug, sku_from_suffix, strip_url_query
 from offerlake.functions.xml import Field, read_fields, text_of, with_xpath_arrays
-from offerlake.operators.tiles import PAGE_ROW, page_rows, split_tiles, tile_rows
+from offerlake.operators.tiles import PAGE_ROW, split_tiles, tile_rows
 from offerlake.schemas import RAW_FIELDS
 
 HTML_LAYOUTS = ("grid", "tiered", "positional", "simple", "collection", "landing")

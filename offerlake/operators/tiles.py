@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
 
-from offerlake.functions.html_split import SplitSpec, split_page
+from offerlake.functions.html_split import split_page
 from offerlake.session import ship_package
 
 # tile_pos of the row that describes the page itself.
