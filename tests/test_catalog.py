@@ -109,3 +109,16 @@ def test_history_round_trip_survives_commas_quotes_newlines_and_replays(spark):
     assert [r.name for r in back] == ['Gel "fresco", 2\nlíneas', "N"]
     assert back[1].brand is None and back[0].day == "2024_07_01" and back[0].price == Decimal(100)
     assert os.path.isdir(f"{path}/source=s/day=2024_07_01/batch=b1")
+
+
+def test_a_second_writer_is_refused_while_the_lock_is_held(spark):
+    path = f"{tempfile.mkdtemp(prefix='lock-')}/catalog"
+    catalog_store.create_catalog(empty_catalog(spark), path)
+    with catalog_store.writer_lock(spark, path):
+        try:
+            catalog_store.append_catalog(offers(spark, [offer(1, 0, "u1")]), path, "x")
+        except RuntimeError as err:
+            assert "another writer holds" in str(err) and spark.sparkContext.applicationId in str(err)
+        else:
+            raise AssertionError("second writer was not refused")
+    assert catalog_store.append_catalog(offers(spark, [offer(1, 0, "u1")]), path, "x").count() == 1
