@@ -162,3 +162,24 @@ def test_text_folds_unicode_white_space_like_rendered_text(spark):
     )
     got = raw(spark, "simple", page(tile))
     assert got == [("Acme Labs", "https://shop.example/x", "Gel frío", "$1.000", "0", "0", "No SKU")]
+
+
+def test_real_markup_splits_into_well_formed_fragments(spark, data_dir):
+    import xml.etree.ElementTree as ET
+
+    from pyspark.sql import functions as F
+
+    from offerlake.functions.xml import Field, read_fields
+    from offerlake.operators.tiles import split_tiles, tile_rows
+
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select(
+        "page_id", "url", F.col("html").alias("body")
+    )
+    links = tile_rows(split_tiles(pages, layouts.LINK_SPEC))
+    rows = links.select("page_id", "xml").collect()
+    assert len(rows) > 100
+    for r in rows:
+        ET.fromstring(r.xml)
+    f = read_fields("xml", [Field("href", "/*", attr="href")])
+    resolved = links.select(f["href"].alias("href")).filter(F.col("href").isNotNull()).count()
+    assert resolved == len(rows)
