@@ -76,3 +76,26 @@ def test_clean_name_matches_python(spark, values):
 def test_sku_rules_match_python(spark, values):
     assert run(spark, values, urls.sku_from_suffix) == [py_suffix(v) for v in values]
     assert run(spark, values, urls.sku_from_slug) == [py_slug(v) for v in values]
+
+
+TAGS = st.sampled_from(["div", "span", "a", "li", "ul", "p", "br", "script", "b", "td", "tr", "table", "svg", "x:y", "1bad"])
+ATTRS = st.sampled_from(['', ' class="product-tile h-100"', " class=a b", ' href="/x?a=1&b=2"', " data-x", ' 2bad="v"', " href='\x01'"])
+PIECES = st.one_of(
+    st.builds(lambda t, a: f"<{t}{a}>", TAGS, ATTRS),
+    st.builds(lambda t: f"</{t}>", TAGS),
+    st.text(st.sampled_from(list("ab <>&;\"'\x00\x0b￾€ñ")), max_size=6),
+    st.sampled_from(["&amp;", "&nbsp;", "&#0;", "&bogus;", "<!-- c -->", "<![CDATA[x]]>", "<?php ?>"]),
+)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(PIECES, max_size=40))
+def test_any_markup_splits_into_well_formed_xml(pieces):
+    import xml.etree.ElementTree as ET
+
+    from offerlake.functions.html_split import Path, SplitSpec, Step, split_page
+
+    spec = SplitSpec(tile=Path.of(Step("div")), fragments={"first_a": (Path.of(Step("a")), 0)}, whole_page=True)
+    tiles, fragments = split_page("".join(pieces), "https://shop.example/p?x=1", spec)
+    for xml in tiles + list(fragments.values()):
+        ET.fromstring(xml)
