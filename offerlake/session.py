@@ -90,12 +90,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Used where one expensive pass (parsing pages) feeds two branches of a
-    plan.  A reliable checkpoint survives the loss of executors and cuts the
-    lineage; a machine-local checkpoint would not.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one expensive pass (parsing pages) feeds several branches of
+    a plan.  The written table cuts the lineage and survives the loss of
+    executors (a machine-local checkpoint would not); being columnar and
+    compressed, later readers that need a few columns (page metadata) skip
+    the large ones (tile markup).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
