@@ -482,8 +482,11 @@ def scan_html(payloads: DataFrame, keys=None) -> DataFrame:
     """
     keys = list(SPEC_KEYS) if keys is None else list(keys)
     key = F.concat(F.col("kind"), F.lit(":"), F.col("layout"))
+    kinds = sorted({k.split(":", 1)[0] for k in keys})
+    layouts = sorted({k.split(":", 1)[1] for k in keys})
     pages = (
-        payloads.filter(F.col("status") == 200)
+        # Plain predicates reach the Parquet scan; the key then pairs them.
+        payloads.filter((F.col("status") == 200) & F.col("kind").isin(*kinds) & F.col("layout").isin(*layouts))
         .filter(key.isin(*keys))
         .select(
             "payload_id",
