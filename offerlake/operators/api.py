@@ -98,14 +98,25 @@ def plan_offset_pages(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     run 0, size, 2*size ... below the total.  A zero, absent or non-numeric
     total gives no pages.
     """
+    # The total is read before choosing the first page, so the shuffle
+    # carries a number per capture rather than its response body.
     first = (
         api_pages(payloads, "listing")
         .filter(F.col("page_no") == 1)
+        .select(
+            "run_id",
+            "source",
+            "category",
+            "url",
+            "fetched_at",
+            "payload_id",
+            F.from_json("body", SEARCH_SCHEMA)["total"].alias("total"),
+        )
         .groupBy("run_id", "source", "category")
-        .agg(F.min_by(F.struct("url", "body"), F.struct("fetched_at", "payload_id")).alias("p"))
+        .agg(F.min_by(F.struct("url", "total"), F.struct("fetched_at", "payload_id")).alias("p"))
     )
     src = F.broadcast(sources.select("source", "url_template", "page_size"))
-    total = F.from_json(F.col("p.body"), SEARCH_SCHEMA)["total"].try_cast("long")
+    total = F.col("p.total").try_cast("long")
     category_id = F.regexp_extract(F.col("p.url"), r"[?&]category=([^&#]*)", 1)
     planned = first.join(src, "source", "left").select(
         "run_id",

@@ -22,8 +22,19 @@ def read_payloads(spark: SparkSession, path: str, format: str = "parquet") -> Da
 
 
 def distinct_captures(payloads: DataFrame) -> DataFrame:
-    """One row per ``payload_id``: a redelivered capture is an exact copy."""
-    return payloads.dropDuplicates(["payload_id"])
+    """One row per ``payload_id``: a redelivered capture is an exact copy.
+
+    Copies are rare, so only they are shuffled: the repeated ids are found
+    from the id column alone, rows with a single delivery pass through
+    untouched, and only the repeated rows are deduplicated.  Page bodies of
+    single deliveries never cross the network.
+    """
+    repeated = (
+        payloads.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("payload_id")
+    )
+    single = payloads.join(repeated, "payload_id", "left_anti")
+    copies = payloads.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    return single.unionByName(copies)
 
 
 def scan_payloads(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
