@@ -77,8 +77,19 @@ def parse_price(c) -> Column:
 
 
 def whole_second(c) -> Column:
-    """A timestamp truncated to the second, without time zone shifts."""
-    return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
+    """A timestamp without time zone truncated to the second.
+
+    Built from its parts: ``date_trunc`` goes through the session time zone
+    and would move local times that a daylight-saving change skips.
+    """
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c))
+
+
+def whole_minute(c) -> Column:
+    """A timestamp without time zone truncated to the minute (no zone involved)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
 
 
 def parse_timestamp_text(c, fallback) -> Column:
@@ -87,7 +98,10 @@ def parse_timestamp_text(c, fallback) -> Column:
     Leading zeros are optional; a ``T`` separator or an impossible date
     takes the fallback.
     """
-    parsed = F.try_to_timestamp(_col(c), F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz")
+    fmt = F.lit("yyyy-M-d H:m:s")
+    # The zoned parser only tells valid text from invalid; the value comes
+    # from the zone-free parser, which would raise on invalid text.
+    parsed = F.when(F.try_to_timestamp(_col(c), fmt).isNotNull(), F.to_timestamp_ntz(_col(c), fmt))
     return F.coalesce(whole_second(parsed), whole_second(fallback))
 
 

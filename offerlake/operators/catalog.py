@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.text import whole_minute
 from offerlake.schemas import CATALOG, CATALOG_PRICE, PRICE_COLUMNS
 
 # Largest price the catalog's decimal(10,2) columns hold.
@@ -19,8 +20,6 @@ MAX_CATALOG_PRICE = 99_999_999.99
 REQUIRED = ["name", "url", "category", "brand", "timestamp", "spider_name"]
 # Arrival order of offers.
 ORDER = ["fetched_at", "payload_id", "tile_pos"]
-# Width of the time buckets that number new rows (see assign_ids).
-ID_BUCKET = "minute"
 
 
 def reject_rules() -> list:
@@ -88,8 +87,7 @@ def assign_ids(new: DataFrame, catalog: DataFrame) -> DataFrame:
     over the per-bucket counts, a table as small as the number of buckets in
     the batch's time span.
     """
-    bucket = F.date_trunc(ID_BUCKET, F.col("fetched_at"))
-    rows = new.withColumn("_bucket", bucket)
+    rows = new.withColumn("_bucket", whole_minute(F.col("fetched_at")))
     counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     start = next_id(catalog).scalar()
