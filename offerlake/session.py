@@ -83,11 +83,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A folder of its own under the shared root for one run of ``job``."""
-    path = f"{checkpoint_root(spark)}/offerlake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh path under the shared root for one run of ``job``.
+
+    Nothing is created here: Spark's writers create the folders they write,
+    on whatever file system the root names.
+    """
+    return f"{checkpoint_root(spark)}/offerlake/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str = "stage"):
