@@ -91,15 +91,18 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/offerlake/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", partition_by: tuple = ()):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where one expensive pass (parsing pages) feeds several branches of
     a plan.  The written table cuts the lineage and survives the loss of
     executors (a machine-local checkpoint would not); being columnar and
     compressed, later readers that need a few columns (page metadata) skip
-    the large ones (tile markup).
+    the large ones (tile markup).  With ``partition_by``, readers that filter
+    on those columns read only the matching folders.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    # Read with the written schema: partition values would otherwise get
+    # inferred types (a run id of digits would come back as a number).
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
