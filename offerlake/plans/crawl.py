@@ -37,9 +37,11 @@ def scan(payloads: DataFrame, keys=None) -> DataFrame:
     """Parse the HTML captures once and checkpoint the result.
 
     Page selection, tile reading, detail pages and menu links all read this
-    one result, so every page body is read and parsed once per job.
+    one result, so every page body is read and parsed once per job.  It is
+    partitioned by kind and layout, so each layout's reader opens only its
+    own folders.
     """
-    return materialize(layouts.scan_html(payloads, keys))
+    return materialize(layouts.scan_html(payloads, keys), "scan", partition_by=("kind", "layout"))
 
 
 def _usable_ids(scanned: DataFrame) -> DataFrame:
