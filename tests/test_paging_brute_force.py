@@ -204,3 +204,54 @@ def test_pages_that_yield_offers_match_plain_python(spark, data_dir, scale):
     got = {r.payload_id for r in q.union_sources(spark, folder).filter("layout <> 'api'").select("payload_id").distinct().collect()}
     assert len(expected) > 50
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_missing_pages_match_plain_python(spark, data_dir, scale):
+    from offerlake.operators.api import PLAN_API_FRONTIER_SQL
+    from oracle import duckdb_rows
+
+    folder = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    sources = con.sql(f"SELECT source, layout, url_template, page_size FROM read_parquet('{folder}/sources.parquet')").fetchall()
+    by_source = {s: (layout, template, size) for s, layout, template, size in sources}
+    seeds = con.sql(f"SELECT source, category FROM read_parquet('{folder}/seeds.parquet')").fetchall()
+    visits = con.sql(f"SELECT DISTINCT run_id, source FROM read_parquet('{folder}/payloads.parquet')").fetchall()
+    needed = set()
+    for run, source in visits:
+        for seed_source, category in seeds:
+            if seed_source == source and source in by_source:
+                _, template, size = by_source[source]
+                url = template.replace("{category}", category).replace("{start}", "0").replace("{page}", "1")
+                needed.add((run, source, url.replace("{size}", str(size)), "listing"))
+    api_source = next(s for s, (layout, _, _) in by_source.items() if layout == "api")
+    _, planned = duckdb_rows(folder, PLAN_API_FRONTIER_SQL)
+    needed |= {(run, api_source, url, "listing") for run, _, _, _, url in planned}
+
+    pages, templates, sizes = load(folder)
+    latest = {}
+    for p in sorted(pages, key=lambda p: (p[7], p[0])):
+        latest[(p[1], p[2], p[4], p[5])] = p
+    chains = defaultdict(dict)
+    for (run, source, category, page_no), p in latest.items():
+        if page_no is not None:
+            chains[(run, source, category)][page_no] = p
+    for (run, source, category), chain in chains.items():
+        no, last = 1, None
+        while no in chain and chain[no][8] > 0:
+            last = chain[no]
+            if last[3] != "collection" and not last[9]:
+                break
+            no += 1
+        if last is not None and last[9]:
+            needed.add((run, source, next_url(last, templates, sizes), "listing"))
+    tiles = q.union_sources(spark, folder).filter("layout IN ('collection', 'landing')").collect()
+    needed |= {(r.run_id, r.source, r.url, "detail") for r in tiles}
+
+    fetched = set(con.sql(f"SELECT DISTINCT run_id, url FROM read_parquet('{folder}/payloads.parquet') WHERE status = 200").fetchall())
+    expected = {}
+    for run, source, url, kind in sorted(needed, key=lambda n: (n[3], n[1] or "")):
+        if (run, url) not in fetched:
+            expected.setdefault((run, url), (source, kind))
+    got = {(r.run_id, r.url): (r.source, r.kind) for r in q.missing_pages(spark, folder).collect()}
+    assert got == expected
