@@ -3,8 +3,8 @@
 Each job chooses the pages its crawler would have read, extracts their tiles
 or hits, and normalizes them.  Duplicates across pages and runs stay: the
 catalog rules decide later which row wins.  HTML pages of a layout are parsed
-once; the parse result is checkpointed because page selection and tile
-reading both need it.
+once; the parse result is written as Parquet under the shared checkpoint
+folder because page selection and tile reading both need it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ JOB_KEYS = {
 
 
 def scan(payloads: DataFrame, keys=None) -> DataFrame:
-    """Parse the HTML captures once and checkpoint the result.
+    """Parse the HTML captures once and write the result under the shared folder.
 
     Page selection, tile reading, detail pages and menu links all read this
     one result, so every page body is read and parsed once per job.  It is
