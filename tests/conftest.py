@@ -50,3 +50,11 @@ def payload_rows(spark, rows):
     }
     full = [tuple({**defaults, **r}[f] for f in PAYLOADS.fieldNames()) for r in rows]
     return spark.createDataFrame(full, PAYLOADS)
+
+
+def pytest_runtest_setup(item):
+    """Cases on the odd-rows tables need that folder beside the scale folders."""
+    uses_odd = getattr(item, "callspec", None) is not None and item.callspec.params.get("scale") == "odd"
+    uses_odd = uses_odd or "odd" in item.name
+    if uses_odd and not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        pytest.skip("the odd-rows tables are not in TEST_DATA_DIR")

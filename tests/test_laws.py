@@ -3,6 +3,7 @@
 import random
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -28,12 +29,12 @@ def test_rerunning_the_daily_run_adds_nothing(spark, data_dir):
     assert len(first) > t.stored_offers.count()
 
 
-def test_audit_adds_up_per_run_and_source(spark, data_dir):
-    for scale in ("sf0.001", "odd"):
-        audit = q.load_audit(spark, f"{data_dir}/{scale}").collect()
-        assert audit
-        for r in audit:
-            assert r.offers == r.rejected + r.duplicates + r.already_stored + r.inserted
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_audit_adds_up_per_run_and_source(spark, data_dir, scale):
+    audit = q.load_audit(spark, f"{data_dir}/{scale}").collect()
+    assert audit
+    for r in audit:
+        assert r.offers == r.rejected + r.duplicates + r.already_stored + r.inserted
 
 
 def test_catalog_steps_do_not_depend_on_partitioning(spark, data_dir):
