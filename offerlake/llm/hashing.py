@@ -32,12 +32,12 @@ def powers(n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` of text each; a longer text gets a range of its own."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each; a longer text gets a range of its own."""
     ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), dtype=np.int64))
     start, done = 0, 0
     while start < len(ends):
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
         yield start, stop
         start, done = stop, int(ends[stop - 1])
 
