@@ -111,3 +111,9 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         joined = joined.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     dropped = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.when(F.col("_gone").isNull(), 0).otherwise(dropped).alias("n_dropped"))
+
+
+def without_templates(docs: DataFrame) -> DataFrame:
+    """The documents after :func:`drop_templates`, without those that lost all their text."""
+    left = drop_templates(docs).where("n_dropped = 0 or text <> ''")
+    return left.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -54,23 +54,18 @@ def _sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
 
 
 def draw(docs: DataFrame, weight: Column, seed: int = 0) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to every document.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; ``weight`` is a
-    positive column, where a larger value makes a document likelier to be
-    drawn.  ``taken`` is the number of words the mix takes from the document,
-    repeats counted: ``size`` times the number of copies.  Null texts have no
-    words.  Documents that would overshoot the budget are passed over for
-    later ones that fit, so a source misses its target by less than the
-    smallest document left in the last range.
+    """Add ``source_size``, ``target``, ``copies`` and ``taken`` to rows of ``doc_id``, ``source`` and ``size`` (in words).
+
+    ``weight`` is a positive column; a larger value makes a document likelier
+    to be drawn.  ``taken`` is the number of words the mix takes from the
+    document: ``size`` times the number of copies.  Documents that would
+    overshoot the budget are passed over for later ones that fit, so a source
+    misses its target by less than the smallest document left in the last
+    range.  Rows with the same ``doc_id`` are drawn together.
     """
     own = [F.col(f"`{c}`") for c in docs.columns]
-    sized = docs.select(
-        *own,
-        F.size(words(F.col("text"))).cast("long").alias("size"),
-        _sampling_key(F.col("doc_id"), weight, seed).alias("_key"),
-    )
-    narrow = materialize(sized.select("doc_id", "source", "size", "_key"), "mix-sizes")
+    sized = materialize(docs.withColumn("_key", _sampling_key(F.col("doc_id"), weight, seed)), "mix-sizes")
+    narrow = sized.select("doc_id", "source", "size", "_key")
     targets = materialize(source_targets(narrow), "mix-targets")
     plan = targets.select(
         F.col("source").alias("_source"),
@@ -115,11 +110,26 @@ def draw(docs: DataFrame, weight: Column, seed: int = 0) -> DataFrame:
     drawn = sized.join(final, F.col("source").eqNullSafe(F.col("_source")), "left")
     within = F.col("_end").isNull() | (at < F.col("_end")) | ((at == F.col("_end")) & F.array_contains("_picked", F.col("doc_id")))
     copies = F.col("_epochs") + F.when(within & (F.col("_left") > 0), 1).otherwise(0)
-    return drawn.select(*own, "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.cast("int").alias("copies"))
+    return drawn.select(
+        *own, "source_size", "target", copies.cast("int").alias("copies"), (F.col("size") * copies).cast("long").alias("taken")
+    )
+
 
+def mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Draw from documents, good ones first: weight 1 if labelled good, 1/4 if poor, 1/2 without a label.
 
-def quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``quality_weight``: 1 for good documents, 1/4 for poor ones, 1/2 without a label."""
+    Takes ``doc_id``, ``source`` and ``text`` (null: no words) and returns the
+    columns of :func:`draw`.  Only sizes are shuffled, never texts.
+    """
+    sizes = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
     weight = F.when(F.col("_quality") == 1, 1.0).when(F.col("_quality") == 0, 0.25).otherwise(0.5)
-    return docs.join(known, "doc_id", "left").withColumn("quality_weight", weight).drop("_quality")
+    return draw(sizes.join(known, "doc_id", "left"), weight).drop("_quality")
+
+
+def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken."""
+    copies = mix(docs, labels).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = materialize(copies, "mix-copies")
+    rows = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
