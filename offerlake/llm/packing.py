@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ WINDOW = 4096
 END_ID = 2
 BLOCK_BYTES = 4 << 20
 QUERY_TERMS = 24
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 K1, B = 1.2, 0.75
 
 
@@ -49,7 +51,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids with the end id after each text, each text's first id, word codes and each text's first word."""
@@ -58,13 +60,15 @@ class WordTokenizer:
         first_word = np.asarray(split.offsets, dtype=np.int64)
         codes = np.asarray(coded.indices, dtype=np.int64)
         vocabulary = coded.dictionary.to_pylist()
-        new = [w for w in vocabulary if w not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, new = {}, vocabulary
-        self.cache.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [self.cache[w] for w in vocabulary]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        ids = [self.cache.get(w) for w in vocabulary]
+        new = [i for i, known in enumerate(ids) if known is None]
+        encoded = self.tokenizer.encode_batch_fast([vocabulary[i] for i in new], add_special_tokens=False)
+        for i, found in zip(new, encoded):
+            ids[i] = array("I", found.ids).tobytes()
+            if len(self.cache) < CACHED_WORDS:
+                self.cache[vocabulary[i]] = ids[i]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         # One more entry, the end id, follows the words of every text.
         codes_end = np.insert(codes, first_word[1:], len(ids))
         sizes_end, flat = np.append(sizes, 1), np.append(flat, np.uint32(END_ID))
@@ -74,6 +78,12 @@ class WordTokenizer:
         return out, upto[first_word + np.arange(len(first_word))], codes, first_word
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer, and one cache, for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 class Shard:
     """A BM25 inverted index over one block of documents."""
 
@@ -181,7 +191,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         packer = Packer(TaskContext.get().partitionId() << 36)
 
         def rows() -> pa.RecordBatch:
