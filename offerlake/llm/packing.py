@@ -52,6 +52,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
+        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ",."}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids with the end id after each text, each text's first id, word codes and each text's first word."""
@@ -61,12 +62,16 @@ class WordTokenizer:
         codes = np.asarray(coded.indices, dtype=np.int64)
         vocabulary = coded.dictionary.to_pylist()
         ids = [self.cache.get(w) for w in vocabulary]
-        new = [i for i, known in enumerate(ids) if known is None]
-        encoded = self.tokenizer.encode_batch_fast([vocabulary[i] for i in new], add_special_tokens=False)
-        for i, found in zip(new, encoded):
-            ids[i] = array("I", found.ids).tobytes()
-            if len(self.cache) < CACHED_WORDS:
-                self.cache[vocabulary[i]] = ids[i]
+        # A comma or full stop after letters is a token of its own, so "word," needs no entry beside "word".
+        ends = {i: w[-1] for i, w in enumerate(vocabulary) if ids[i] is None and w[-1:] in self.marks and w[:-1].isalpha()}
+        new = [(i, w[:-1] if i in ends else w) for i, w in enumerate(vocabulary) if ids[i] is None]
+        missing = list(dict.fromkeys(w for _, w in new if w not in self.cache))
+        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        fresh = {w: array("I", found.ids).tobytes() for w, found in zip(missing, encoded)}
+        for i, w in new:
+            ids[i] = (fresh.get(w) or self.cache.get(w, b"")) + self.marks.get(ends.get(i), b"")
+        if len(self.cache) < CACHED_WORDS:
+            self.cache.update(fresh)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         # One more entry, the end id, follows the words of every text.
