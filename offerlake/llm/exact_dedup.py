@@ -1,11 +1,12 @@
 """Exact deduplication as a stream with lasting keyed state.
 
-Documents arrive as files.  A streaming aggregation keeps one entry per
-digest of the text without white space: how many documents had it, the
-identifier of the one that stays and the place of its text (file and row).
-The state lives on disk (RocksDB), never expires, and later files are matched
-against everything seen before.  Spark combines copies before the shuffle, so
-a text with millions of copies costs one state update per task.
+Documents arrive as files.  For each digest of a text without white space, the
+state keeps how many documents had it, the identifier of the one that stays
+and the place of its text (file and row).  The state is a table on shared
+storage that never expires: every batch of files adds its own entries, a
+replayed batch replaces them, and reading merges them by digest.  Copies are
+combined before each shuffle, so a text with millions of copies costs one
+entry per task.
 
 A digest alone does not prove equality: every document that shares one is
 compared in full with the text found at the kept entry's place.
@@ -21,9 +22,6 @@ from pyspark.sql import functions as F
 from offerlake.llm.common import squeezed, text_or_empty
 from offerlake.session import materialize, new_work_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
@@ -45,25 +43,16 @@ def update_index(spark: SparkSession, pattern: str, state: str, digest: Callable
     and ``first`` (the ``rank`` entry of the document that stays).
     """
     schema = spark.read.parquet(pattern).schema
-    stream = _rows(spark.readStream.schema(schema).parquet(pattern), digest)
-    index = stream.groupBy("digest").agg(F.count("*").alias("copies"), F.min("rank").alias("first"))
-    written: list[str] = []
-
-    def keep(batch: DataFrame, _batch_id: int) -> None:
-        path = new_work_dir(spark, "exact-index")
-        batch.write.parquet(path)
-        written.append(path)
-
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ROCKSDB)
-    try:
-        run = index.writeStream.outputMode("complete").option("checkpointLocation", state).foreachBatch(keep)
-        run.trigger(availableNow=True).start().awaitTermination()
-    finally:
-        spark.conf.unset(_STORE) if before is None else spark.conf.set(_STORE, before)
-    if not written:
-        return spark.createDataFrame([], index.schema)
-    return spark.read.schema(index.schema).parquet(written[-1])
+    stream = _rows(spark.readStream.schema(schema).parquet(pattern), digest).select("digest", "rank")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.groupBy("digest").agg(F.count("*").alias("copies"), F.min("rank").alias("first"))
+        entries.write.mode("overwrite").parquet(f"{state}/entries/batch={batch_id}")
+
+    run = stream.writeStream.option("checkpointLocation", f"{state}/progress").foreachBatch(add)
+    run.trigger(availableNow=True).start().awaitTermination()
+    entries = spark.read.parquet(f"{state}/entries")
+    return entries.groupBy("digest").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
 
 
 def deduplicate(spark: SparkSession, path: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
