@@ -117,7 +117,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = DISCL
         return near.limit(0).select("doc_id", F.array().cast(_SPANS).alias("term"))
     alone = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entities"))
     spoken = docs.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
-    spoken = spoken.join(joint.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("texts"))
+    spoken = spoken.groupBy("term").agg(F.count("*").alias("texts"))
     total = float(max(docs.count(), 2))
     given = F.least(F.col("both") / F.col("texts"), F.lit(1.0))
     prior = F.least(F.col("entities") / total, F.lit(0.5))
