@@ -49,8 +49,9 @@ def _vocabulary(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every byte trigram of the space-padded words, and each word's first one."""
-    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    padded = pc.binary_join_element_wise(space, words, space, nothing)
+    # Two spaces at the end, so that even an empty word has a trigram.
+    space, spaces, nothing = (pa.scalar(s, pa.large_string()) for s in (" ", "  ", ""))
+    padded = pc.binary_join_element_wise(space, words, spaces, nothing)
     bounds = np.frombuffer(padded.buffers()[1], np.int64)[: len(padded) + 1]
     data = np.frombuffer(padded.buffers()[2] or b"", np.uint8)[: bounds[-1]].astype(np.uint32)
     hashed = (data[:-2] * np.uint32(961) + data[1:-1]) * np.uint32(2654435761) + data[2:] * np.uint32(40503 * 977)

@@ -91,7 +91,8 @@ def scores() -> dict[str, Column]:
 def _log_gamma(x: Column) -> Column:
     """ln Gamma(x) for x >= 1: Stirling's series at x + 8, stepped back down."""
     y = x + 8.0
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * F.pow(y, F.lit(3.0)))
+    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    series = series + 1 / (1260 * F.pow(y, F.lit(5.0))) - 1 / (1680 * F.pow(y, F.lit(7.0)))
     below = x
     for k in range(1, 8):
         below = below * (x + float(k))
