@@ -46,7 +46,8 @@ def route_layout(links: DataFrame) -> DataFrame:
 
 def host_allowed(url, domain) -> F.Column:
     """Whether the URL's host equals ``domain`` or is a subdomain of it (any case)."""
-    host = F.lower(F.try_parse_url(url, F.lit("HOST")))
+    # A pattern, since the URL parser gives NULL for addresses with spaces or bars.
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#\\@]*@)?([^/?#\\:]*)", 1))
     dom = F.lower(domain)
     return F.coalesce((host == dom) | host.endswith(F.concat(F.lit("."), dom)), F.lit(False))
 

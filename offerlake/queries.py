@@ -367,14 +367,14 @@ def publish_offers(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     work = new_work_dir(spark, "publish")
     catalog_store.create_catalog(t.stored_offers, f"{work}/catalog")
-    return load.publish_offers(_offers(spark, folder, ()), f"{work}/history", f"{work}/catalog", "0")
+    return load.publish_offers(_offers(spark, folder, ()), f"{work}/history", f"{work}/catalog", batch_id="0")
 
 
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run over all sources; returns the catalog after it."""
     t = _t(spark, folder)
     out = new_work_dir(spark, "full_run")
-    return _catalog_cols(load.full_run(_offers(spark, folder), t.stored_offers, t.run_events, out))
+    return _catalog_cols(load.full_run(_offers(spark, folder), t.stored_offers, t.run_events, out, batch_id="0"))
 
 
 def write_run_summary(spark: SparkSession, folder: str) -> DataFrame:

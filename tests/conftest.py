@@ -1,11 +1,9 @@
 import os
 import tempfile
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
-from offerlake.schemas import PAYLOADS
 from offerlake.session import ship_package
 
 
@@ -32,26 +30,6 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-def payload_rows(spark, rows):
-    """Payload rows from dicts; unspecified columns get test defaults."""
-    defaults = {
-        "payload_id": 1,
-        "run_id": "r1",
-        "source": "s",
-        "layout": "grid",
-        "kind": "listing",
-        "category": "c",
-        "page_no": 1,
-        "url": "https://shop.example/list?page=1",
-        "status": 200,
-        "attempt": 1,
-        "fetched_at": datetime(2024, 7, 1, 10, 0, 0, 123456),
-        "body": "",
-    }
-    full = [tuple({**defaults, **r}[f] for f in PAYLOADS.fieldNames()) for r in rows]
-    return spark.createDataFrame(full, PAYLOADS)
-
-
 def pytest_runtest_setup(item):
     """Cases on the odd-rows tables need that folder beside the scale folders."""
     uses_odd = getattr(item, "callspec", None) is not None and item.callspec.params.get("scale") == "odd"

@@ -23,7 +23,7 @@ def test_rerunning_the_daily_run_adds_nothing(spark, data_dir):
     t = Tables(spark, folder)
     offers = crawl.all_offers(t.payloads, t.sources)
     out = tempfile.mkdtemp(prefix="daily-")
-    first = bag(load.full_run(offers, t.stored_offers, t.run_events, out))
+    first = bag(load.full_run(offers, t.stored_offers, t.run_events, out, batch_id="0"))
     second = bag(load.full_run(offers, t.stored_offers, t.run_events, out, batch_id="1"))
     assert first == second
     assert len(first) > t.stored_offers.count()

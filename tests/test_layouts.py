@@ -5,7 +5,7 @@ selectors read, plus odd markup real pages have (unclosed tags, scripts
 holding ``<`` and ``&&``, entities, unquoted attributes).
 """
 
-from conftest import payload_rows
+from payload_rows import payload_rows
 
 from offerlake.functions.html_split import Path, SplitSpec, Step, resolve_url, split_page
 from offerlake.operators import layouts

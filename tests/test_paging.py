@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from conftest import payload_rows
+from payload_rows import payload_rows
 from pyspark.sql import functions as F
 
 from offerlake.operators import api, discovery, paging
