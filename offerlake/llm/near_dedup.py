@@ -15,9 +15,11 @@ class.  The steps:
 3. *Rule out.*  A document that holds more than a quarter of its shingles
    alone among all candidates cannot reach the threshold with anyone.
 4. *Verify.*  In each band bucket, all others are compared with the member
-   that meets most candidates.  Members still in another class are then
-   compared with those bucket mates that their sizes and lone shingles leave
-   possible.  All comparisons use the full sets.
+   that meets most candidates, the hub.  Members still in another class are
+   then compared with those bucket mates that remain possible: two sets share
+   at most the smaller of their parts inside the hub, plus the smaller of
+   their parts outside it that are not lone.  All comparisons use the full
+   sets.
 """
 
 from __future__ import annotations
@@ -88,13 +90,13 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids whose full sets reach the threshold."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``both``, the number of shared shingles, and ``near``, whether the threshold is reached, for pairs ``(a, b)`` of set ids."""
     left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
-    both = F.size(F.array_intersect("s_a", "s_b"))
-    near = 100 * both >= THRESHOLD * (F.col("n_a") + F.col("n_b") - both)
-    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
+    both = F.size(F.array_intersect("s_a", "s_b")).cast("long")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), both.alias("both"))
+    return compared.select("a", "b", "both", (100 * F.col("both") >= THRESHOLD * (F.col("n") - F.col("both"))).alias("near"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -129,27 +131,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = materialize(members.join(able, "set_id"), "near-members")
     hubs = members.groupBy("key").agg(F.max(F.struct("meets", "set_id"))["set_id"].alias("hub"))
-    spokes = members.join(hubs, "key").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = materialize(_verified(spokes, sets), "near-links")
+    members = members.join(hubs, "key")
+    spokes = members.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+    spokes = materialize(_compared(spokes, sets), "near-spokes")
+    links = spokes.where("near").select("a", "b")
 
     linked = connected_components(links)
     own = F.coalesce("component", "set_id")
     members = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", own)
-    hubs = members.groupBy("key").agg(F.max(F.struct("meets", "set_id", "component"))["component"].alias("main"))
+    mains = members.where("set_id = hub").select("key", F.col("component").alias("main"))
+    inside = spokes.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.col("both").alias("inside"))
+    members = materialize(members.join(inside, ["set_id", "hub"]).join(mains, "key"), "near-spoke-members")
     size_class = lambda n: F.floor(F.log(n.cast("double")) / F.log(F.lit(1.05)))
     most = F.greatest(F.col("n") * 0.75, F.col("common") * (1 + 100 / THRESHOLD) - F.col("n"))
-    outside = members.join(hubs, "key").where("component <> main")
-    outside = outside.select(
+    facts = F.struct("set_id", "n", "inside", (F.col("common") - F.col("inside")).alias("outside"), "component")
+    apart = members.where("component <> main").select(
         "key",
         F.explode(F.sequence(size_class(F.greatest(F.col("n") * 0.75, F.lit(1.0))), size_class(F.greatest(most, F.lit(1.0))))).alias("class"),
-        F.struct("set_id", "n", "common", "component").alias("u"),
+        facts.alias("u"),
     )
-    others = members.select("key", size_class(F.col("n")).alias("class"), F.struct("set_id", "n", "common", "component").alias("x"))
-    shared_most = F.least("u.common", "x.common")
+    others = members.select("key", size_class(F.col("n")).alias("class"), facts.alias("x"))
+    shared_most = F.least("u.inside", "x.inside") + F.least("u.outside", "x.outside")
     possible = 100 * shared_most >= THRESHOLD * (F.col("u.n") + F.col("x.n") - shared_most)
-    rest = outside.join(others, ["key", "class"]).where((F.col("u.component") != F.col("x.component")) & possible)
+    rest = apart.join(others, ["key", "class"]).where((F.col("u.component") != F.col("x.component")) & possible)
     rest = rest.select(F.least("u.set_id", "x.set_id").alias("a"), F.greatest("u.set_id", "x.set_id").alias("b")).distinct()
-    more = materialize(_verified(rest, sets), "near-links")
+    more = materialize(_compared(rest, sets).where("near").select("a", "b"), "near-links")
     if not more.isEmpty():
         linked = connected_components(links.union(more))
 
