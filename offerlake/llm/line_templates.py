@@ -106,7 +106,8 @@ def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     lines = F.split(F.col("text"), "\n")
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
     left = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    joined = docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
+    # Places grow with the corpus, so they are never broadcast.
+    joined = docs.join(gone.hint("merge"), "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     dropped = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
