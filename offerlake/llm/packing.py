@@ -28,7 +28,7 @@ from offerlake.session import ship_package
 
 WINDOW = 4096
 END_ID = 2
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 12 << 20
 QUERY_TERMS = 24
 CACHED_WORDS = 600_000
 K1, B = 1.2, 0.75
@@ -61,15 +61,17 @@ class WordTokenizer:
         first_word = np.asarray(split.offsets, dtype=np.int64)
         codes = np.asarray(coded.indices, dtype=np.int64)
         vocabulary = coded.dictionary.to_pylist()
-        ids = [self.cache.get(w) for w in vocabulary]
+        ids = list(map(self.cache.get, vocabulary))
+        unknown = [i for i, found in enumerate(ids) if found is None]
         # A comma or full stop after letters is a token of its own, so "word," needs no entry beside "word".
-        ends = {i: w[-1] for i, w in enumerate(vocabulary) if ids[i] is None and w[-1:] in self.marks and w[:-1].isalpha()}
-        new = [(i, w[:-1] if i in ends else w) for i, w in enumerate(vocabulary) if ids[i] is None]
-        missing = list(dict.fromkeys(w for _, w in new if w not in self.cache))
+        marks = [w[-1] if w[-1:] in self.marks and w[:-1].isalpha() else "" for w in map(vocabulary.__getitem__, unknown)]
+        stems = [vocabulary[i][:-1] if mark else vocabulary[i] for i, mark in zip(unknown, marks)]
+        missing = list(set(stems) - self.cache.keys())
         encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
         fresh = {w: array("I", found.ids).tobytes() for w, found in zip(missing, encoded)}
-        for i, w in new:
-            ids[i] = (fresh.get(w) or self.cache.get(w, b"")) + self.marks.get(ends.get(i), b"")
+        for i, stem, mark in zip(unknown, stems, marks):
+            found = fresh[stem] if stem in fresh else self.cache[stem]
+            ids[i] = found + self.marks[mark] if mark else found
         if len(self.cache) < CACHED_WORDS:
             self.cache.update(fresh)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
