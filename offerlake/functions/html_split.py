@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from urllib.parse import quote, urljoin, urlsplit, urlunsplit
+from urllib.parse import quote
 
 # Elements that never have content in HTML.
 VOID_TAGS = frozenset(
@@ -215,43 +215,82 @@ def parse_html(html: str) -> _Node:
 # -- links -----------------------------------------------------------------------
 _STRIP = "".join(chr(c) for c in range(0x21))
 _PATH_SAFE = "!$&'()*+,;=:@/%-._~[]|^\\"
-_QUERY_SAFE = "!$&'()*+,;=:@/?%-._~[]|^\\`{}"
+_QUERY_SAFE = "!$&()*+,;=:@/?%-._~[]|^\\`{}"
 _FRAG_SAFE = "!$&'()*+,;=:@/?%-._~[]|^\\#{}"
+_OPAQUE_SAFE = _PATH_SAFE + " \"<>`{}"
+_SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(.*)", re.DOTALL)
+_DEFAULT_PORT = {"http": "80", "https": "443"}
+_SINGLE_DOT, _DOUBLE_DOT = {".", "%2e"}, {"..", ".%2e", "%2e.", "%2e%2e"}
+
+
+def _cut(url: str) -> tuple:
+    """Path, query and fragment; the last two with their mark, or empty."""
+    rest, hash_mark, fragment = url.partition("#")
+    path, query_mark, query = rest.partition("?")
+    return path, query_mark + query, hash_mark + fragment
+
+
+def _without_dots(path: str) -> str:
+    """The absolute path with its ``.`` and ``..`` segments applied."""
+    segments = path.split("/")[1:]
+    out: list = []
+    for segment in segments:
+        if segment.lower() in _DOUBLE_DOT:
+            del out[-1:]
+        elif segment.lower() not in _SINGLE_DOT:
+            out.append(segment)
+    if segments and segments[-1].lower() in _SINGLE_DOT | _DOUBLE_DOT:
+        out.append("")
+    return "/" + "/".join(out)
+
+
+def _host(authority: str, scheme: str) -> str:
+    user, at, host = authority.rpartition("@")
+    host = host.lower()
+    name, colon, port = host.rpartition(":")
+    if colon and (not port or port == _DEFAULT_PORT[scheme]):
+        host = name
+    return user + at + host
 
 
 def resolve_url(href: str | None, base: str | None) -> str | None:
     """Resolve a link target the way a browser serializes ``element.href``.
 
     Leading and trailing C0 controls and spaces are removed, tabs and newlines
-    dropped, the link resolved against the page URL, the host lowercased
-    and unsafe characters percent-encoded as UTF-8.
+    dropped, and the link is resolved against the page URL.  In web addresses
+    a backslash before the query counts as a slash, dot segments are applied,
+    the host is lowercased, a default port left out, and unsafe characters are
+    percent-encoded as UTF-8.  Other schemes (``mailto:``) keep their text.
+    A relative link on a page without a web address stays as it is.
     """
     if href is None:
         return None
     ref = href.strip(_STRIP).replace("\t", "").replace("\n", "").replace("\r", "")
-    try:
-        joined = urljoin(base or "", ref)
-        parts = urlsplit(joined)
-    except ValueError:
+    page = _SCHEME.fullmatch((base or "").strip(_STRIP))
+    scheme = page[1].lower() if page else ""
+    own = _SCHEME.fullmatch(ref)
+    if own and own[1].lower() not in _DEFAULT_PORT:
+        path, query, fragment = _cut(own[2])
+        return f"{own[1].lower()}:{quote(path, safe=_OPAQUE_SAFE)}{quote(query, safe=_QUERY_SAFE + chr(39))}{quote(fragment, safe=_FRAG_SAFE)}"
+    path, query, fragment = _cut(own[2] if own else ref)
+    path = path.replace("\\", "/")
+    if own and (own[1].lower() != scheme or path.startswith("//")):
+        scheme, path = own[1].lower(), "//" + path.lstrip("/")
+    elif scheme not in _DEFAULT_PORT:
         return ref
-    netloc = parts.netloc
-    if "@" in netloc:
-        user, _, host = netloc.rpartition("@")
-        netloc = user + "@" + host.lower()
+    if path.startswith("//"):
+        authority, slash, path = path.lstrip("/").partition("/")
+        path = slash + path
     else:
-        netloc = netloc.lower()
-    path = quote(parts.path, safe=_PATH_SAFE)
-    if parts.scheme in ("http", "https") and netloc and not path:
-        path = "/"
-    query = quote(parts.query, safe=_QUERY_SAFE)
-    fragment = quote(parts.fragment, safe=_FRAG_SAFE)
-    out = urlunsplit((parts.scheme, netloc, path, query, fragment))
-    # urlunsplit drops an empty query or fragment marker; keep what was written
-    if joined.endswith("?") and not parts.query and not parts.fragment:
-        out += "?"
-    if joined.endswith("#") and not parts.fragment:
-        out += "#"
-    return out
+        page_path, page_query, _ = _cut(page[2])
+        authority, slash, page_path = page_path.replace("\\", "/").lstrip("/").partition("/")
+        page_path = slash + page_path
+        if not path:
+            path, query = page_path, query or page_query
+        elif not path.startswith("/"):
+            path = (page_path.rpartition("/")[0]) + "/" + path
+    path = quote(_without_dots(path or "/"), safe=_PATH_SAFE)
+    return f"{scheme}://{_host(authority, scheme)}{path}{quote(query, safe=_QUERY_SAFE)}{quote(fragment, safe=_FRAG_SAFE)}"
 
 
 # -- serialization ---------------------------------------------------------------

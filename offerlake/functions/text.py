@@ -106,5 +106,14 @@ def parse_timestamp_text(c, fallback) -> Column:
 
 
 def normalize_timestamp(c, fallback=None) -> Column:
-    """Offer time in whole seconds: timestamps are truncated, text is parsed."""
-    return whole_second(_col(c)) if fallback is None else F.coalesce(whole_second(_col(c)), whole_second(fallback))
+    """Offer time in whole seconds: timestamps are truncated, text is parsed leniently.
+
+    Without a value, or for text that :func:`parse_timestamp_text` does not
+    accept, the fallback counts; without a fallback the result is NULL.
+    """
+    c = _col(c)
+    fallback = F.lit(None).cast("timestamp_ntz") if fallback is None else _col(fallback)
+    # The type is known when the plan is analyzed, so only one branch remains.
+    return F.when(F.typeof(c) == "string", parse_timestamp_text(c.cast("string"), fallback)).otherwise(
+        F.coalesce(whole_second(c.try_cast("timestamp_ntz")), whole_second(fallback))
+    )

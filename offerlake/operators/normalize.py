@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import clean_name, clean_text, clip_url, first_non_empty, parse_price, whole_second
+from offerlake.functions.text import clean_name, clean_text, clip_url, first_non_empty, normalize_timestamp, parse_price
 from offerlake.schemas import PRICE_COLUMNS
 
 # Default chain per offer field, as Column -> Column functions of the raw value.
@@ -63,7 +63,7 @@ def normalize_offers(raw: DataFrame, rules: dict | None = None, keep: tuple = ()
         *[fields[p] for p in PRICE_COLUMNS],
         fields["brand"],
         fields["code"],
-        whole_second(F.col("fetched_at")).alias("timestamp"),
+        normalize_timestamp(F.col("fetched_at")).alias("timestamp"),
         fields["spider_name"],
         "fetched_at",
         *keep,

@@ -142,6 +142,12 @@ def final_snapshot(page_info: DataFrame) -> DataFrame:
     )
 
 
+def latest_request_pages(page_info: DataFrame) -> DataFrame:
+    """The latest status-200 capture of each listing request."""
+    ok = page_info.filter(F.col("status") == 200)
+    return latest_per_request(ok, ["run_id", "source", "category", "page_no", "url"])
+
+
 def usable_listing_pages(page_info: DataFrame) -> DataFrame:
     """Listing captures whose tiles become offers, across all layouts.
 
@@ -151,8 +157,7 @@ def usable_listing_pages(page_info: DataFrame) -> DataFrame:
     chains, ``positional`` its final snapshot, and landing and API pages all
     count.
     """
-    ok = page_info.filter(F.col("status") == 200)
-    latest = latest_per_request(ok, ["run_id", "source", "category", "page_no", "url"])
+    latest = latest_request_pages(page_info)
     chained = trim_page_chain(latest).select("payload_id")
     snapshots = final_snapshot(latest).select("payload_id")
     direct = latest.filter(F.col("layout").isin("landing", "api")).select("payload_id")

@@ -14,6 +14,8 @@ PAGE_ROW = -1
 # Pages handled per output batch, whatever the session's Arrow batch size,
 # so the memory a Python worker holds stays bounded by a few dozen pages.
 PAGES_PER_BATCH = 64
+# Session setting: partitions to parse pages in.
+PARSE_PARTITIONS = "spark.offerlake.parsePartitions"
 
 TILE_FIELDS = [
     StructField("tile_pos", IntegerType(), True),
@@ -67,17 +69,14 @@ def _splitter(specs, body_col: str, url_col: str, keep: list, key_col: str | Non
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Give the Python step at least one partition per core.
+    """Spread the pages over as many partitions as the session asks for.
 
-    Large inputs already arrive in many file splits and are left alone (a
-    shuffle of page bodies would cost more than it saves).  A small input
-    read as a few row groups would otherwise parse on a few cores, so it is
-    spread round-robin over the cluster's default parallelism.
+    By default pages are parsed where their files are read.  Where few large
+    files leave cores idle, ``spark.offerlake.parsePartitions`` names the
+    number of partitions to deal the pages to, at the price of a shuffle.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return pages.repartition(int(partitions)) if partitions else pages
 
 
 def split_tiles(

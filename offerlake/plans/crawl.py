@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerlake.operators import api, layouts
 from offerlake.operators.enrich import enrich_from_details
 from offerlake.operators.normalize import normalize_offers
-from offerlake.operators.paging import latest_per_request, usable_listing_pages
+from offerlake.operators.paging import final_snapshot, latest_per_request, latest_request_pages, usable_listing_pages
 from offerlake.schemas import OFFER_COLUMNS, RAW_FIELDS
 from offerlake.session import materialize
 
@@ -33,6 +33,18 @@ JOB_KEYS = {
 }
 
 
+def without_passed_snapshots(payloads: DataFrame) -> DataFrame:
+    """Captures without the "load more" snapshots that a later one repeats.
+
+    Each snapshot holds all tiles of the earlier ones, and the crawl read one
+    per category.  Its choice needs no page body, so the others are not parsed.
+    """
+    is_snapshot = F.col("kind").eqNullSafe("listing") & F.col("layout").eqNullSafe("positional")
+    snapshots = payloads.filter(is_snapshot)
+    chosen = final_snapshot(latest_request_pages(snapshots.drop("body", "attempt"))).select("payload_id")
+    return payloads.filter(~is_snapshot).unionByName(snapshots.join(chosen, "payload_id", "left_semi"))
+
+
 def scan(payloads: DataFrame, keys=None) -> DataFrame:
     """Parse the HTML captures once and write the result under the shared folder.
 
@@ -41,6 +53,8 @@ def scan(payloads: DataFrame, keys=None) -> DataFrame:
     partitioned by kind and layout, so each layout's reader opens only its
     own folders.
     """
+    if keys is None or "listing:positional" in keys:
+        payloads = without_passed_snapshots(payloads)
     return materialize(layouts.scan_html(payloads, keys), "scan", partition_by=("kind", "layout"))
 
 

@@ -435,7 +435,7 @@ def plan_api_frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _page_info(spark: SparkSession, folder: str) -> DataFrame:
-    return frontier.html_page_info(_t(spark, folder).payloads)
+    return frontier.html_page_info(_t(spark, folder).payloads, paging.CHAINED)
 
 
 def plan_next_page(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,7 +450,7 @@ def trim_page_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The load-more snapshot each run read for each category."""
-    return paging.final_snapshot(_page_info(spark, folder))
+    return paging.final_snapshot(_t(spark, folder).payloads.filter(F.col("kind") == "listing").drop("body"))
 
 
 def usable_listing_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,21 +42,29 @@ def scan_payloads(spark: SparkSession, path: str, format: str = "parquet") -> Da
     return distinct_captures(read_payloads(spark, path, format))
 
 
-def read_loose_bodies(spark: SparkSession, files: str, manifest: DataFrame) -> DataFrame:
-    """Captures saved as loose HTML or JSON files, one file per capture.
+def _plain_path(uri):
+    """The decoded path of a file URI, without scheme and host."""
+    path = F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def read_loose_bodies(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Captures saved as loose HTML or JSON files under ``folder``, one file per capture.
 
     ``manifest`` holds the request context of each file: a ``file`` column with
-    the file's name (its last path segment) and the other payload columns
-    except ``body``.  Each file is read whole, byte for byte.
+    the file's path below ``folder`` (``day1/a b.html``) and the other payload
+    columns except ``body``.  Each file is read whole, byte for byte.
+
+    Nothing is left out: a manifest row without its file has a NULL body, and a
+    file without a manifest row has only its body and, as ``url``, its path.
     """
-    bodies = (
-        spark.read.text(files, wholetext=True)
-        .select(
-            F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
-            F.col("value").alias("body"),
-        )
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    start = len(root.rstrip("/")) + 2
+    bodies = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).select(
+        F.substring(_plain_path(F.input_file_name()), start, 2**31 - 1).alias("_path"), F.col("value").alias("body")
     )
+    joined = manifest.drop("body").join(bodies, F.col("file") == F.col("_path"), "full")
+    joined = joined.withColumn("url", F.when(F.col("file").isNull(), F.col("_path")).otherwise(F.col("url")))
     context = [c for c in PAYLOADS.fieldNames() if c != "body"]
-    return manifest.join(bodies, "file", "inner").select(
-        *[F.col(c).cast(PAYLOADS[c].dataType) for c in context], "body"
-    )
+    return joined.select(*[F.col(c).cast(PAYLOADS[c].dataType) for c in context], "body")

@@ -1,6 +1,8 @@
 """Catalog rules, loads and sinks on small offers built here."""
 
 import os
+import socket
+import subprocess
 import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -122,3 +124,13 @@ def test_a_second_writer_is_refused_while_the_lock_is_held(spark):
         else:
             raise AssertionError("second writer was not refused")
     assert catalog_store.append_catalog(offers(spark, [offer(1, 0, "u1")]), path, "x").count() == 1
+
+
+def test_the_lock_of_a_dead_writer_is_set_aside(spark):
+    path = f"{tempfile.mkdtemp(prefix='lock-')}/catalog"
+    catalog_store.create_catalog(empty_catalog(spark), path)
+    ended = subprocess.Popen(["true"])
+    ended.wait()
+    with open(f"{path}/{catalog_store.LOCK_NAME}", "w", encoding="utf-8") as lock:
+        lock.write(f"app {socket.gethostname()} {ended.pid} 2024-07-01T00:00:00")
+    assert catalog_store.append_catalog(offers(spark, [offer(1, 0, "u1")]), path, "x").count() == 1

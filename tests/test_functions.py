@@ -75,6 +75,15 @@ def test_parse_timestamp_text_is_lenient_about_zeros_only(spark):
     assert got == [datetime(2024, 7, 1, 1, 2, 3), datetime(2024, 7, 1, 9, 0, 0), datetime(2024, 7, 1, 9, 0, 0)]
 
 
+def test_normalize_timestamp_accepts_text_and_timestamps(spark):
+    fallback = datetime(2024, 7, 1, 9, 0, 0, 500000)
+    rows = [("2024-7-1 1:2:3", fallback), ("2024-07-01T10:00:00", fallback), ("2024-02-30 1:2:3", fallback), (None, fallback)]
+    df = spark.createDataFrame(rows, "v string, f timestamp_ntz")
+    got = [tuple(r) for r in df.select(text.normalize_timestamp("v", "f"), text.normalize_timestamp("v"), text.normalize_timestamp("f")).collect()]
+    parsed, whole = datetime(2024, 7, 1, 1, 2, 3), datetime(2024, 7, 1, 9)
+    assert got == [(parsed, parsed, whole)] + [(whole, None, whole)] * 3
+
+
 def test_whole_second_truncates_without_zone_shift(spark):
     got = one_col(spark, [datetime(2024, 7, 1, 23, 59, 59, 999999)], text.whole_second, "timestamp_ntz")
     assert got == [datetime(2024, 7, 1, 23, 59, 59)]

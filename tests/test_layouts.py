@@ -147,6 +147,25 @@ def test_resolve_url_like_a_browser():
     assert resolve_url("HTTP://UPPER.example/P", BASE) == "http://upper.example/P"
 
 
+def test_resolve_url_normalizes_web_addresses():
+    page = "https://shop.example/c/list?p=2#top"
+    expected = {
+        "a\\b": "https://shop.example/c/a/b",
+        "?q='x'\\y": "https://shop.example/c/list?q=%27x%27\\y",
+        "https://Shop.example:443/a/../b/./c": "https://shop.example/b/c",
+        "http://shop.example:8080": "http://shop.example:8080/",
+        "": "https://shop.example/c/list?p=2",
+        "#end": "https://shop.example/c/list?p=2#end",
+        "../../x/..": "https://shop.example/",
+        "x//y": "https://shop.example/c/x//y",
+        "mailto:a@b.example": "mailto:a@b.example",
+        "https:d": "https://shop.example/c/d",
+        "http:d": "http://d/",
+    }
+    assert {link: resolve_url(link, page) for link in expected} == expected
+    assert resolve_url(None, page) is None and resolve_url("a", None) == "a"
+
+
 def test_many_pages_per_partition_are_all_split(spark):
     n = 700
     rows = [{"payload_id": i, "layout": "grid", "body": page(GRID_TILE, GRID_TILE)} for i in range(n)]

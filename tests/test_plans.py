@@ -4,8 +4,11 @@ import os
 import tempfile
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from offerlake import queries as q
 from offerlake.operators import catalog, layouts
+from offerlake.plans import crawl
 from offerlake.sources.payloads import read_loose_bodies
 from offerlake.sources.tables import Tables
 
@@ -44,17 +47,31 @@ def test_ids_are_numbered_per_time_bucket_not_in_one_partition(spark, data_dir):
 def test_loose_files_are_read_whole(spark):
     folder = tempfile.mkdtemp(prefix="loose-")
     # Made-up page bodies, with a line break and trailing spaces to keep.
-    bodies = {"a.html": "<div>\n  one  </div>\n", "b.json": '{"total": 0, "hits": []}'}
+    bodies = {"a b+c%20.html": "<div>\n  one  </div>\n", "b.json": '{"total": 0, "hits": []}', "deep/extra.html": "<p>"}
+    os.mkdir(os.path.join(folder, "deep"))
     for name, body in bodies.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             fh.write(body)
     manifest = spark.createDataFrame(
         [
-            ("a.html", 1, "r", "s", "grid", "listing", "c", 1, "https://x.example/a", 200, 1, datetime(2024, 7, 1)),
+            ("a b+c%20.html", 1, "r", "s", "grid", "listing", "c", 1, "https://x.example/a", 200, 1, datetime(2024, 7, 1)),
             ("b.json", 2, "r", "s", "api", "listing", "c", 1, "https://x.example/b", 200, 1, datetime(2024, 7, 1)),
+            ("gone.html", 3, "r", "s", "api", "listing", "c", 1, "https://x.example/c", 200, 1, datetime(2024, 7, 1)),
         ],
         "file string, payload_id long, run_id string, source string, layout string, kind string, category string, "
         "page_no int, url string, status int, attempt int, fetched_at timestamp_ntz",
     )
     got = {r.payload_id: r.body for r in read_loose_bodies(spark, folder, manifest).collect()}
-    assert got == {1: bodies["a.html"], 2: bodies["b.json"]}
+    assert got == {1: bodies["a b+c%20.html"], 2: bodies["b.json"], 3: None, None: bodies["deep/extra.html"]}
+
+
+def test_final_snapshots_are_chosen_without_page_bodies(spark, data_dir):
+    plan = plan_of(q.final_snapshot(spark, f"{data_dir}/sf0.001"))
+    assert "MapInArrow" not in plan and "body" not in plan
+
+
+def test_only_final_snapshots_are_parsed(spark, data_dir):
+    payloads = Tables(spark, f"{data_dir}/sf0.001").payloads
+    parsed = crawl.without_passed_snapshots(payloads).filter("layout = 'positional' and kind = 'listing'")
+    per_category = parsed.groupBy("run_id", "category").agg(F.countDistinct("payload_id").alias("n"))
+    assert per_category.count() > 0 and per_category.filter("n > 1").count() == 0
