@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: The hash of every word with a digit, where those are merged.
+DIGITS = 1
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -66,7 +68,7 @@ def word_hashes(texts: pa.Array, merge_digits: bool = False) -> tuple[np.ndarray
     hashes = mix(np.add.reduceat(parts, starts - starts[0]))
     if merge_digits:
         digit = (data[starts[0] :] >= ord("0")) & (data[starts[0] :] <= ord("9"))
-        hashes[np.logical_or.reduceat(digit, starts - starts[0])] = 1
+        hashes[np.logical_or.reduceat(digit, starts - starts[0])] = DIGITS
     return hashes, np.searchsorted(starts, bounds)
 
 

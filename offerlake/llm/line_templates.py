@@ -4,7 +4,9 @@ Lines are sorted into a tree of fixed depth, as log parsers do: first by
 their number of words, then by their first three words, where words with
 digits count as variable.  In each leaf,
 
-- lines equal but for variable words share an *exact* template;
+- lines equal but for variable words share an *exact* template, if enough of
+  their words are constant; other lines, such as rows of numbers, count as
+  equal only if all their words are;
 - if most words at most places of a leaf agree, those constants form its
   *general* template, and lines that match enough of them belong to it.
 
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.hashing import mix, sequence_hashes, slices, word_hashes
+from offerlake.llm.hashing import DIGITS, mix, sequence_hashes, slices, word_hashes
 from offerlake.session import materialize, ship_package
 
 MIN_DOCS = 3
@@ -31,6 +33,9 @@ MIN_WORDS = 3
 LEADING = 3
 #: A leaf has a general template if this share of its places is constant, and a line matches it from the same share on.
 CONSTANT_SHARE = 0.7
+#: A line whose words with digits count as variable has so many others at least, and CONSTANT_SHARE of them.
+MIN_CONSTANT = 3
+
 
 def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -40,18 +45,24 @@ def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Itera
             bounds = np.asarray(lines.offsets, dtype=np.int64)
             hashes, first = word_hashes(lines.values, merge_digits=True)
             n = np.diff(first)
+            upto = np.concatenate([[0], np.cumsum(hashes != DIGITS)])
+            constant = upto[first[1:]] - upto[first[:-1]]
+            literal = (constant < MIN_CONSTANT) | (constant < CONSTANT_SHARE * n)
+            hashes[np.repeat(literal, n)] = word_hashes(lines.values.filter(pa.array(literal)))[0]
+            exact = sequence_hashes(hashes, first)
             owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
             place = np.arange(len(n)) - bounds[:-1][owner]
             leaf = n.astype(np.uint64)
             for j in range(LEADING):
                 leading = hashes[np.minimum(first[:-1] + j, max(len(hashes) - 1, 0))] if len(hashes) else leaf
                 leaf = mix(leaf * np.uint64(0x9E3779B97F4A7C15) + leading)
+            leaf = np.where(literal, exact, leaf)  # a leaf of its own, so no general template covers it
             enough = pa.array(n >= MIN_WORDS)
             columns = [
                 batch.column(0).slice(start, stop - start).take(pa.array(owner)),
                 pa.array(place.astype(np.int32)),
                 pa.array(leaf.view(np.int64)),
-                pa.array(sequence_hashes(hashes, first).view(np.int64)),
+                pa.array(exact.view(np.int64)),
             ]
             names = ["doc_id", "place", "leaf", "exact"]
             if with_tokens:
@@ -80,6 +91,7 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         exact.select("leaf", "exact", F.col("docs").alias("weight"), "first"), ["leaf", "exact"]
     )
     tokens = variants.select("leaf", "exact", "weight", "first", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
+    tokens = tokens.where(F.col("token") != DIGITS)
     seen = tokens.groupBy("leaf", "at", "token").agg(F.sum("weight").alias("seen"))
     constant = seen.join(mixed.select("leaf", "docs"), "leaf").where("2 * seen > docs").select("leaf", "at", "token")
     constant = materialize(constant, "template-constants")

@@ -112,6 +112,19 @@ def test_recurring_lines_stay_once(spark):
     assert got == {0: (texts[0], 0), **{i: (own[i] + "\n", 1) for i in (1, 2, 3)}, 4: (None, 0)}
 
 
+def lines_left(spark, texts):
+    out = line_templates.drop_templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r["text"] for r in out.orderBy("doc_id").collect()]
+
+
+def test_rows_of_numbers_are_no_template(spark):
+    rows = ["12.5 13.1 14.0", "2019 2020 2021", "7 8 9", "Reds 2 Blues 1", "Reds 0 Blues 4", "Reds 3 Blues 3"]
+    assert lines_left(spark, rows) == rows
+    assert lines_left(spark, ["1 2 3"] * 3) == ["1 2 3", "", ""]
+    dated = [f"All rights reserved by the owner {year}" for year in (2019, 2020, 2021)]
+    assert lines_left(spark, dated) == [dated[0], "", ""]
+
+
 def test_private_data_spans(spark):
     text = "é mail a.b@c.de or 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111, call +49 (30) 1234-567"
     found = private_data.find_private_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
