@@ -10,7 +10,8 @@ digits count as variable.  In each leaf,
 - if most words at most places of a leaf agree, those constants form its
   *general* template, and lines that match enough of them belong to it.
 
-A template found in ``min_docs`` documents or more is boilerplate.  The
+A template found in ``min_docs`` documents or more is boilerplate, and so is a
+long line whose exact template is found in two.  The
 document with the smallest id keeps it, so no content leaves the corpus
 altogether; the line goes from all others.
 """
@@ -30,6 +31,8 @@ from offerlake.session import materialize, ship_package
 
 MIN_DOCS = 3
 MIN_WORDS = 3
+#: Lines of so many words do not recur by chance: two documents are enough.
+LONG_WORDS = 50
 LEADING = 3
 #: A leaf has a general template if this share of its places is constant, and a line matches it from the same share on.
 CONSTANT_SHARE = 0.7
@@ -61,10 +64,11 @@ def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Itera
             columns = [
                 batch.column(0).slice(start, stop - start).take(pa.array(owner)),
                 pa.array(place.astype(np.int32)),
+                pa.array(n.astype(np.int32)),
                 pa.array(leaf.view(np.int64)),
                 pa.array(exact.view(np.int64)),
             ]
-            names = ["doc_id", "place", "leaf", "exact"]
+            names = ["doc_id", "place", "n", "leaf", "exact"]
             if with_tokens:
                 columns.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64))))
                 names.append("tokens")
@@ -72,8 +76,8 @@ def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Itera
 
 
 def _lines(docs: DataFrame, with_tokens: bool = False) -> DataFrame:
-    """``doc_id``, ``place``, ``leaf``, ``exact`` and perhaps ``tokens`` (word hashes) of every line with enough words."""
-    schema = "doc_id long, place int, leaf long, exact long" + ", tokens array<long>" * with_tokens
+    """``doc_id``, ``place``, ``n`` (words), ``leaf``, ``exact`` and perhaps ``tokens`` (word hashes) of every line with enough words."""
+    schema = "doc_id long, place int, n int, leaf long, exact long" + ", tokens array<long>" * with_tokens
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _line_batches(batches, with_tokens), schema)
 
 
@@ -81,12 +85,13 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id`` and ``place`` (from 0) of every line to drop."""
     ship_package(docs.sparkSession)
     lines = materialize(_lines(docs), "template-lines")
-    per_doc = lines.select("leaf", "exact", "doc_id").distinct()
-    exact = materialize(per_doc.groupBy("leaf", "exact").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first")), "template-exact")
+    per_doc = lines.select("leaf", "exact", "n", "doc_id").distinct()
+    exact = per_doc.groupBy("leaf", "exact").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"), F.min("n").alias("n"))
+    exact = materialize(exact, "template-exact")
 
     mixed = exact.groupBy("leaf").agg(F.count("*").alias("kinds"), F.sum("docs").alias("docs"))
     mixed = materialize(mixed.where((F.col("kinds") > 1) & (F.col("docs") >= min_docs)), "template-leaves")
-    variants = _lines(docs, with_tokens=True).join(mixed.select("leaf", "docs"), "leaf")
+    variants = _lines(docs, with_tokens=True).drop("n").join(mixed.select("leaf", "docs"), "leaf")
     variants = materialize(variants.dropDuplicates(["leaf", "exact"]), "template-variants").join(
         exact.select("leaf", "exact", F.col("docs").alias("weight"), "first"), ["leaf", "exact"]
     )
@@ -101,7 +106,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     groups = near.groupBy("leaf").agg(F.sum("weight").alias("docs"), F.min("first").alias("first"))
     general_hits = near.select("leaf", "exact").join(groups, "leaf")
 
-    hits = exact.unionByName(general_hits).where(F.col("docs") >= min_docs)
+    enough = F.when(F.col("n") >= LONG_WORDS, min(min_docs, 2)).otherwise(min_docs)
+    hits = exact.where(F.col("docs") >= enough).drop("n").unionByName(general_hits.where(F.col("docs") >= min_docs))
     hits = materialize(hits.groupBy("leaf", "exact").agg(F.min("first").alias("first")), "template-hits")
     return lines.join(hits, ["leaf", "exact"]).where("doc_id <> first").select("doc_id", "place")
 

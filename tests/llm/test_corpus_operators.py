@@ -125,6 +125,13 @@ def test_rows_of_numbers_are_no_template(spark):
     assert lines_left(spark, dated) == [dated[0], "", ""]
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    long = " ".join(f"word{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(50))
+    short = long.rsplit(" ", 1)[0]
+    assert lines_left(spark, [f"{long}\none", f"two\n{long}"]) == [f"{long}\none", "two"]
+    assert lines_left(spark, [short, short]) == [short, short]
+
+
 def test_private_data_spans(spark):
     text = "é mail a.b@c.de or 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111, call +49 (30) 1234-567"
     found = private_data.find_private_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
