@@ -7,8 +7,11 @@ digits count as variable.  In each leaf,
 - lines equal but for variable words share an *exact* template, if enough of
   their words are constant; other lines, such as rows of numbers, count as
   equal only if all their words are;
-- if most words at most places of a leaf agree, those constants form its
-  *general* template, and lines that match enough of them belong to it.
+- lines with the same frequent words at the same places share a *general*
+  template, if those constants make up most of the line.  What is frequent is
+  judged at several levels, since a name that stands in many lines is still a
+  variable in a template that stands in many more.  A leaf may hold any number
+  of general templates beside ordinary lines.
 
 A template found in ``min_docs`` documents or more is boilerplate, and so is a
 long line whose exact template is found in two.  The
@@ -34,7 +37,7 @@ MIN_WORDS = 3
 #: Lines of so many words do not recur by chance: two documents are enough.
 LONG_WORDS = 50
 LEADING = 3
-#: A leaf has a general template if this share of its places is constant, and a line matches it from the same share on.
+#: The share of a line's words that must be constants of its template.
 CONSTANT_SHARE = 0.7
 #: A line whose words with digits count as variable has so many others at least, and CONSTANT_SHARE of them.
 MIN_CONSTANT = 3
@@ -90,24 +93,36 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     exact = materialize(exact, "template-exact")
 
     mixed = exact.groupBy("leaf").agg(F.count("*").alias("kinds"), F.sum("docs").alias("docs"))
-    mixed = materialize(mixed.where((F.col("kinds") > 1) & (F.col("docs") >= min_docs)), "template-leaves")
-    variants = _lines(docs, with_tokens=True).drop("n").join(mixed.select("leaf", "docs"), "leaf")
+    mixed = materialize(mixed.where((F.col("kinds") > 1) & (F.col("docs") >= min_docs)).select("leaf"), "template-leaves")
+    variants = _lines(docs, with_tokens=True).drop("n").join(mixed, "leaf")
     variants = materialize(variants.dropDuplicates(["leaf", "exact"]), "template-variants").join(
         exact.select("leaf", "exact", F.col("docs").alias("weight"), "first"), ["leaf", "exact"]
     )
     tokens = variants.select("leaf", "exact", "weight", "first", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
     tokens = tokens.where(F.col("token") != DIGITS)
-    seen = tokens.groupBy("leaf", "at", "token").agg(F.sum("weight").alias("seen"))
-    constant = seen.join(mixed.select("leaf", "docs"), "leaf").where("2 * seen > docs").select("leaf", "at", "token")
-    constant = materialize(constant, "template-constants")
-    agree = tokens.join(constant, ["leaf", "at", "token"]).groupBy("leaf", "exact")
-    near = agree.agg(F.count("*").alias("same"), F.min("n").alias("n"), F.min("weight").alias("weight"), F.min("first").alias("first"))
-    near = near.where((F.col("same") > LEADING) & (F.col("same") >= CONSTANT_SHARE * F.col("n")))
-    groups = near.groupBy("leaf").agg(F.sum("weight").alias("docs"), F.min("first").alias("first"))
-    general_hits = near.select("leaf", "exact").join(groups, "leaf")
+    seen = tokens.groupBy("leaf", "at", "token").agg(F.sum("weight").alias("seen")).where(F.col("seen") >= min_docs)
+    # The level doubles: among a template's lines, few words but its constants reach the level of their number.
+    seen = materialize(seen.select("leaf", "at", "token", F.length(F.bin("seen")).alias("level")), "template-constants")
+    frequent = tokens.join(seen, ["leaf", "at", "token"]).groupBy("leaf", "exact").agg(
+        F.sort_array(F.collect_list(F.struct("at", "token", "level"))).alias("pairs"),
+        *[F.min(c).alias(c) for c in ("n", "weight", "first")],
+    )
+    at_levels = F.transform(F.array_distinct("pairs.level"), lambda v: F.filter("pairs", lambda p: p["level"] >= v))
+    constants = F.filter(at_levels, lambda c: (F.size(c) > LEADING) & (F.size(c) >= CONSTANT_SHARE * F.col("n")))
+    general = F.explode(F.transform(constants, lambda c: F.xxhash64(c))).alias("general")
+    near = materialize(frequent.select("leaf", "exact", "weight", "first", general), "template-general")
+    groups = near.groupBy("leaf", "general").agg(F.sum("weight").alias("sum"), F.max("weight").alias("most"), F.min("first").alias("first"))
+    groups = materialize(groups.where(F.col("sum") >= min_docs), "template-groups")
+    # A document may hold several lines of one template, so documents are counted unless one line alone has enough.
+    unsure = groups.where(F.col("most") < min_docs).join(near.select("leaf", "general", "exact"), ["leaf", "general"])
+    counted = lines.join(unsure.select("leaf", "exact", "general"), ["leaf", "exact"]).groupBy("leaf", "general")
+    counted = counted.agg(F.countDistinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs).select("leaf", "general")
+    found = groups.where(F.col("most") >= min_docs).select("leaf", "general").unionByName(counted)
+    found = found.join(groups.select("leaf", "general", "first"), ["leaf", "general"])
+    general_hits = near.select("leaf", "exact", "general").join(found, ["leaf", "general"]).select("leaf", "exact", "first")
 
     enough = F.when(F.col("n") >= LONG_WORDS, min(min_docs, 2)).otherwise(min_docs)
-    hits = exact.where(F.col("docs") >= enough).drop("n").unionByName(general_hits.where(F.col("docs") >= min_docs))
+    hits = exact.where(F.col("docs") >= enough).select("leaf", "exact", "first").unionByName(general_hits)
     hits = materialize(hits.groupBy("leaf", "exact").agg(F.min("first").alias("first")), "template-hits")
     return lines.join(hits, ["leaf", "exact"]).where("doc_id <> first").select("doc_id", "place")
 

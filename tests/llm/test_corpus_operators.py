@@ -132,6 +132,16 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert lines_left(spark, [short, short]) == [short, short]
 
 
+def test_one_leaf_holds_several_templates_and_ordinary_lines(spark):
+    names = ["ada", "bob", "cleo", "dan", "eve", "finn"]
+    lines = [f"please write to {n} before the end of this week" for n in names[:3]]
+    lines += [f"please write to the desk that {n} left in may" for n in names[3:]]
+    odd = [f"please write to {' '.join(f'{w}{n}' for w in 'pqrstuv')}" for n in names]
+    assert lines_left(spark, lines + odd) == [lines[0], "", "", lines[3], "", "", *odd]
+    # Several lines of one document do not make a template.
+    assert lines_left(spark, ["\n".join(lines[:3])]) == ["\n".join(lines[:3])]
+
+
 def test_private_data_spans(spark):
     text = "é mail a.b@c.de or 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111, call +49 (30) 1234-567"
     found = private_data.find_private_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
