@@ -30,8 +30,8 @@ RULES = {
 }
 RISK = 0.02
 ERROR = 0.05
-HOLDOUT_ROWS = 50_000
 MIN_WORDS = 50
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -167,32 +167,27 @@ def stratum(docs: DataFrame, column: str = "lang") -> Column:
     return F.coalesce(F.col(f"`{column}`"), F.lit(""))
 
 
-def holdout(docs: DataFrame, labels: DataFrame, rows: int = HOLDOUT_ROWS) -> DataFrame:
-    """Good labelled documents with statistics; at most about ``rows`` of them, chosen by a hash of their id.
-
-    That bound keeps the label side small enough to broadcast, so no text is
-    shuffled to find the labelled documents.
-    """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    share = min(1.0, rows / max(1, good.count()))
-    few = good.where(F.pmod(F.xxhash64("doc_id", F.lit("holdout")), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = docs.select("doc_id", "text", stratum(docs).alias("stratum")).join(F.broadcast(few), "doc_id", "left_semi")
-    return with_statistics(chosen).where(~base_failed())
-
-
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add the text statistics, ``base_failed`` and ``kept`` to every document.
 
     A document is kept if it passes the fixed rules and exceeds no certified
     cutoff of its stratum.  Strata without enough labelled documents have no
     certified cutoff and lose nothing beyond the fixed rules.  Null and empty
     texts have no words and fail.  ``docs`` needs ``doc_id``, ``text`` and
-    ``lang``; an empty table gives an empty result.
+    ``lang``; an empty table gives an empty result.  ``columns`` names the
+    columns of ``docs`` to return, ``doc_id`` among them; the default is all.
+
+    The statistics are written once.  All good labels are joined to them, so
+    no text is shuffled to find the labelled documents.
     """
-    cuts = materialize(certified_cutoffs(holdout(docs, labels)), "quality-cutoffs")
+    kept = [F.col(f"`{c}`") for c in columns or docs.columns]
+    measured = with_statistics(docs.withColumn("_own", stratum(docs))).select(*kept, "_own", *STATISTICS)
+    measured = materialize(measured, "quality-statistics")
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    labelled = measured.where(~base_failed()).select("doc_id", F.col("_own").alias("stratum"), *STATISTICS)
+    cuts = materialize(certified_cutoffs(labelled.join(good, "doc_id", "left_semi")), "quality-cutoffs")
     cuts = cuts.select(F.col("stratum").alias("_stratum"), *[F.col(r).alias(f"_cut_{r}") for r in RULES])
-    judged = with_statistics(docs).withColumn("_own", stratum(docs))
-    judged = judged.join(cuts, F.col("_own") == F.col("_stratum"), "left")
+    judged = measured.join(cuts, F.col("_own") == F.col("_stratum"), "left")
     passes = F.lit(True)
     for name, score in scores().items():
         passes = passes & F.coalesce(score <= F.col(f"_cut_{name}"), F.lit(True))

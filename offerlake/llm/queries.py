@@ -16,7 +16,7 @@ from offerlake.sources.tables import table_path
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the certified quality rules keep it."""
-    judged = quality.judge(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"))
+    judged = quality.judge(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"), ["doc_id"])
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *statistics, "base_failed", "kept")
 

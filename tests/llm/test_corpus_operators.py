@@ -64,6 +64,16 @@ def test_quality_keeps_columns_and_handles_no_rows(docs, labels):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def test_a_rare_language_is_judged_by_all_its_labels(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    lang = F.when(F.col("id") < 1500, "rare").otherwise("common")
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), lang.alias("lang"))
+    poor = spark.createDataFrame([(-1, text + " #" * 50, "rare")], docs.schema)
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    judged = quality.judge(docs.union(poor), labels)
+    assert [r["doc_id"] for r in judged.where("not kept").collect()] == [-1]
+
+
 def test_mix_meets_targets(docs, labels):
     out = mixing.mix(docs, labels).collect()
     assert len(out) == docs.count() and all(0 <= r["taken"] <= 3 * r["size"] for r in out)
