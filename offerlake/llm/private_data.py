@@ -1,15 +1,16 @@
-"""Find personal data, and the words around it that give it away.
+"""Find personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Masking those is not always enough: if a word of the context hardly occurs
-without one particular address, it still points to the person.  Each distinct
-value is a protected entity.  Over the whole corpus, a word near it discloses
+Masking those is not always enough: if a word hardly occurs in texts without
+one particular address, it still points to the person.  Each distinct value is
+a protected entity.  Over the whole corpus, a word of its texts discloses
 
     pmi(entity, word) / information(entity)
       = log(p(entity | word) / p(entity)) / -log p(entity)
 
 of the entity's identity.  Words at or above the disclosure threshold are
-found as well, next to the entity, and can be replaced by a general term.
+found as well, wherever they stand, also in texts without the entity, and can
+be replaced by a general term.
 
 Everything runs as DataFrame expressions.
 """
@@ -19,13 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import text_or_empty, words
+from offerlake.llm.common import text_or_empty
 from offerlake.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-#: Context on each side of an entity, in characters.
-REACH = 60
-#: Independent contexts in which a word must accompany the entity.
+#: Different texts in which a word must accompany the entity.
 MIN_SUPPORT = 3
 DISCLOSURE = 0.9
 
@@ -40,6 +39,9 @@ PATTERNS = {
 }
 #: A cheap test that a text may hold a match at all.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
+#: A word is a run of letters with their marks; terms have three characters or more.
+_NO_LETTER = r"[^\p{L}\p{M}]"
+MIN_LETTERS = 3
 _SPANS = "array<struct<value:string,start:int,end:int>>"
 
 
@@ -66,9 +68,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def spans_of(kind: str, text: Column) -> Column:
-    """All valid matches with their place in code points, from the text's pieces between the matches."""
-    between, found = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
+def _matches(pattern: Column, text: Column) -> Column:
+    """All matches with their place in code points, from the text's pieces between the matches."""
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, 0)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(acc: Column, x: Column) -> Column:
@@ -78,63 +80,77 @@ def spans_of(kind: str, text: Column) -> Column:
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
     pairs = F.transform(found, lambda m, i: F.struct(F.get(between, i).alias("0"), m.alias("1")))
-    spans = F.filter(F.aggregate(pairs, start, add, lambda acc: acc["spans"]), lambda s: _valid(kind, s["value"]))
+    return F.aggregate(pairs, start, add, lambda acc: acc["spans"])
+
+
+def spans_of(kind: str, text: Column) -> Column:
+    """All valid matches of one pattern."""
+    spans = F.filter(_matches(F.lit(PATTERNS[kind]), text), lambda s: _valid(kind, s["value"]))
     return F.when(text.rlike(_HINTS[kind]), spans).otherwise(F.array().cast(_SPANS))
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and one array of spans per pattern; a null text counts as empty."""
+    """``doc_id``, ``context`` (a hash of the text) and one array of spans per pattern; a null text counts as empty."""
     body = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
-    return body.select("doc_id", "text", *[spans_of(kind, F.col("text")).alias(kind) for kind in PATTERNS])
+    return body.select("doc_id", F.xxhash64("text").alias("context"), *[spans_of(kind, F.col("text")).alias(kind) for kind in PATTERNS])
+
+
+def _terms(text: Column) -> Column:
+    """The distinct words of a text, lower-cased, without those inside e-mail addresses."""
+    text = text_or_empty(text)
+    open_text = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.split(F.lower(open_text), _NO_LETTER + "+"))
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = DISCLOSURE, support: int = MIN_SUPPORT) -> DataFrame:
-    """``doc_id`` and ``term``, the spans of words near an entity that disclose it.
+    """``term``: every word that discloses an entity.
 
-    A word's context counts once however often it was copied.  Words that
-    stand in fewer than ``support`` contexts of an entity prove nothing.
+    Words that share fewer than ``support`` different texts with an entity
+    prove nothing, however often those texts were copied.
     """
-    every = F.array_union(F.array_union("email", "ip"), F.array_union("card", "phone"))
-    mentions = found.where(F.size(every) > 0).select("doc_id", "text", F.explode(every).alias("e"))
-    start, end = F.col("e.start"), F.col("e.end")
-    from_ = F.greatest(start - REACH, F.lit(0))
-    before = F.substring("text", from_ + 1, start - from_)
-    after = F.substring("text", end + 1, F.lit(REACH))
-    sides = F.array(F.struct(from_.alias("from"), before.alias("side")), F.struct(end.alias("from"), after.alias("side")))
-    entity = F.xxhash64("e.value")
-    near = mentions.select("doc_id", entity.alias("entity"), F.xxhash64(before, after).alias("context"), F.inline(sides))
-    # Words of letters only; the first and last of a side may be cut and are left out.
-    split = F.split("side", " ")
-    near = near.select("doc_id", "entity", "context", "from", F.posexplode(split).alias("i", "word"), split.alias("all"))
-    near = near.where((F.col("i") > 0) & (F.col("i") < F.size("all") - 1) & F.col("word").rlike(r"^\p{L}{3,}$"))
-    offset = F.col("from") + F.length(F.array_join(F.slice("all", 1, F.col("i")), " ")) + 1
-    near = near.select("doc_id", "entity", "context", F.lower("word").alias("term"), offset.alias("start"), F.length("word").alias("n"))
-    near = materialize(near, "private-contexts")
-
-    joint = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("both")).where(F.col("both") >= support)
-    joint = materialize(joint, "private-pairs")
+    values = F.array_distinct(F.concat(*[F.col(f"{kind}.value") for kind in PATTERNS]))
+    mentions = found.select("doc_id", "context", F.explode(values).alias("value"))
+    texts = mentions.groupBy(F.xxhash64("value").alias("entity"), "context").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    texts = materialize(texts, "private-texts")
+    alone = texts.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("entities")).where(F.col("texts") >= support)
+    alone = materialize(alone.select("entity", "entities"), "private-known")
+    # One document stands for all copies of its text.
+    known = texts.join(alone, "entity").groupBy("doc_id").agg(F.collect_list(F.struct("entity", "copies")).alias("known"))
+    near = docs.join(materialize(known, "private-contexts"), "doc_id").select("known", F.explode(_terms(F.col("text"))).alias("term"))
+    near = near.where(F.length("term") >= MIN_LETTERS).select("term", F.inline("known"))
+    joint = near.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+    joint = materialize(joint.where(F.col("texts") >= support).select("entity", "term", "both"), "private-pairs")
     if joint.isEmpty():
-        return near.limit(0).select("doc_id", F.array().cast(_SPANS).alias("term"))
-    alone = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entities"))
-    spoken = docs.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
-    spoken = spoken.groupBy("term").agg(F.count("*").alias("texts"))
+        return joint.select("term")
+    spoken = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("spoken"))
     total = float(max(docs.count(), 2))
-    given = F.least(F.col("both") / F.col("texts"), F.lit(1.0))
+    given = F.least(F.col("both") / F.col("spoken"), F.lit(1.0))
     prior = F.least(F.col("entities") / total, F.lit(0.5))
     told = joint.join(alone, "entity").join(spoken, "term").where(F.log(given / prior) / -F.log(prior) >= threshold)
-    told = materialize(told.select("entity", "term"), "private-told")
-    spans = near.join(told, ["entity", "term"]).select(
-        "doc_id", F.struct(F.col("term").alias("value"), "start", (F.col("start") + F.col("n")).alias("end")).alias("span")
-    )
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("term"))
+    return materialize(told.select("term").distinct(), "private-told")
+
+
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id`` and ``term``, the spans of all occurrences of the terms."""
+    spoken = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+    spoken = materialize(spoken.groupBy("doc_id").agg(F.collect_list("term").alias("terms")), "private-spoken")
+    one_of = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    return docs.join(spoken, "doc_id").select("doc_id", _matches(one_of, F.col("text")).alias("term"))
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and, per kind of KINDS, an array of spans (value, start, end) in order of their start."""
-    found = find_entities(docs).drop("text")
-    terms = materialize(disclosing_terms(find_entities(docs), docs), "private-terms")
-    found = found.join(terms, "doc_id", "left")
-    return found.withColumn("term", F.array_sort(F.coalesce("term", F.array().cast(_SPANS)), lambda a, b: a["start"] - b["start"]))
+    """``doc_id`` and, per kind of KINDS, an array of spans (value, start, end) in order of their start.
+
+    Terms inside other private data are not listed again.
+    """
+    found = materialize(find_entities(docs), "private-entities")
+    terms = disclosing_terms(found, docs)
+    if terms.isEmpty():
+        return found.select("doc_id", *PATTERNS, F.array().cast(_SPANS).alias("term"))
+    found = found.join(materialize(term_spans(docs, terms), "private-terms"), "doc_id", "left")
+    others = F.concat(*PATTERNS)
+    apart = F.filter("term", lambda t: ~F.exists(others, lambda o: (t["start"] < o["end"]) & (o["start"] < t["end"])))
+    return found.select("doc_id", *PATTERNS, F.coalesce(apart, F.array().cast(_SPANS)).alias("term"))
 
 
 def describe(kinds: list[str]) -> Column:

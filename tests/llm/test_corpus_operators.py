@@ -160,6 +160,16 @@ def test_private_data_spans(spark):
     assert not any(got[2].values())
 
 
+def test_disclosing_terms_are_found_everywhere(spark):
+    # The name and the address are made up for this test.
+    far = " ".join(["some words between"] * 10)
+    texts = [f"Zorblatt, {far} number {w} {far} zorb@mail.example" for w in ("one", "two", "six", "ten")]
+    texts += ["Ask (ZORBLATT) for it"] + [f"{far} number {w} one two six ten" for w in "abcdefghij" * 20]
+    found = private_data.find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["term"]] for r in found.collect()}
+    assert got == {i: ["Zorblatt"] if i < 4 else ["ZORBLATT"] if i == 4 else [] for i in range(len(texts))}
+
+
 def test_mixed_language_spans(spark):
     rng = random.Random(2)
     make = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
