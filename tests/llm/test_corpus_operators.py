@@ -217,3 +217,12 @@ def test_pages_without_article_lose_shared_runs(spark):
     pages += [(7, None, None), (8, "http://b.example", "<nav>x</nav><article><h1>A&amp;B</h1><p>c \n d<p>e</article><footer>f</footer>")]
     got = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {**{i: " ".join(f"w{i}x{j}" for j in range(9)) for i in range(3)}, 7: "", 8: "A&B\nc d\ne"}
+
+
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
+    notice = "<div>This shop is closed for the whole of next week</div>"
+    body = lambda i: " ".join(f"w{i}x{j}" for j in range(9))
+    pages = [(i, f"http://a.example/{i}", f"<body>{notice * (i in (0, 1, 2, 3000))}<p>{body(i)}</p>") for i in range(3001)]
+    pages.append((3001, "http://b.example/", f"<body>{notice}"))
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {**{i: body(i) for i in range(3001)}, 3001: "This shop is closed for the whole of next week"}
