@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import exact_dedup, gated_lm, language_id, line_templates, mixing, near_dedup, packing, page_text, private_data, quality
+from offerlake.llm import (
+    exact_dedup,
+    gated_lm,
+    language_id,
+    line_templates,
+    mixing,
+    near_dedup,
+    packing,
+    page_text,
+    private_data,
+    quality,
+    token_alignment,
+)
 from offerlake.llm.common import read_corpus
 from offerlake.sources.tables import table_path
 
@@ -79,3 +91,9 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing.pack(read_corpus(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' ids correspond in each document, with a digest of the groups."""
+    groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return token_alignment.align(read_corpus(spark, folder, "documents"), groups=groups).withColumnRenamed("groups", "groups_sha256")
