@@ -11,8 +11,9 @@ many documents link two ids tells which counterpart an id usually has.
    of the commonest pairs travel to every task, those of all others are joined.
 4. The results return to the documents by a digest of the text.
 
-The first tokenizer is a byte-level BPE of the ``tokenizers`` library, the
-second a ``sentencepiece`` model.
+The first tokenizer is a byte-level BPE of the ``tokenizers`` library that
+splits words by ``WORDS`` and numbers its tokens in the order of their merges;
+the second is a ``sentencepiece`` model.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ from offerlake.session import materialize, ship_package
 #: Pairs whose counts every task holds; a pair takes 16 bytes.
 COMMON_PAIRS = 1_000_000
 SLICE_BYTES = 1 << 19
+#: How the byte-level tokenizer splits a text before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Below this character both libraries agree on what is a letter, a digit and white space.
+SAME_CLASSES = "\u3000"
 
 
 def byte_of_character() -> dict[str, int]:
@@ -60,6 +66,7 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_file(path_a)
@@ -69,6 +76,15 @@ class Aligner:
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.vocabulary_a = Vocabulary([bytes(map(byte.get, n)) if all(c in byte for c in n) else n.encode() for n in names])
         self.vocabulary_b = Vocabulary([self._piece(i) for i in range(self.b.get_piece_size())])
+        special = set(self.a.get_added_tokens_decoder())
+        ranks = {piece: i for i, piece in enumerate(self.vocabulary_a.pieces) if i not in special}
+        self.fast_a = Encoding("merges", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_a(self, text: str) -> np.ndarray:
+        """Ids of the first tokenizer, by the faster of two libraries where both give the same."""
+        if not text or max(text) < SAME_CLASSES:
+            return self.fast_a.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        return np.asarray(self.a.encode(text, add_special_tokens=False).ids, np.int64)
 
     def _piece(self, i: int) -> bytes:
         if self.b.is_control(i) or self.b.is_unknown(i):
@@ -82,17 +98,17 @@ class Aligner:
         A text that one of the tokenizers does not reproduce byte for byte has no tokens.
         """
         full = [(" " + t).encode() for t in texts]
-        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        ids_b = self.b.encode(texts, num_threads=1)
+        ids_a, ids_b = [self.encode_a(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
         for i, text in enumerate(full):
-            if self.vocabulary_a.joined(ids_a[i]) != text or self.vocabulary_b.joined(ids_b[i]) != text:
-                ids_a[i], ids_b[i], full[i] = [], [], b""
+            if self.vocabulary_a.sizes[ids_a[i]].sum() != len(text) or self.vocabulary_b.joined(ids_b[i]) != text:
+                ids_a[i], ids_b[i], full[i] = ids_a[i][:0], [], b""
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
-        a, b = (np.fromiter((i for one in ids for i in one), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        a, b = np.concatenate(ids_a), np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
         ends_a, ends_b = np.cumsum(self.vocabulary_a.sizes[a]), np.cumsum(self.vocabulary_b.sizes[b])
         text_ends = np.cumsum(np.fromiter(map(len, full), np.int64, len(full)))
         # Between two neighbouring ends exactly one token of each side goes on, so each stretch is one link.
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        ends = ends[np.append(ends[1:] != ends[:-1], True)] if len(ends) else ends
         at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
         both = (ends_a[at_a] == ends) & (ends_b[at_b] == ends) if len(ends) else ends.astype(bool)
         owner = np.searchsorted(text_ends, ends)
