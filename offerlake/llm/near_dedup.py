@@ -16,10 +16,12 @@ class.  The steps:
    alone among all candidates cannot reach the threshold with anyone.
 4. *Verify.*  In each band bucket, all others are compared with the member
    that meets most candidates, the hub.  Members still in another class are
-   then compared with those bucket mates that remain possible: two sets share
-   at most the smaller of their parts inside the hub, plus the smaller of
-   their parts outside it that are not lone.  All comparisons use the full
-   sets.
+   then compared with those bucket mates that remain possible.  Which parts of
+   the hub a set lacks is kept as 256 bits: two sets that lack different parts
+   share little of the hub, and outside it they share at most the smaller of
+   their parts that are not lone.  So copies of one text that each changed
+   elsewhere are told apart without comparing them.  All comparisons use the
+   full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.components import connected_components
@@ -90,13 +92,30 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``both``, the number of shared shingles, and ``near``, whether the threshold is reached, for pairs ``(a, b)`` of set ids."""
+def _cells(shingles: Column) -> list[Column]:
+    """Four numbers whose 256 bits tell which cells the shingles fall into."""
+    one = F.lit(1).cast("long")
+    bit = lambda s: F.call_function("shiftleft", one, s.bitwiseAND(F.lit(63)))
+    word = lambda s: F.call_function("shiftright", s, F.lit(6)).bitwiseAND(F.lit(3))
+    in_word = lambda i: F.aggregate(F.filter(shingles, lambda s: word(s) == i), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseOR(bit(s)))
+    return [in_word(i).alias(f"lacks{i}") for i in range(4)]
+
+
+def _only_second(a: Column, b: Column) -> Column:
+    """How many cells lack something in ``b`` and nothing in ``a``."""
+    return sum((F.bit_count(b[f"lacks{i}"].bitwiseAND(F.bitwise_not(a[f"lacks{i}"]))) for i in range(4)), F.lit(0))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, *more: Column) -> DataFrame:
+    """``both``, the number of shared shingles, and ``near``, whether the threshold is reached, for pairs ``(a, b)`` of set ids.
+
+    ``more`` are columns made of the sets ``s_a`` and ``s_b``.
+    """
     left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
     both = F.size(F.array_intersect("s_a", "s_b")).cast("long")
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), both.alias("both"))
-    return compared.select("a", "b", "both", (100 * F.col("both") >= THRESHOLD * (F.col("n") - F.col("both"))).alias("near"))
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), both.alias("both"), *more)
+    return compared.withColumn("near", 100 * F.col("both") >= THRESHOLD * (F.col("n") - F.col("both"))).drop("n")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -133,25 +152,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = members.groupBy("key").agg(F.max(F.struct("meets", "set_id"))["set_id"].alias("hub"))
     members = members.join(hubs, "key")
     spokes = members.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    spokes = materialize(_compared(spokes, sets), "near-spokes")
+    spokes = materialize(_compared(spokes, sets, *_cells(F.array_except("s_b", "s_a"))), "near-spokes")
     links = spokes.where("near").select("a", "b")
 
     linked = connected_components(links)
     own = F.coalesce("component", "set_id")
     members = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", own)
     mains = members.where("set_id = hub").select("key", F.col("component").alias("main"))
-    inside = spokes.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.col("both").alias("inside"))
+    inside = spokes.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.col("both").alias("inside"), *[f"lacks{i}" for i in range(4)])
     members = materialize(members.join(inside, ["set_id", "hub"]).join(mains, "key"), "near-spoke-members")
     size_class = lambda n: F.floor(F.log(n.cast("double")) / F.log(F.lit(1.05)))
     most = F.greatest(F.col("n") * 0.75, F.col("common") * (1 + 100 / THRESHOLD) - F.col("n"))
-    facts = F.struct("set_id", "n", "inside", (F.col("common") - F.col("inside")).alias("outside"), "component")
+    outside = (F.col("common") - F.col("inside")).alias("outside")
+    facts = F.struct("set_id", "n", "inside", outside, "component", *[f"lacks{i}" for i in range(4)])
     apart = members.where("component <> main").select(
         "key",
         F.explode(F.sequence(size_class(F.greatest(F.col("n") * 0.75, F.lit(1.0))), size_class(F.greatest(most, F.lit(1.0))))).alias("class"),
         facts.alias("u"),
     )
     others = members.select("key", size_class(F.col("n")).alias("class"), facts.alias("x"))
-    shared_most = F.least("u.inside", "x.inside") + F.least("u.outside", "x.outside")
+    u, x = F.col("u"), F.col("x")
+    inside_most = F.least(u["inside"] - _only_second(u, x), x["inside"] - _only_second(x, u))
+    shared_most = inside_most + F.least("u.outside", "x.outside")
     possible = 100 * shared_most >= THRESHOLD * (F.col("u.n") + F.col("x.n") - shared_most)
     rest = apart.join(others, ["key", "class"]).where((F.col("u.component") != F.col("x.component")) & possible)
     rest = rest.select(F.least("u.set_id", "x.set_id").alias("a"), F.greatest("u.set_id", "x.set_id").alias("b")).distinct()
