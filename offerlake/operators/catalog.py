@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import whole_minute
 from offerlake.schemas import CATALOG, CATALOG_PRICE, PRICE_COLUMNS
+from offerlake.session import materialize
 
 # Largest price the catalog's decimal(10,2) columns hold.
 MAX_CATALOG_PRICE = 99_999_999.99
@@ -82,21 +82,22 @@ def next_id(catalog: DataFrame) -> DataFrame:
 def assign_ids(new: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dense ids in arrival order, starting after the largest stored id.
 
-    No global window: rows are numbered inside time buckets (one window
-    partition per bucket), and each bucket's offset comes from a running sum
-    over the per-bucket counts, a table as small as the number of buckets in
-    the batch's time span.
+    No global window: rows are sorted in ranges, one per task, and written with
+    their place; a range's first id follows from the counts of the ranges
+    before it, a table with one row per task.  Ranges are cut by quantiles of
+    the whole order, so a minute with most of the rows is spread as well.
     """
-    rows = new.withColumn("_bucket", whole_minute(F.col("fetched_at")))
-    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     start = next_id(catalog).scalar()
-    offsets = counts.select("_bucket", (F.coalesce(F.sum("_n").over(running), F.lit(0)) + start).alias("_base"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(*ORDER)
-    numbered = rows.withColumn("_rn", F.row_number().over(in_bucket))
-    return numbered.join(F.broadcast(offsets), "_bucket").withColumn(
-        "id", (F.col("_base") + F.col("_rn") - 1).cast("long")
-    ).drop("_bucket", "_rn", "_base")
+    ranged = new.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    # The id names the task in its upper bits and the place within it in the lower 33.
+    placed = materialize(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbering")
+    task = F.shiftright("_at", 33)
+    counts = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", (F.coalesce(F.sum("_n").over(running), F.lit(0)) + start).alias("_base"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = placed.withColumn("_task", task).join(F.broadcast(offsets), "_task")
+    return numbered.withColumn("id", (F.col("_base") + place).cast("long")).drop("_at", "_task", "_base")
 
 
 def to_catalog_rows(offers: DataFrame) -> DataFrame:

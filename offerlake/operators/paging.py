@@ -32,7 +32,10 @@ def latest_per_request(pages: DataFrame, keys: list) -> DataFrame:
 
 
 def category_token(url: Column, template: Column) -> Column:
-    """The ``{category}`` part of ``url`` under the source's URL template."""
+    """The ``{category}`` part of ``url`` if it fits the source's URL template, else empty text.
+
+    Digits stand for the template's numbers, and nothing may follow.
+    """
     pattern = F.concat(
         F.lit("^"),
         F.regexp_replace(
@@ -42,8 +45,9 @@ def category_token(url: Column, template: Column) -> Column:
                 "([^?#&]*)",
             ),
             r"\{(start|page|size)\}",
-            "[^&#]*",
+            "[0-9]+",
         ),
+        F.lit(r"\z"),
     )
     return F.call_function("regexp_extract", url, pattern, F.lit(1))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators import api, layouts
+from offerlake.operators.discovery import route_layout
 from offerlake.operators.enrich import enrich_from_details
 from offerlake.operators.normalize import normalize_offers
 from offerlake.operators.paging import final_snapshot, latest_per_request, latest_request_pages, usable_listing_pages
@@ -29,7 +30,7 @@ JOB_KEYS = {
     "tiered": ["listing:tiered"],
     "positional": ["listing:positional"],
     "simple": ["listing:simple", "menu:simple"],
-    "collection": ["listing:collection", "listing:landing", "detail:collection", "detail:landing"],
+    "collection": ["listing:collection", "listing:landing", "detail:collection", "detail:landing", "menu:collection"],
 }
 
 
@@ -79,7 +80,7 @@ def _layout_raw(scanned: DataFrame, layout: str, scope: str = "page", usable: Da
     return _once(layouts.read_tiles(tiles, layout, scope).select(*RAW_COLUMNS))
 
 
-def _latest_menu_links(payloads: DataFrame, scanned: DataFrame, layout: str) -> DataFrame:
+def latest_menu_links(payloads: DataFrame, scanned: DataFrame, layout: str) -> DataFrame:
     """Links of each run's latest status-200 menu of ``layout``."""
     menus = payloads.filter((F.col("status") == 200) & (F.col("kind") == "menu") & (F.col("layout") == layout))
     latest = latest_per_request(menus.select("run_id", "payload_id", "fetched_at"), ["run_id"])
@@ -123,7 +124,7 @@ def simple_raw(payloads: DataFrame, scanned: DataFrame | None = None, usable: Da
     """Tiles of categories linked from each run's latest home page."""
     scanned = scan(payloads, JOB_KEYS["simple"]) if scanned is None else scanned
     tiles = _layout_raw(scanned, "simple", usable=usable)
-    links = _latest_menu_links(payloads, scanned, "simple").select("run_id", F.col("name").alias("_linked")).distinct()
+    links = latest_menu_links(payloads, scanned, "simple").select("run_id", F.col("name").alias("_linked")).distinct()
     return tiles.join(
         links, (tiles["run_id"] == links["run_id"]) & (tiles["category"] == links["_linked"]), "left_semi"
     ).select(*RAW_COLUMNS)
@@ -132,12 +133,19 @@ def simple_raw(payloads: DataFrame, scanned: DataFrame | None = None, usable: Da
 def collection_landing_raw(
     payloads: DataFrame, scanned: DataFrame | None = None, usable: DataFrame | None = None
 ) -> DataFrame:
-    """Collection and landing tiles joined to the same run's detail pages."""
+    """Collection and landing tiles joined to the same run's detail pages.
+
+    Only pages of categories that the run's latest home page links count, each
+    in the layout its link leads to; without a home page there are none.
+    """
     scanned = scan(payloads, JOB_KEYS["collection"]) if scanned is None else scanned
     usable = _usable_ids(scanned) if usable is None else usable
     tiles = _layout_raw(scanned, "collection", usable=usable).unionByName(
         _layout_raw(scanned, "landing", usable=usable)
     )
+    links = route_layout(latest_menu_links(payloads, scanned, "collection").drop("layout"))
+    links = links.select("run_id", F.col("name").alias("category"), "layout").distinct()
+    tiles = tiles.join(links, ["run_id", "category", "layout"], "left_semi").select(*RAW_COLUMNS)
     return enrich_from_details(tiles, layouts.details_of(scanned)).select(*RAW_COLUMNS)
 
 

@@ -25,7 +25,7 @@ from offerlake.functions.urls import (
 )
 from offerlake.functions.xml import Field
 from offerlake.functions.xml import select_fields as read_tile_fields
-from offerlake.operators import api, catalog, discovery, layouts, paging, runs
+from offerlake.operators import api, catalog, discovery, history, layouts, paging, runs
 from offerlake.operators.enrich import enrich_from_details as enrich
 from offerlake.operators.normalize import normalize_offers as normalize
 from offerlake.operators.tiles import tile_rows
@@ -377,6 +377,25 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog_cols(load.full_run(_offers(spark, folder), t.stored_offers, t.run_events, out, batch_id="0"))
 
 
+def import_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of earlier daily CSV files, typed and written to the daily history."""
+    return load.import_history(_t(spark, folder).csv_history, f"{new_work_dir(spark, 'import')}/history", "0")
+
+
+def backfill_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the imported history adds to a copy of the stored catalog."""
+    t = _t(spark, folder)
+    path = f"{new_work_dir(spark, 'backfill')}/catalog"
+    catalog_store.create_catalog(t.stored_offers, path)
+    return _catalog_cols(load.backfill_catalog(history.import_history(t.csv_history), path, "backfill"))
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a product's list or sale price changed, over the imported and the new history."""
+    imported = history.import_history(_t(spark, folder).csv_history)
+    return history.price_changes(imported, _offers(spark, folder, ()))
+
+
 def write_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The run report written as one CSV per day, read back."""
     path = f"{new_work_dir(spark, 'run_summary')}/report"
@@ -476,6 +495,12 @@ def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return frontier.missing_pages(t.payloads, t.seeds, t.sources)
 
 
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages planned, fetched, usable, missing and given up, per run and source."""
+    t = _t(spark, folder)
+    return frontier.source_coverage(t.payloads, t.seeds, t.sources)
+
+
 # -- run report --------------------------------------------------------------------
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Elapsed seconds and error time per run and source."""

@@ -60,6 +60,12 @@ RUN_EVENTS = _struct(
     ("exit_code", IntegerType()),
 )
 
+#: Lines of daily CSV files as an earlier crawler wrote them.
+CSV_HISTORY = _struct(
+    ("line_id", LongType()),
+    *[(c, StringType()) for c in ["file", "brand", "category", "code", "name", "price", "price_benef", "price_sale", "spider_name", "timestamp", "url"]],
+)
+
 CATALOG_PRICE = DecimalType(10, 2)
 OFFER_PRICE = DecimalType(38, 0)
 
@@ -84,6 +90,7 @@ TABLE_SCHEMAS = {
     "frontier": FRONTIER,
     "run_events": RUN_EVENTS,
     "stored_offers": CATALOG,
+    "csv_history": CSV_HISTORY,
 }
 
 # Context a tile or hit inherits from its page.

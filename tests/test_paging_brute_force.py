@@ -216,12 +216,19 @@ def test_missing_pages_match_plain_python(spark, data_dir, scale):
     sources = con.sql(f"SELECT source, layout, url_template, page_size FROM read_parquet('{folder}/sources.parquet')").fetchall()
     by_source = {s: (layout, template, size) for s, layout, template, size in sources}
     seeds = con.sql(f"SELECT source, category FROM read_parquet('{folder}/seeds.parquet')").fetchall()
-    visits = con.sql(f"SELECT DISTINCT run_id, source FROM read_parquet('{folder}/payloads.parquet')").fetchall()
+    runs = con.sql(f"SELECT DISTINCT run_id FROM read_parquet('{folder}/payloads.parquet')").fetchall()
+    first_pages = set(
+        con.sql(
+            f"SELECT run_id, source, category FROM read_parquet('{folder}/payloads.parquet') WHERE status = 200 AND kind = 'listing' AND page_no = 1"
+        ).fetchall()
+    )
     needed = set()
-    for run, source in visits:
-        for seed_source, category in seeds:
-            if seed_source == source and source in by_source:
-                _, template, size = by_source[source]
+    for (run,) in runs:
+        for source, category in seeds:
+            if source in by_source:
+                layout, template, size = by_source[source]
+                if layout == "positional" and (run, source, category) in first_pages:
+                    continue
                 url = template.replace("{category}", category).replace("{start}", "0").replace("{page}", "1")
                 needed.add((run, source, url.replace("{size}", str(size)), "listing"))
     api_source = next(s for s, (layout, _, _) in by_source.items() if layout == "api")
@@ -246,7 +253,7 @@ def test_missing_pages_match_plain_python(spark, data_dir, scale):
         if last is not None and last[9]:
             needed.add((run, source, next_url(last, templates, sizes), "listing"))
     tiles = q.union_sources(spark, folder).filter("layout IN ('collection', 'landing')").collect()
-    needed |= {(r.run_id, r.source, r.url, "detail") for r in tiles}
+    needed |= {(r.run_id, r.source, r.url, "detail") for r in tiles if r.url != "No URL"}
 
     fetched = set(con.sql(f"SELECT DISTINCT run_id, url FROM read_parquet('{folder}/payloads.parquet') WHERE status = 200").fetchall())
     expected = {}
