@@ -1,7 +1,8 @@
-"""Vectorised hashing of words and word shingles for Arrow string columns."""
+"""Vectorised hashing of words and word shingles for Arrow string columns, and memory care for the tasks that do it."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,3 +105,11 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     new = np.ones(len(shingles), dtype=bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
     return shingles[new], np.searchsorted(owner[new], np.arange(n_texts + 1))
+
+
+def release_memory() -> None:
+    """Give freed memory back: a Python worker outlives its tasks, beside the JVM of its executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

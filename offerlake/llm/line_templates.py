@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.hashing import DIGITS, mix, sequence_hashes, slices, word_hashes
+from offerlake.llm.hashing import DIGITS, mix, release_memory, sequence_hashes, slices, word_hashes
 from offerlake.session import materialize, ship_package
 
 MIN_DOCS = 3
@@ -76,6 +76,7 @@ def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Itera
                 columns.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64))))
                 names.append("tokens")
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(enough)
+    release_memory()
 
 
 def _lines(docs: DataFrame, with_tokens: bool = False) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.components import connected_components
-from offerlake.llm.hashing import mix, shingle_sets, slices
+from offerlake.llm.hashing import mix, release_memory, shingle_sets, slices
 from offerlake.session import materialize, ship_package
 
 BINS = 128
@@ -90,6 +90,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ],
                 names=["doc_id", "set_id", "n", "shingles", "bands"],
             )
+    release_memory()
 
 
 def _cells(shingles: Column) -> list[Column]:
