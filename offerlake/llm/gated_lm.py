@@ -5,9 +5,10 @@ class of the next word, then the word within its class.  The most frequent
 words have places of their own; all others share one, and their chance within
 it follows their count in the whole corpus, so every text has a probability.
 
-The network is trained in numpy by truncated backpropagation on a bounded
-sample of the training documents.  Word counts, which decide the vocabulary,
-the output's starting point and the rare words' share, cover all of them.
+The network is trained in numpy by truncated backpropagation on all training
+documents, in rounds: every task trains from the shared weights on its own
+documents, and the results are averaged.  Word counts decide the vocabulary,
+the output's starting point and the rare words' share.
 When scoring, the state is carried from window to window until a document
 ends, so each word is predicted from the whole text before it.
 """
@@ -16,23 +17,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.hashing import slices, word_hashes
+from offerlake.llm.hashing import release_memory, slices, word_hashes
 from offerlake.session import materialize, ship_package
 
-#: Documents the network is fitted to, at most about so many, chosen by a hash of their id.
-SAMPLE_DOCS = 3_000
+#: Each round trains on its share of the documents, chosen by a hash of the text.
+ROUNDS = 3
 CLASSES, PER_CLASS, HIDDEN = 48, 48, 16
 #: Words whose counts every task holds; the counts of rarer words are joined.
 COMMON_WORDS = 200_000
-STREAMS, WINDOW = 64, 24
+WINDOW = 24
+#: Parallel streams of text: as many as leave UPDATES steps of learning, within these bounds.
+STREAMS, UPDATES = (32, 1024), 60
+#: Tokens that a task trains on at once.
+TRAIN_TOKENS = 2_000_000
 RATE = 0.02
+#: Parts in which weights are averaged, each by one task.
+WEIGHT_PARTS = 16
 #: The hash that stands for a text's end.
 END = np.uint64(2)
 
@@ -69,6 +76,7 @@ class GatedModel:
 
     log_counts: np.ndarray
     rng: np.random.Generator = field(default_factory=lambda: np.random.default_rng(3))
+    seen: dict = field(default_factory=dict)  # squared gradients so far
 
     def __post_init__(self) -> None:
         h, n = HIDDEN, CLASSES * PER_CLASS
@@ -83,6 +91,13 @@ class GatedModel:
             "bw": np.ascontiguousarray(np.log(mass).T).astype(np.float32),
         }
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def load(self, weights: np.ndarray) -> None:
+        bounds = np.cumsum([v.size for v in self.p.values()])[:-1]
+        self.p = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.p.items(), np.split(weights, bounds))}
+
     def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         h, x = HIDDEN, self.p["x"][word]
         gates = _sigmoid(x[:, : 2 * h] + state @ self.p["u"][:, : 2 * h])
@@ -123,10 +138,11 @@ class GatedModel:
 
     def train(self, words: np.ndarray, rate: float = RATE) -> None:
         """One pass of truncated backpropagation over ``words``, cut into parallel streams."""
-        steps = len(words) // STREAMS
-        streams = words[: steps * STREAMS].reshape(STREAMS, steps).T
-        state, h = np.zeros((STREAMS, HIDDEN), np.float32), HIDDEN
-        seen = {k: np.full_like(v, 1e-4) for k, v in self.p.items()}
+        n_streams = int(np.clip(len(words) // (WINDOW * UPDATES), *STREAMS))
+        steps = -(-len(words) // n_streams)
+        streams = np.resize(words, steps * n_streams).reshape(n_streams, steps).T  # the last one ends with words of the first
+        state, h = np.zeros((n_streams, HIDDEN), np.float32), HIDDEN
+        seen = self.seen = self.seen or {k: np.full_like(v, 1e-4) for k, v in self.p.items()}
         for start in range(0, steps - 1, WINDOW):
             block = streams[start : start + WINDOW + 1]
             trace, states = [], []
@@ -135,7 +151,7 @@ class GatedModel:
                 trace.append(kept)
                 states.append(state)
             _, back, grad = self.output(np.concatenate(states), block[1:].ravel(), learn=True)
-            back = back.reshape(len(states), STREAMS, h)
+            back = back.reshape(len(states), n_streams, h)
             grad["x"], grad["u"] = np.zeros_like(self.p["x"]), np.zeros_like(self.p["u"])
             carry = np.zeros_like(state)
             for (word, before, update, reset, held, new), from_output in zip(reversed(trace), reversed(back)):
@@ -148,7 +164,7 @@ class GatedModel:
                 grad["u"][:, 2 * h :] += held.T @ d_new
                 carry = carry * (1 - update) + d_held * reset + d_gates @ self.p["u"][:, : 2 * h].T
             for k, g in grad.items():
-                g = np.clip(g / STREAMS, -1, 1)
+                g = np.clip(g / n_streams, -1, 1)
                 seen[k] += g * g
                 self.p[k] -= rate * g / np.sqrt(seen[k])
 
@@ -200,8 +216,43 @@ class Scorer:
         return np.where(hit, self.common_counts[at], -1), np.where(hit, self.places[at], 0)
 
 
-def fit(docs: DataFrame, counts: DataFrame, sample: int = SAMPLE_DOCS) -> Scorer:
-    """Fit the network to a sample of ``docs``; ``counts`` holds the :func:`token_counts` of all of them."""
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each part of the weights, by the tokens they were trained on."""
+    sums, tokens = {}, {}
+    for batch in batches:
+        for part, n, value in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[part] = sums.get(part, 0) + n * np.frombuffer(value, np.float32).astype(np.float64)
+            tokens[part] = tokens.get(part, 0) + n
+    values = [(sums[p] / tokens[p]).astype(np.float32).tobytes() for p in sums]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(values, pa.binary())], names=["part", "value"])
+
+
+def train_round(docs: DataFrame, scorer: Scorer) -> None:
+    """Train on all of ``docs``, each task from the scorer's weights, and put the average in their place."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n, trained = [], 0, 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(scorer.lookup(token_hashes(batch.column(0))[0])[1])
+                n += len(held[-1])
+            if n and (batch is None or n >= TRAIN_TOKENS):
+                scorer.model.train(np.concatenate(held))
+                held, n, trained = [], 0, trained + n
+        if trained:
+            parts = [p.astype(np.float32).tobytes() for p in np.array_split(scorer.model.flat(), WEIGHT_PARTS)]
+            columns = [pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([trained] * WEIGHT_PARTS), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "n", "value"])
+        release_memory()
+
+    trained = docs.select("text").mapInArrow(train, "part int, n long, value binary")
+    found = trained.repartition(WEIGHT_PARTS, "part").mapInArrow(_averaged, "part int, value binary").collect()
+    if found:
+        scorer.model.load(np.concatenate([np.frombuffer(r["value"], np.float32) for r in sorted(found, key=lambda r: r["part"])]))
+
+
+def fit(docs: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Scorer:
+    """Fit the network to ``docs``; ``counts`` holds their :func:`token_counts`."""
     ship_package(docs.sparkSession)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).toPandas()
@@ -219,20 +270,8 @@ def fit(docs: DataFrame, counts: DataFrame, sample: int = SAMPLE_DOCS) -> Scorer
     scorer = Scorer(
         GatedModel(np.log(own)), hashes[order], n[order], places[order], int(places[hashes == END][0]), total, distinct, float(rare_n + rare_kinds + 1)
     )
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("network")), F.lit(1_000_000)) < int(share * 1_000_000))
-
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [scorer.lookup(token_hashes(pa.array(b["text"], pa.large_string()))[0])[1] for b in batches]
-        if parts:
-            scorer.model.train(np.concatenate(parts))
-        p = scorer.model.p
-        yield pd.DataFrame({"name": list(p), "value": [v.astype(np.float32).tobytes() for v in p.values()]})
-
-    # The sample is bounded, so one task holds it.
-    weights = chosen.select("doc_id", "text").repartition(1).sortWithinPartitions("doc_id", "text").mapInPandas(train, "name string, value binary")
-    for row in weights.collect():
-        scorer.model.p[row["name"]] = np.frombuffer(row["value"], np.float32).reshape(scorer.model.p[row["name"]].shape)
+    for turn in range(rounds):
+        train_round(docs.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(rounds)) == turn), scorer)
     return scorer
 
 
