@@ -64,8 +64,9 @@ def deduplicate(spark: SparkSession, path: str, digest: Callable[[Column], Colum
     ``digest`` may be replaced, even by one that collides: unequal texts with
     the same digest are told apart by their bytes.
     """
-    # A pattern rather than a path: a stream takes a single file only that way.
-    index = update_index(spark, f"{path}*", new_work_dir(spark, "exact-state"), digest)
+    # A pattern that matches this name alone: a stream takes a single file only that way.
+    path = path.rstrip("/")
+    index = update_index(spark, f"{path[:-1]}[{path[-1]}]", new_work_dir(spark, "exact-state"), digest)
     docs = _rows(spark.read.parquet(path), digest)
     shared = index.where("copies > 1")
     originals = docs.join(

@@ -138,7 +138,7 @@ def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float = SWITC
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), "left")  # texts longer than the step
     total = np.zeros((len(order), scores.shape[1]), np.float32)
-    came_from = np.zeros(len(scores), np.int8)  # the best language so far, for those who switch
+    came_from = np.zeros(len(scores), np.int16)  # the best language so far, for those who switch
     stayed = np.ones(scores.shape, dtype=bool)
     for i in range(steps):
         k = active[i]
@@ -150,7 +150,7 @@ def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float = SWITC
             now = np.maximum(now, switched)
         now = now + scores[at]
         total[:k] = now - now.max(axis=1, keepdims=True)
-    out = np.zeros(len(scores), np.int8)
+    out = np.zeros(len(scores), np.int16)
     state = total.argmax(axis=1)
     for i in range(steps - 1, -1, -1):
         at = starts[: active[i]] + i
@@ -180,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 n = stop - start
                 if model is None:
                     letters[:] = False
-                    path, names = np.zeros(len(codes), np.int8), [UNKNOWN]
+                    path, names = np.zeros(len(codes), np.int16), [UNKNOWN]
                 else:
                     path, names = best_languages(model.word_scores(words)[codes], first), model.languages
                 owner = np.repeat(np.arange(n), np.diff(first))
