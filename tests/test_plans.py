@@ -38,10 +38,11 @@ def test_one_python_pass_per_html_scan(spark, data_dir):
     assert sum(plan.count(node) for node in ("MapInArrow", "PythonMapInArrow")) == 1
 
 
-def test_ids_are_numbered_per_time_bucket_not_in_one_partition(spark, data_dir):
+def test_ids_are_numbered_in_ranges_not_in_one_partition(spark, data_dir):
     offers = q._offers(spark, f"{data_dir}/sf0.001", ())
     plan = plan_of(catalog.assign_ids(catalog.valid_offers(offers), Tables(spark, f"{data_dir}/sf0.001").stored_offers))
-    assert "hashpartitioning(_bucket" in plan
+    # Rows are sorted in ranges and written; only the counts of the ranges meet in one task.
+    assert "/numbering/" in plan and "row_number" not in plan
 
 
 def test_loose_files_are_read_whole(spark):
