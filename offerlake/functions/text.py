@@ -76,6 +76,15 @@ def parse_price(c) -> Column:
     )
 
 
+def parse_decimal_price(c) -> Column:
+    """As :func:`parse_price`, but ``12990.0`` or ``12990.50`` is an amount with decimals, which are cut off.
+
+    Only plain digits, a period and one or two digits are read so; ``$12.990`` stays 12990.
+    """
+    c = _col(c)
+    return parse_price(F.regexp_replace(c, r"\A([0-9]+)\.[0-9]{1,2}\z", "$1"))
+
+
 def whole_second(c) -> Column:
     """A timestamp without time zone truncated to the second.
 

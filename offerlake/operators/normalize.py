@@ -14,7 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import clean_name, clean_text, clip_url, first_non_empty, normalize_timestamp, parse_price
+from offerlake.functions.text import (
+    clean_name,
+    clean_text,
+    clip_url,
+    first_non_empty,
+    normalize_timestamp,
+    parse_decimal_price,
+    parse_price,
+)
 from offerlake.schemas import PRICE_COLUMNS
 
 # Default chain per offer field, as Column -> Column functions of the raw value.
@@ -30,6 +38,13 @@ DEFAULT_RULES: dict = {
     "price_benef": parse_price,
 }
 
+# Rules for storefronts that write prices with decimals and names with decimal
+# commas: 12990.0 stays 12990, and "Gel 2,5%" keeps its comma.
+DECIMAL_RULES: dict = {
+    "name": lambda c: clean_text(first_non_empty(c)),
+    **{price: parse_decimal_price for price in PRICE_COLUMNS},
+}
+
 # Where each offer field comes from in a raw offer with its page context.
 FIELD_SOURCES = {
     "name": "name",

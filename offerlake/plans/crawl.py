@@ -149,42 +149,45 @@ def collection_landing_raw(
     return enrich_from_details(tiles, layouts.details_of(scanned)).select(*RAW_COLUMNS)
 
 
-def offers_of(raw: DataFrame, keep: tuple = ()) -> DataFrame:
-    """Normalized offer columns (plus ``fetched_at`` and ``keep``)."""
-    return normalize_offers(raw, keep=keep).select(*OFFER_COLUMNS, "fetched_at", *keep)
+def offers_of(raw: DataFrame, keep: tuple = (), rules: dict | None = None) -> DataFrame:
+    """Normalized offer columns (plus ``fetched_at`` and ``keep``).
+
+    ``rules`` replace the built-in cleaning of the fields they name, here and in every job below.
+    """
+    return normalize_offers(raw, rules, keep).select(*OFFER_COLUMNS, "fetched_at", *keep)
 
 
-def crawl_api_source(payloads: DataFrame, sources: DataFrame, keep: tuple = ()) -> DataFrame:
-    return offers_of(api_raw(payloads, sources), keep)
+def crawl_api_source(payloads: DataFrame, sources: DataFrame, keep: tuple = (), rules: dict | None = None) -> DataFrame:
+    return offers_of(api_raw(payloads, sources), keep, rules)
 
 
-def crawl_grid_source(payloads: DataFrame, keep: tuple = ()) -> DataFrame:
-    return offers_of(grid_raw(payloads), keep)
+def crawl_grid_source(payloads: DataFrame, keep: tuple = (), rules: dict | None = None) -> DataFrame:
+    return offers_of(grid_raw(payloads), keep, rules)
 
 
-def crawl_tiered_source(payloads: DataFrame, keep: tuple = ()) -> DataFrame:
-    return offers_of(tiered_raw(payloads), keep)
+def crawl_tiered_source(payloads: DataFrame, keep: tuple = (), rules: dict | None = None) -> DataFrame:
+    return offers_of(tiered_raw(payloads), keep, rules)
 
 
-def crawl_positional_source(payloads: DataFrame, keep: tuple = (), scope: str = "page") -> DataFrame:
-    return offers_of(positional_raw(payloads, scope), keep)
+def crawl_positional_source(payloads: DataFrame, keep: tuple = (), scope: str = "page", rules: dict | None = None) -> DataFrame:
+    return offers_of(positional_raw(payloads, scope), keep, rules)
 
 
-def crawl_simple_source(payloads: DataFrame, keep: tuple = ()) -> DataFrame:
-    return offers_of(simple_raw(payloads), keep)
+def crawl_simple_source(payloads: DataFrame, keep: tuple = (), rules: dict | None = None) -> DataFrame:
+    return offers_of(simple_raw(payloads), keep, rules)
 
 
-def crawl_collection_landing_source(payloads: DataFrame, keep: tuple = ()) -> DataFrame:
-    return offers_of(collection_landing_raw(payloads), keep)
+def crawl_collection_landing_source(payloads: DataFrame, keep: tuple = (), rules: dict | None = None) -> DataFrame:
+    return offers_of(collection_landing_raw(payloads), keep, rules)
 
 
-def union_sources(payloads: DataFrame, sources: DataFrame) -> DataFrame:
+def union_sources(payloads: DataFrame, sources: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
     """Raw offers of every layout with their page context, duplicates kept.
 
     All HTML captures are parsed in one pass and page selection runs once
-    over every layout's pages.
+    over every layout's pages.  ``scanned`` is an earlier :func:`scan` to read instead.
     """
-    scanned = scan(payloads)
+    scanned = scan(payloads) if scanned is None else scanned
     usable = materialize(_usable_ids(scanned))
     parts = [
         api_raw(payloads, sources),
@@ -200,6 +203,6 @@ def union_sources(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     return out
 
 
-def all_offers(payloads: DataFrame, sources: DataFrame, keep: tuple = ("run_id",)) -> DataFrame:
-    """Normalized offers of all six storefront jobs."""
-    return offers_of(union_sources(payloads, sources), keep)
+def all_offers(payloads: DataFrame, sources: DataFrame, keep: tuple = ("run_id",), rules: dict | None = None) -> DataFrame:
+    """Normalized offers of all six storefront jobs, the input of the daily run."""
+    return offers_of(union_sources(payloads, sources), keep, rules)

@@ -25,13 +25,13 @@ from offerlake.functions.urls import (
 )
 from offerlake.functions.xml import Field
 from offerlake.functions.xml import select_fields as read_tile_fields
-from offerlake.operators import api, catalog, discovery, history, layouts, paging, runs
+from offerlake.operators import api, catalog, discovery, history, layouts, paging, price_checks, runs, shopping
 from offerlake.operators.enrich import enrich_from_details as enrich
-from offerlake.operators.normalize import normalize_offers as normalize
+from offerlake.operators.normalize import DECIMAL_RULES, normalize_offers as normalize
 from offerlake.operators.tiles import tile_rows
 from offerlake.plans import crawl, frontier, load
 from offerlake.schemas import CATALOG, HISTORY_COLUMNS, OFFER_COLUMNS, RAW_FIELDS
-from offerlake.session import new_work_dir
+from offerlake.session import materialize, new_work_dir
 from offerlake.sinks import catalog_store
 from offerlake.sinks.history import read_history, write_daily_csv as write_history
 from offerlake.sinks.reports import read_run_report, write_quarantine, write_run_report
@@ -396,6 +396,60 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.price_changes(imported, _offers(spark, folder, ()))
 
 
+def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """When products vanished from their storefront, for how many crawls, and whether they came back."""
+    imported = history.import_history(_t(spark, folder).csv_history, keep=("file",))
+    return history.listing_gaps(imported, _offers(spark, folder))
+
+
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    imported = history.import_history(_t(spark, folder).csv_history)
+    return history.daily_offers(imported, _offers(spark, folder, ()))
+
+
+def suspect_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices of the history at least twice the usual one of their product: probably misread."""
+    return price_checks.suspect_prices(_daily(spark, folder))
+
+
+def verify_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each advertised reduction beats the lowest price of the 30 days before it."""
+    return price_checks.verify_discounts(_daily(spark, folder))
+
+
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices develop at each storefront from month to month, on the same products."""
+    return price_checks.price_index(_daily(spark, folder))
+
+
+def current_benefits(spark: SparkSession, folder: str) -> DataFrame:
+    """Products now offered below their regular price, and how much a customer saves."""
+    return shopping.current_benefits(_offers(spark, folder, ()))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each medicine, what every storefront asks for it now and which is cheapest."""
+    return shopping.compare_sources(materialize(_offers(spark, folder), "offers"))
+
+
+def custom_rules_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of all storefronts under own cleaning rules: decimal prices and decimal commas are kept."""
+    t = _t(spark, folder)
+    return crawl.all_offers(t.payloads, t.sources, (), DECIMAL_RULES).select(*OFFER_COLUMNS)
+
+
+def selector_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and layout, how often pages and offers lack what the selectors look for."""
+    t = _t(spark, folder)
+    return frontier.selector_health(t.payloads, t.sources)
+
+
+def stale_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog products that their storefront's latest crawl no longer lists."""
+    t = _t(spark, folder)
+    return frontier.stale_catalog(t.payloads, t.seeds, t.sources, t.stored_offers)
+
+
 def write_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The run report written as one CSV per day, read back."""
     path = f"{new_work_dir(spark, 'run_summary')}/report"
