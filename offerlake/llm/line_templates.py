@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.common import unused
 from offerlake.llm.hashing import DIGITS, mix, release_memory, sequence_hashes, slices, word_hashes
 from offerlake.session import materialize, ship_package
 
@@ -41,6 +42,8 @@ LEADING = 3
 CONSTANT_SHARE = 0.7
 #: A line whose words with digits count as variable has so many others at least, and CONSTANT_SHARE of them.
 MIN_CONSTANT = 3
+#: So many words of a line may vary at most: long lines that differ in more say different things.
+MAX_VARIABLE = 5
 
 
 def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Iterator[pa.RecordBatch]:
@@ -53,7 +56,7 @@ def _line_batches(batches: Iterator[pa.RecordBatch], with_tokens: bool) -> Itera
             n = np.diff(first)
             upto = np.concatenate([[0], np.cumsum(hashes != DIGITS)])
             constant = upto[first[1:]] - upto[first[:-1]]
-            literal = (constant < MIN_CONSTANT) | (constant < CONSTANT_SHARE * n)
+            literal = (constant < MIN_CONSTANT) | (constant < CONSTANT_SHARE * n) | (n - constant > MAX_VARIABLE)
             hashes[np.repeat(literal, n)] = word_hashes(lines.values.filter(pa.array(literal)))[0]
             exact = sequence_hashes(hashes, first)
             owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -109,7 +112,7 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         *[F.min(c).alias(c) for c in ("n", "weight", "first")],
     )
     at_levels = F.transform(F.array_distinct("pairs.level"), lambda v: F.filter("pairs", lambda p: p["level"] >= v))
-    constants = F.filter(at_levels, lambda c: (F.size(c) > LEADING) & (F.size(c) >= CONSTANT_SHARE * F.col("n")))
+    constants = F.filter(at_levels, lambda c: (F.size(c) > LEADING) & (F.size(c) >= CONSTANT_SHARE * F.col("n")) & (F.col("n") - F.size(c) <= MAX_VARIABLE))
     general = F.explode(F.transform(constants, lambda c: F.xxhash64(c))).alias("general")
     near = materialize(frequent.select("leaf", "exact", "weight", "first", general), "template-general")
     groups = near.groupBy("leaf", "general").agg(F.sum("weight").alias("sum"), F.max("weight").alias("most"), F.min("first").alias("first"))
@@ -128,27 +131,32 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     return lines.join(hits, ["leaf", "exact"]).where("doc_id <> first").select("doc_id", "place")
 
 
-def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``, and ``n_dropped``, the number of them.
+def drop_templates(docs: DataFrame, min_docs: int = MIN_DOCS, count: str = "n_dropped") -> DataFrame:
+    """``docs`` with the repeated lines taken out of ``text``, and their number as column ``count``.
 
     Other lines stay as they are and in order.  Null texts stay null.  A
     document may be left with an empty text; ``n_chars``, if there is one,
-    follows the new text.  ``docs`` needs ``doc_id`` and ``text``.
+    follows the new text.  ``docs`` needs ``doc_id`` and ``text``; a column
+    called ``count`` is replaced.  Repeated rows are one document: a line that
+    only they share stays in each.
     """
-    gone = repeated_lines(docs, min_docs).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
+    name = unused(docs, "gone")
+    places_gone, is_whole = F.col(name), F.col(name).isNull()
+    gone = repeated_lines(docs, min_docs).groupBy("doc_id").agg(F.collect_set("place").alias(name))
     gone = materialize(gone, "template-places")
     lines = F.split(F.col("text"), "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places_gone)
     left = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
     # Places grow with the corpus, so they are never broadcast.
-    joined = docs.join(gone.hint("merge"), "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
+    joined = docs.join(gone.hint("merge"), "doc_id", "left").withColumn("text", F.when(is_whole, F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    dropped = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.when(F.col("_gone").isNull(), 0).otherwise(dropped).alias("n_dropped"))
+        joined = joined.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(F.length("text")))
+    dropped = F.when(is_whole, F.lit(0)).otherwise(F.size(places_gone)).cast("long")
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != count], dropped.alias(count))
 
 
 def without_templates(docs: DataFrame) -> DataFrame:
     """The documents after :func:`drop_templates`, without those that lost all their text."""
-    left = drop_templates(docs).where("n_dropped = 0 or text <> ''")
+    count = unused(docs, "n_dropped")
+    left = drop_templates(docs, count=count).where((F.col(count) == 0) | (F.col("text") != ""))
     return left.select(*[F.col(f"`{c}`") for c in docs.columns])

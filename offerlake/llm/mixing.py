@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import words
+from offerlake.llm.common import unused, words
 from offerlake.session import materialize
 
 SOURCE_WEIGHTS = [5, 2, 1]
 MAX_EPOCHS = 3
 RANGE_ROWS = 1_000
+#: Sampling weights: labelled good, without a label, labelled poor.
+GOOD, UNKNOWN, POOR = 1.0, 0.5, 0.25
 
 
 def source_targets(sizes: DataFrame, weights: list[int] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -47,24 +49,29 @@ def source_targets(sizes: DataFrame, weights: list[int] = SOURCE_WEIGHTS, max_ep
     return totals.select("source", "n_docs", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
-def _sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
-    """An exponential key divided by ``weight``, mapped to [0, 1) without changing its order."""
+def _sampling_key(doc_id: Column, weight: Column, least: float, seed: int) -> Column:
+    """An exponential key divided by ``weight``, mapped to [0, 1) without changing its order.
+
+    With all weights at ``least`` the mapped keys are uniform.  Larger weights
+    crowd them towards 0, by at most the ratio of the weights.
+    """
     u = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(2**53)
-    return 1 - F.exp(F.log(u) / weight)
+    return 1 - F.exp(F.log(u) * least / weight)
 
 
-def draw(docs: DataFrame, weight: Column, seed: int = 0) -> DataFrame:
+def draw(docs: DataFrame, weight: Column, least: float, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target``, ``copies`` and ``taken`` to rows of ``doc_id``, ``source`` and ``size`` (in words).
 
-    ``weight`` is a positive column; a larger value makes a document likelier
-    to be drawn.  ``taken`` is the number of words the mix takes from the
+    ``weight`` is a column of ``least``, which is above 0, or more; a larger value
+    makes a document likelier to be drawn.  No range holds many more than
+    RANGE_ROWS documents times the ratio of the largest weight to ``least``.  ``taken`` is the number of words the mix takes from the
     document: ``size`` times the number of copies.  Documents that would
     overshoot the budget are passed over for later ones that fit, so a source
     misses its target by less than the smallest document left in the last
     range.  Rows with the same ``doc_id`` are drawn together.
     """
     own = [F.col(f"`{c}`") for c in docs.columns]
-    sized = materialize(docs.withColumn("_key", _sampling_key(F.col("doc_id"), weight, seed)), "mix-sizes")
+    sized = materialize(docs.withColumn("_key", _sampling_key(F.col("doc_id"), weight, least, seed)), "mix-sizes")
     narrow = sized.select("doc_id", "source", "size", "_key")
     targets = materialize(source_targets(narrow), "mix-targets")
     plan = targets.select(
@@ -123,13 +130,15 @@ def mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     sizes = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    weight = F.when(F.col("_quality") == 1, 1.0).when(F.col("_quality") == 0, 0.25).otherwise(0.5)
-    return draw(sizes.join(known, "doc_id", "left"), weight).drop("_quality")
+    weight = F.when(F.col("_quality") == 1, GOOD).when(F.col("_quality") == 0, POOR).otherwise(UNKNOWN)
+    return draw(sizes.join(known, "doc_id", "left"), weight, POOR).drop("_quality")
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
-    copies = mix(docs, labels).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    name = unused(docs, "copies")
+    copies = mix(docs, labels).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(name))
     copies = materialize(copies, "mix-copies")
-    rows = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    repeated = docs.join(copies, "doc_id").select(*own, F.explode(F.sequence(F.lit(1), F.col(name))).alias(name))
+    return repeated.select(*own)

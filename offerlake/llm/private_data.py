@@ -20,10 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import text_or_empty
+from offerlake.llm.common import text_or_empty, unused
 from offerlake.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "term"]
+#: What stands in a sanitised text for private data of each kind.
+GENERAL = {kind: f"[{kind}]" for kind in KINDS}
 #: Different texts in which a word must accompany the entity.
 MIN_SUPPORT = 3
 DISCLOSURE = 0.9
@@ -89,10 +91,14 @@ def spans_of(kind: str, text: Column) -> Column:
     return F.when(text.rlike(_HINTS[kind]), spans).otherwise(F.array().cast(_SPANS))
 
 
+def _with_context(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` (null as empty) and ``context``, a hash of the text."""
+    return docs.select("doc_id", text_or_empty(F.col("text")).alias("text")).withColumn("context", F.xxhash64("text"))
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``context`` (a hash of the text) and one array of spans per pattern; a null text counts as empty."""
-    body = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
-    return body.select("doc_id", F.xxhash64("text").alias("context"), *[spans_of(kind, F.col("text")).alias(kind) for kind in PATTERNS])
+    return _with_context(docs).select("doc_id", "context", *[spans_of(kind, F.col("text")).alias(kind) for kind in PATTERNS])
 
 
 def _terms(text: Column) -> Column:
@@ -110,15 +116,19 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = DISCL
     """
     values = F.array_distinct(F.concat(*[F.col(f"{kind}.value") for kind in PATTERNS]))
     mentions = found.select("doc_id", "context", F.explode(values).alias("value"))
-    texts = mentions.groupBy(F.xxhash64("value").alias("entity"), "context").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    rows = mentions.groupBy(F.xxhash64("value").alias("entity"), "context", "doc_id").agg(F.count("*").alias("rows"))
+    # One document stands for all copies of its text; its own repeated rows share the weight.
+    texts = rows.groupBy("entity", "context").agg(F.sum("rows").alias("copies"), F.min(F.struct("doc_id", "rows")).alias("d"))
+    texts = texts.select("entity", "context", "copies", "d.*")
     texts = materialize(texts, "private-texts")
     alone = texts.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("entities")).where(F.col("texts") >= support)
     alone = materialize(alone.select("entity", "entities"), "private-known")
-    # One document stands for all copies of its text.
-    known = texts.join(alone, "entity").groupBy("doc_id").agg(F.collect_list(F.struct("entity", "copies")).alias("known"))
-    near = docs.join(materialize(known, "private-contexts"), "doc_id").select("known", F.explode(_terms(F.col("text"))).alias("term"))
+    share = F.struct("entity", (1 / F.col("rows")).alias("text"), (F.col("copies") / F.col("rows")).alias("copies"))
+    known = texts.join(alone, "entity").groupBy("doc_id", "context").agg(F.collect_list(share).alias("known"))
+    known = materialize(known, "private-contexts")
+    near = _with_context(docs).join(known, ["doc_id", "context"]).select("known", F.explode(_terms(F.col("text"))).alias("term"))
     near = near.where(F.length("term") >= MIN_LETTERS).select("term", F.inline("known"))
-    joint = near.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+    joint = near.groupBy("entity", "term").agg(F.round(F.sum("text")).alias("texts"), F.round(F.sum("copies")).alias("both"))
     joint = materialize(joint.where(F.col("texts") >= support).select("entity", "term", "both"), "private-pairs")
     if joint.isEmpty():
         return joint.select("term")
@@ -131,26 +141,32 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = DISCL
 
 
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id`` and ``term``, the spans of all occurrences of the terms."""
+    """``doc_id``, ``context`` and ``term``, the spans of all occurrences of the terms; repeated rows once."""
     spoken = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
-    spoken = materialize(spoken.groupBy("doc_id").agg(F.collect_list("term").alias("terms")), "private-spoken")
+    spoken = materialize(spoken.groupBy("doc_id").agg(F.collect_set("term").alias("terms")), "private-spoken")
     one_of = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{M}])"))
-    return docs.join(spoken, "doc_id").select("doc_id", _matches(one_of, F.col("text")).alias("term"))
-
+    found = _with_context(docs).join(spoken, "doc_id").select("doc_id", "context", _matches(one_of, F.col("text")).alias("term"))
+    return found.dropDuplicates(["doc_id", "context"])
 
-def find_private_data(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and, per kind of KINDS, an array of spans (value, start, end) in order of their start.
 
-    Terms inside other private data are not listed again.
-    """
+def _found(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``context`` and the spans of each kind; terms inside other private data are not listed again."""
     found = materialize(find_entities(docs), "private-entities")
     terms = disclosing_terms(found, docs)
     if terms.isEmpty():
-        return found.select("doc_id", *PATTERNS, F.array().cast(_SPANS).alias("term"))
-    found = found.join(materialize(term_spans(docs, terms), "private-terms"), "doc_id", "left")
+        return found.select("doc_id", "context", *PATTERNS, F.array().cast(_SPANS).alias("term"))
+    found = found.join(materialize(term_spans(docs, terms), "private-terms"), ["doc_id", "context"], "left")
     others = F.concat(*PATTERNS)
     apart = F.filter("term", lambda t: ~F.exists(others, lambda o: (t["start"] < o["end"]) & (o["start"] < t["end"])))
-    return found.select("doc_id", *PATTERNS, F.coalesce(apart, F.array().cast(_SPANS)).alias("term"))
+    return found.select("doc_id", "context", *PATTERNS, F.coalesce(apart, F.array().cast(_SPANS)).alias("term"))
+
+
+def find_private_data(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and, per kind of KINDS, an array of spans (value, start, end) in order of their start.
+
+    A null text counts as empty.  Repeated rows stay, each with its spans.
+    """
+    return _found(docs).drop("context")
 
 
 def describe(kinds: list[str]) -> Column:
@@ -162,12 +178,32 @@ def _described(kind: str) -> Column:
     return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
-def sanitised(text: Column, spans: Column, general: Column) -> Column:
-    """``text`` with every span (sorted, not overlapping) replaced by ``general``."""
+def replaced(text: Column, spans: Column) -> Column:
+    """``text`` with every span (start, end, word), sorted by start, replaced by its word; of overlapping spans the first names the word."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def add(acc: Column, s: Column) -> Column:
-        kept = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(s["end"].alias("at"), F.concat(acc["out"], kept, general).alias("out"))
+        before = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
+        out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], before, s["word"])).otherwise(acc["out"])
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
 
     return F.aggregate(spans, start, add, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+
+
+def _named(kind: str, word: str) -> Column:
+    return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(word).alias("word")))
+
+
+def sanitise(docs: DataFrame, general: dict[str, str] = GENERAL) -> DataFrame:
+    """``docs`` with all private data and disclosing terms in ``text`` replaced by the general word of their kind.
+
+    One word stands for all terms, so it tells nothing about a single entity.
+    Null texts stay null, and repeated rows stay.
+    """
+    context, spans = unused(docs, "context"), unused(docs, "spans")
+    named = F.concat(*[_named(kind, general[kind]) for kind in KINDS])
+    found = _found(docs).select("doc_id", F.col("context").alias(context), F.array_sort(named).alias(spans))
+    found = materialize(found.where(F.size(spans) > 0).dropDuplicates(["doc_id", context]), "private-spans")
+    rows = docs.withColumn(context, F.xxhash64(text_or_empty(F.col("text")))).join(found, ["doc_id", context], "left")
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col(spans)))
+    return rows.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -167,6 +167,26 @@ def stratum(docs: DataFrame, column: str = "lang") -> Column:
     return F.coalesce(F.col(f"`{column}`"), F.lit(""))
 
 
+def _judged(docs: DataFrame, labels: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of every document as one struct ``row``, its statistics, ``base_failed`` and ``kept``.
+
+    The struct keeps columns of any name apart from those computed here.  The
+    statistics are written once.  All good labels are joined to them, so no
+    text is shuffled to find the labelled documents.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    measured = with_statistics(docs.select("doc_id", "text", stratum(docs).alias("stratum"), row))
+    measured = materialize(measured.select("doc_id", "stratum", "row", *STATISTICS), "quality-statistics")
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    labelled = measured.where(~base_failed()).select("doc_id", "stratum", *STATISTICS)
+    cuts = materialize(certified_cutoffs(labelled.join(good, "doc_id", "left_semi")), "quality-cutoffs")
+    judged = measured.join(cuts.select("stratum", *[F.col(r).alias(f"cut_{r}") for r in RULES]), "stratum", "left")
+    passes = F.lit(True)
+    for name, score in scores().items():
+        passes = passes & F.coalesce(score <= F.col(f"cut_{name}"), F.lit(True))
+    return judged.select("row", *STATISTICS, base_failed().alias("base_failed"), (~base_failed() & passes).alias("kept"))
+
+
 def judge(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add the text statistics, ``base_failed`` and ``kept`` to every document.
 
@@ -175,26 +195,14 @@ def judge(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None)
     certified cutoff and lose nothing beyond the fixed rules.  Null and empty
     texts have no words and fail.  ``docs`` needs ``doc_id``, ``text`` and
     ``lang``; an empty table gives an empty result.  ``columns`` names the
-    columns of ``docs`` to return, ``doc_id`` among them; the default is all.
-
-    The statistics are written once.  All good labels are joined to them, so
-    no text is shuffled to find the labelled documents.
+    columns of ``docs`` to return; the default is all.  One that is called like
+    a column added here gives way to it.  Repeated rows are judged alike, each.
     """
-    kept = [F.col(f"`{c}`") for c in columns or docs.columns]
-    measured = with_statistics(docs.withColumn("_own", stratum(docs))).select(*kept, "_own", *STATISTICS)
-    measured = materialize(measured, "quality-statistics")
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    labelled = measured.where(~base_failed()).select("doc_id", F.col("_own").alias("stratum"), *STATISTICS)
-    cuts = materialize(certified_cutoffs(labelled.join(good, "doc_id", "left_semi")), "quality-cutoffs")
-    cuts = cuts.select(F.col("stratum").alias("_stratum"), *[F.col(r).alias(f"_cut_{r}") for r in RULES])
-    judged = measured.join(cuts, F.col("_own") == F.col("_stratum"), "left")
-    passes = F.lit(True)
-    for name, score in scores().items():
-        passes = passes & F.coalesce(score <= F.col(f"_cut_{name}"), F.lit(True))
-    judged = judged.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & passes)
-    return judged.drop("_own", "_stratum", *[f"_cut_{r}" for r in RULES])
+    added = [*STATISTICS, "base_failed", "kept"]
+    own = [c for c in columns or docs.columns if c.lower() not in added]
+    return _judged(docs, labels, own).select("row.*", *added)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that :func:`judge` keeps, with their own columns only."""
-    return judge(docs, labels).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _judged(docs, labels, docs.columns).where("kept").select("row.*")
