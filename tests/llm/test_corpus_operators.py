@@ -226,3 +226,19 @@ def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
     pages.append((3001, "http://b.example/", f"<body>{notice}"))
     got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {**{i: body(i) for i in range(3001)}, 3001: "This shop is closed for the whole of next week"}
+
+
+def test_suffix_array_lists_every_suffix_in_order_and_equal_neighbours_are_shared(spark):
+    words = [f"w{i}" for i in range(40)]
+    blocks = {0: words[:20], 1: words[5:30], 2: words[30:] * 2, 3: words[:20]}
+    sites = {0: 1, 1: 1, 2: 1, 3: -2}
+    pages = spark.createDataFrame([(r, sites[r], [" ".join(b)]) for r, b in blocks.items()], "row long, site long, blocks array<string>")
+    entries = page_text.suffix_array(pages).toPandas()
+    assert list(entries["suffix"]) == sorted(entries["suffix"])
+    assert sorted((r, at) for r, places in zip(entries["row"], entries["places"]) for at in places) == [
+        (r, at) for r, b in blocks.items() for at in range(len(b) - page_text.RUN + 1)
+    ]
+    halves = [entries.iloc[i : i + 1] for i in range(len(entries))]
+    for batches in ([entries], halves):
+        shared = [(r, at) for part in page_text.equal_neighbours(iter(batches)) for r, places in zip(part["row"], part["places"]) for at in places]
+        assert sorted(shared) == [(0, at) for at in range(5, 13)] + [(1, at) for at in range(8)]
