@@ -134,3 +134,25 @@ def test_the_lock_of_a_dead_writer_is_set_aside(spark):
     with open(f"{path}/{catalog_store.LOCK_NAME}", "w", encoding="utf-8") as lock:
         lock.write(f"app {socket.gethostname()} {ended.pid} 2024-07-01T00:00:00")
     assert catalog_store.append_catalog(offers(spark, [offer(1, 0, "u1")]), path, "x").count() == 1
+
+
+def test_runs_loaded_together_equal_one_append_per_run(spark, monkeypatch):
+    rows = [
+        offer(1, 0, "u1", run="b"), offer(2, 0, "u2", run="b", seconds=9), offer(3, 0, "u2", run="a", seconds=99),
+        offer(4, 0, "u3", run="a", seconds=5), offer(5, 0, "u1", run="a"), offer(6, 0, "u4", run="c"), offer(7, 0, "u4", run="c"),
+    ]
+    batch = offers(spark, rows)
+    one, many = (f"{tempfile.mkdtemp(prefix='catalog-')}/c" for _ in range(2))
+    for path in (one, many):
+        catalog_store.create_catalog(spark.createDataFrame([], CATALOG), path)
+    for run in ("b", "a", "c"):
+        catalog_store.append_catalog(batch.filter(F.col("run_id") == run), one, f"run-{run}")
+    compared = []
+    append_rows = catalog_store.append_rows
+    monkeypatch.setattr(catalog_store, "append_rows", lambda *a: compared.append(1) or append_rows(*a))
+    # The first load stops after one run; the next goes on with the others, in one comparison with the catalog.
+    catalog_store.append_runs(batch, many, ["b"])
+    catalog_store.append_runs(batch, many, ["b", "a", "c"])
+    assert len(compared) == 2
+    loads = [sorted(catalog_store.read_catalog(spark, p, with_load=True).collect()) for p in (one, many)]
+    assert loads[0] == loads[1] and len(loads[0]) == 4
