@@ -202,3 +202,14 @@ def test_real_markup_splits_into_well_formed_fragments(spark, data_dir):
     f = read_fields("xml", [Field("href", "/*", attr="href")])
     resolved = links.select(f["href"].alias("href")).filter(F.col("href").isNotNull()).count()
     assert resolved == len(rows)
+
+
+def test_ordinary_and_odd_markup_give_the_same_tree():
+    from offerlake.functions import html_split
+
+    page = "<title>a</title><ul><li class=x><a href='/p?a=1&amp;b'>A &amp; B<br/></a><li>c</ul><script>if (a<b) {}</script><!-- n -->"
+    spec = SplitSpec(tile=None, whole_page=True)
+    assert html_split._ordinary_tree(page) is not None and html_split._ordinary_tree(page + "1 < 2") is None
+    ordinary, odd = (split_page(p, BASE, spec)[1]["page"] for p in (page, page + "1 < 2"))
+    assert odd == ordinary.replace("</page>", "1 &lt; 2</page>")
+    assert html_split.page_links(page, BASE) == [("/p?a=1&b", resolve_url("/p?a=1&b", BASE))]

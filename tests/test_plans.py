@@ -76,3 +76,8 @@ def test_only_final_snapshots_are_parsed(spark, data_dir):
     parsed = crawl.without_passed_snapshots(payloads).filter("layout = 'positional' and kind = 'listing'")
     per_category = parsed.groupBy("run_id", "category").agg(F.countDistinct("payload_id").alias("n"))
     assert per_category.count() > 0 and per_category.filter("n > 1").count() == 0
+
+
+def test_links_need_no_markup_between_python_and_spark(spark, data_dir):
+    plan = plan_of(q.resolve_links(spark, f"{data_dir}/sf0.001"))
+    assert "xpath" not in plan
