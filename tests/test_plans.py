@@ -81,3 +81,7 @@ def test_only_final_snapshots_are_parsed(spark, data_dir):
 def test_links_need_no_markup_between_python_and_spark(spark, data_dir):
     plan = plan_of(q.resolve_links(spark, f"{data_dir}/sf0.001"))
     assert "xpath" not in plan
+
+
+def test_reject_report_extracts_the_offers_once(spark, data_dir):
+    assert all("/offers/" in f for f in q.reject_report(spark, f"{data_dir}/sf0.001").inputFiles())
