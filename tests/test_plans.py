@@ -83,5 +83,14 @@ def test_links_need_no_markup_between_python_and_spark(spark, data_dir):
     assert "xpath" not in plan
 
 
+def test_page_selection_parses_paged_layouts_only_and_once(spark, data_dir):
+    from offerlake.plans import frontier
+
+    info = frontier.listing_page_info(Tables(spark, f"{data_dir}/sf0.001").payloads)
+    parsed = {r["layout"] for r in info.filter("n_tiles is not null").select("layout").distinct().collect()}
+    assert parsed == {"grid", "tiered", "simple", "collection"}
+    assert not any(node in plan_of(info) for node in PYTHON_NODES)
+
+
 def test_reject_report_extracts_the_offers_once(spark, data_dir):
     assert all("/offers/" in f for f in q.reject_report(spark, f"{data_dir}/sf0.001").inputFiles())
