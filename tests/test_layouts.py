@@ -213,3 +213,20 @@ def test_ordinary_and_odd_markup_give_the_same_tree():
     ordinary, odd = (split_page(p, BASE, spec)[1]["page"] for p in (page, page + "1 < 2"))
     assert odd == ordinary.replace("</page>", "1 &lt; 2</page>")
     assert html_split.page_links(page, BASE) == [("/p?a=1&b", resolve_url("/p?a=1&b", BASE))]
+
+
+def test_fields_read_from_the_tree_follow_places_numbers_and_enclosing_elements():
+    from offerlake.functions.html_split import Field, Path, SplitSpec, Step
+
+    span = Path.of(Step("span"))
+    fields = (
+        Field("second_div", Path.of(Step("div", place=2), Step("span"))),
+        Field("third", span, nth=3),
+        Field("n", span, count=True),
+        Field("link", Path.of(Step("a")), attr="href"),
+        Field("inside", span, inside=Path.of(Step("div", "x"))),
+        Field("none", Path.of(Step("b")), attr="href"),
+    )
+    page = "<li><div><span>1</span></div><p>-<div class='x y'><span> 2 <i>&nbsp;b</i></span></div><a href='/p q'><span>3</span></a>"
+    tiles, _ = split_page(page, BASE, SplitSpec(tile=Path.of(Step("li")), fields=fields))
+    assert tiles == [["2 b", "3", "3", "", resolve_url("/p q", BASE), "2 b", None, None]]

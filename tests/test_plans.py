@@ -94,3 +94,9 @@ def test_page_selection_parses_paged_layouts_only_and_once(spark, data_dir):
 
 def test_reject_report_extracts_the_offers_once(spark, data_dir):
     assert all("/offers/" in f for f in q.reject_report(spark, f"{data_dir}/sf0.001").inputFiles())
+
+
+def test_tile_fields_are_read_in_the_pass_that_splits_pages(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for query in (q.sku_from_slug, q.extract_grid_offers, q.resolve_span_prices, q.enrich_from_details):
+        assert "xpath" not in plan_of(query(spark, folder))
