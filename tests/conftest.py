@@ -17,6 +17,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.maxMetadataStringLength", "1000")  # plans show whole paths
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )

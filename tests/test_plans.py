@@ -100,3 +100,9 @@ def test_tile_fields_are_read_in_the_pass_that_splits_pages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for query in (q.sku_from_slug, q.extract_grid_offers, q.resolve_span_prices, q.enrich_from_details):
         assert "xpath" not in plan_of(query(spark, folder))
+
+
+def test_each_piece_of_json_is_parsed_once_per_hit(spark, data_dir):
+    plan = plan_of(q.extract_api_offers(spark, f"{data_dir}/sf0.001"))
+    # The page, the hit, its prices and its image.
+    assert plan.count("from_json") == 4
