@@ -7,6 +7,7 @@ holding ``<`` and ``&&``, entities, unquoted attributes).
 
 from payload_rows import payload_rows
 
+from offerlake.functions import html_split
 from offerlake.functions.html_split import Path, SplitSpec, Step, resolve_url, split_page
 from offerlake.operators import layouts
 from offerlake.operators.enrich import enrich_from_details
@@ -230,3 +231,34 @@ def test_fields_read_from_the_tree_follow_places_numbers_and_enclosing_elements(
     page = "<li><div><span>1</span></div><p>-<div class='x y'><span> 2 <i>&nbsp;b</i></span></div><a href='/p q'><span>3</span></a>"
     tiles, _ = split_page(page, BASE, SplitSpec(tile=Path.of(Step("li")), fields=fields))
     assert tiles == [["2 b", "3", "3", "", resolve_url("/p q", BASE), "2 b", None, None]]
+
+
+# Made-up pages: a walk over the tags and the tree must agree on them.
+ODD_TILES = [
+    '<div class="product-wrap mb-25"><a href="/a?x=1&amp;y=2">A &amp; B</a><p class="nombre"> Gel\xa0 2,5% <p class="precio">$1.990</div>',
+    '<div class="product-wrap mb-25"><a href="/b"><a href="/c">C</a><script>if (a < b) {}</script><p class=nombre>D</p></div>',
+    '<ul><li class="page-item"><li class="page-item active"><a>1</a><li class="page-item"><button>2</button></ul>',
+    '<div class="product-wrap mb-25"><svg><path d="x"/></svg><img src="/i.png"><p class="laboratorio">L<br>M</p></div>',
+]
+
+
+def test_pages_are_read_in_one_walk_as_from_their_tree():
+    from dataclasses import replace
+
+    spec = replace(layouts.READ_SPECS["simple"])
+    by_tree = replace(spec)
+    by_tree.__dict__["walk"] = None
+    for page in ["".join(ODD_TILES), *ODD_TILES, "".join(reversed(ODD_TILES))]:
+        walked = spec.walk.read(page, "https://shop.example/x")
+        assert walked is not None and walked == html_split.split_and_read(page, "https://shop.example/x", by_tree)
+    assert spec.walk.read("1 < 2", None) is None
+
+
+def test_numbered_places_are_counted_in_one_walk():
+    from dataclasses import replace
+
+    spec = replace(layouts.READ_SPECS["positional"])
+    divs = "<div><div></div></div>" * 11 + "<div><span>Name</span></div><div></div><div><span class=sellingPriceValue>$5</span></div>"
+    page = f'<section class="product-summary"><a href="/p"><article>{divs}</article></a></section>' * 2
+    tiles = spec.walk.read(page, "https://shop.example/")[0]
+    assert tiles == [["", "https://shop.example/p", "Name", "$5", None, None]] * 2
