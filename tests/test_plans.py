@@ -106,3 +106,11 @@ def test_each_piece_of_json_is_parsed_once_per_hit(spark, data_dir):
     plan = plan_of(q.extract_api_offers(spark, f"{data_dir}/sf0.001"))
     # The page, the hit, its prices and its image.
     assert plan.count("from_json") == 4
+
+
+def test_cleaning_works_out_each_text_and_price_once(spark):
+    from offerlake.functions import text
+
+    raw = spark.createDataFrame([("$1.990", "Gel, 5%")], "price string, name string")
+    plan = plan_of(raw.select(text.parse_price("price").alias("p"), text.clean_name("name").alias("n")))
+    assert plan.count("regexp_replace(") == 1 and plan.count("replace(name") <= 2
