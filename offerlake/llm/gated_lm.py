@@ -70,6 +70,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -15, 15)))
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Chances of each column's entries, in place of ``logits``."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0)
+    return logits
+
+
 @dataclass
 class GatedModel:
     """GRU weights; word ids are places in the vocabulary, and a word's class is its id modulo CLASSES."""
@@ -108,33 +116,36 @@ class GatedModel:
 
     def output(self, state: np.ndarray, target: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray | None, dict]:
         """Natural log of each target's probability; with ``learn`` also the gradients of the mean loss."""
-        n, own = len(target), target % CLASSES
-        logits = state @ self.p["wc"] + self.p["bc"]
-        chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-        total = chance.sum(axis=1)
-        log_p = np.log(chance[np.arange(n), own] / total)
+        n = len(target)
+        order = np.argsort((target % CLASSES).astype(np.uint8), kind="stable")
+        own, place, at = target[order] % CLASSES, target[order] // CLASSES, np.arange(n)
+        bounds = np.searchsorted(own, np.arange(CLASSES + 1))
+        # One column per word, by class: sums over classes and places then run along whole rows.
+        columns = np.ascontiguousarray(state[order].T)
+        chance = _softmax(self.p["wc"].T @ columns + self.p["bc"][:, None])
+        log_p = np.log(chance[own, at])
         back, grad = None, {}
         if learn:
-            chance /= total[:, None]
-            chance[np.arange(n), own] -= 1
-            back = chance @ self.p["wc"].T
-            grad = {"wc": state.T @ chance, "bc": chance.sum(axis=0), "ww": np.zeros_like(self.p["ww"]), "bw": np.zeros_like(self.p["bw"])}
-        order = np.argsort(own, kind="stable")
-        bounds = np.searchsorted(own[order], np.arange(CLASSES + 1))
+            chance[own, at] -= 1
+            back = self.p["wc"] @ chance
+            grad = {"wc": columns @ chance.T, "bc": chance.sum(axis=1), "ww": np.zeros_like(self.p["ww"]), "bw": np.zeros_like(self.p["bw"])}
         for c in range(CLASSES):
-            rows = order[bounds[c] : bounds[c + 1]]
-            if not len(rows):
+            rows = slice(bounds[c], bounds[c + 1])
+            if rows.start == rows.stop:
                 continue
-            logits = state[rows] @ self.p["ww"][c] + self.p["bw"][c]
-            chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-            total, place = chance.sum(axis=1), target[rows] // CLASSES
-            log_p[rows] += np.log(chance[np.arange(len(rows)), place] / total)
+            chance = _softmax(self.p["ww"][c].T @ columns[:, rows] + self.p["bw"][c][:, None])
+            target_at = place[rows], at[: rows.stop - rows.start]
+            log_p[rows] += np.log(chance[target_at])
             if learn:
-                chance /= total[:, None]
-                chance[np.arange(len(rows)), place] -= 1
-                back[rows] += chance @ self.p["ww"][c].T
-                grad["ww"][c], grad["bw"][c] = state[rows].T @ chance, chance.sum(axis=0)
-        return log_p, back, grad
+                chance[target_at] -= 1
+                back[:, rows] += self.p["ww"][c] @ chance
+                grad["ww"][c], grad["bw"][c] = columns[:, rows] @ chance.T, chance.sum(axis=1)
+        result = np.empty_like(log_p)
+        result[order] = log_p
+        if learn:
+            by_class, back = back.T, np.empty_like(state)
+            back[order] = by_class
+        return result, back, grad
 
     def train(self, words: np.ndarray, rate: float = RATE) -> None:
         """One pass of truncated backpropagation over ``words``, cut into parallel streams."""
@@ -152,17 +163,21 @@ class GatedModel:
                 states.append(state)
             _, back, grad = self.output(np.concatenate(states), block[1:].ravel(), learn=True)
             back = back.reshape(len(states), n_streams, h)
-            grad["x"], grad["u"] = np.zeros_like(self.p["x"]), np.zeros_like(self.p["u"])
+            grad["u"] = np.zeros_like(self.p["u"])
+            from_words = []
             carry = np.zeros_like(state)
             for (word, before, update, reset, held, new), from_output in zip(reversed(trace), reversed(back)):
                 carry = carry + from_output
                 d_new = carry * update * (1 - new * new)
                 d_held = d_new @ self.p["u"][:, 2 * h :].T
                 d_gates = np.hstack([carry * (new - before) * update * (1 - update), d_held * before * reset * (1 - reset)])
-                np.add.at(grad["x"], word, np.hstack([d_gates, d_new]))
+                from_words.append(np.hstack([d_gates, d_new]))
                 grad["u"][:, : 2 * h] += before.T @ d_gates
                 grad["u"][:, 2 * h :] += held.T @ d_new
                 carry = carry * (1 - update) + d_held * reset + d_gates @ self.p["u"][:, : 2 * h].T
+            entries = np.concatenate([word for word, *_ in reversed(trace)])[:, None] * (3 * h) + np.arange(3 * h)
+            sums = np.bincount(entries.ravel(), np.concatenate(from_words).ravel(), self.p["x"].size)
+            grad["x"] = sums.astype(np.float32).reshape(self.p["x"].shape)
             for k, g in grad.items():
                 g = np.clip(g / n_streams, -1, 1)
                 seen[k] += g * g
