@@ -262,3 +262,20 @@ def test_numbered_places_are_counted_in_one_walk():
     page = f'<section class="product-summary"><a href="/p"><article>{divs}</article></a></section>' * 2
     tiles = spec.walk.read(page, "https://shop.example/")[0]
     assert tiles == [["", "https://shop.example/p", "Name", "$5", None, None]] * 2
+
+
+def test_tiles_built_alike_are_walked_once_and_odd_ones_apart():
+    from dataclasses import replace
+
+    def tile(n, more=""):
+        return f'<div class="col"><div class="product-wrap mb-25"><a href="/p/{n}"><img src="/{n}.png"></a><p class="nombre">Gel {n}</p>{more}</div></div>'
+
+    # A made-up page; some tiles have a laboratory, and one leaves its last paragraph open.
+    odd = {7: '<p class="laboratorio">A &amp; B</p>', 20: '<p class="laboratorio">C', 31: '<p class="laboratorio">D</p>'}
+    page = "<main>" + "".join(tile(n, odd.get(n, "")) for n in range(40)) + "</main>"
+    spec, by_tree = replace(layouts.READ_SPECS["simple"]), replace(layouts.READ_SPECS["simple"])
+    by_tree.__dict__["walk"] = None
+    for _ in range(2):
+        assert spec.walk.read(page, "https://shop.example/") == html_split.split_and_read(page, "https://shop.example/", by_tree)
+    # Plain tiles, those with a laboratory, and the one left open.
+    assert len(spec.walk.walked) == 3
