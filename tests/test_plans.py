@@ -78,6 +78,11 @@ def test_only_final_snapshots_are_parsed(spark, data_dir):
     assert per_category.count() > 0 and per_category.filter("n > 1").count() == 0
 
 
+def test_page_bodies_are_not_shuffled_to_leave_out_passed_snapshots(spark, data_dir):
+    plan = plan_of(crawl.without_passed_snapshots(Tables(spark, f"{data_dir}/sf0.001").payloads))
+    assert "body" in plan and "hashpartitioning" not in plan
+
+
 def test_links_need_no_markup_between_python_and_spark(spark, data_dir):
     plan = plan_of(q.resolve_links(spark, f"{data_dir}/sf0.001"))
     assert "xpath" not in plan
